@@ -166,7 +166,8 @@ def direction_edges(stops: DataFrame, directions: DataFrame, agency_tag: str) ->
         stop_node(F.col("stop_tag1")).alias("node1"), stop_node(F.col("stop_tag2")).alias("node2"),
         "direction_tag", F.lit(None).cast("boolean").alias("is_connection"),
     )
-    return edges.dropDuplicates(["key"])
+    # A stop without a tag cannot name an edge, and the key is the table's primary key.
+    return edges.filter(F.col("key").isNotNull()).dropDuplicates(["key"])
 
 
 def walking_edges(connections: DataFrame) -> DataFrame:
