@@ -1,9 +1,11 @@
 """Traversals of the transit graph (edges ``node1 -> node2``).
 
-Both algorithms are iterative DataFrame joins driven by a short loop on the driver; only
-counts come back per round. Each round's result is checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor recomputes one round at
-most.
+Both algorithms are iterative DataFrame joins driven by a short loop on the driver, in
+the style of a Pregel superstep. Each round produces one frame holding the whole state,
+written as a reliable checkpoint to the shared checkpoint folder: the next round's plan
+starts from those files, so lineage and plan size stay constant, and a lost executor
+costs at most the current round. Only a row count returns to the driver per round.
+The number of rounds depends on the network's diameter, not on the data volume.
 """
 
 from __future__ import annotations
@@ -39,20 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = _undirected(edges).checkpoint()
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    labels = graph_nodes(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")).checkpoint()
     for _ in range(MAX_ROUNDS):
-        offered = und.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        current = labels.select("node", "label")
+        offered = und.join(current.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
+        merged = current.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = merged.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        )
+        flagged = jumped.join(current.withColumnRenamed("label", "old"), "node").select(
+            "node", "label", (F.col("label") != F.col("old")).alias("changed")
+        )
+        labels = flagged.coalesce(parts).checkpoint()
+        if labels.filter("changed").limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("cluster"))
 
@@ -60,21 +64,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def reachable_nodes(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Nodes reachable from the ``start`` nodes along directed edges, with the fewest hops.
 
-    Breadth-first: each round joins the frontier to the edges and keeps nodes not seen
-    before. A start node in no edge is still returned with 0 hops.
+    Breadth-first: each round joins the nodes found in the previous round to the edges
+    and adds the targets not seen before. A start node in no edge is still returned
+    with 0 hops.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col("node1").alias("node"), F.col("node2").alias("next")).filter(
         F.col("node").isNotNull() & F.col("next").isNotNull()
     ).distinct().checkpoint()
     seen = start.select("node").filter(F.col("node").isNotNull()).distinct().withColumn("hops", F.lit(0)).checkpoint()
-    frontier = seen.select("node")
     for hop in range(1, MAX_ROUNDS):
+        frontier = seen.filter(F.col("hops") == hop - 1).select("node")
         step = frontier.join(e, "node").select(F.col("next").alias("node")).distinct()
-        fresh = step.join(seen.select("node"), "node", "left_anti").checkpoint()
-        if fresh.limit(1).count() == 0:
+        fresh = step.join(seen.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop))
+        # A union adds both sides' partitions; coalescing keeps the count fixed per round.
+        seen = seen.unionByName(fresh).coalesce(parts).checkpoint()
+        if seen.filter(F.col("hops") == hop).limit(1).count() == 0:
             break
-        seen = seen.unionByName(fresh.withColumn("hops", F.lit(hop))).checkpoint()
-        frontier = fresh
     return seen.select("node", F.col("hops").cast("int"))

@@ -25,7 +25,7 @@ from transitflow.functions.tags import stop_node
 from transitflow.operators import arrivals, graph, lookups, network, parsing, reports, store, trips
 from transitflow.plans import jobs
 from transitflow.session import new_run_dir
-from transitflow.sources.feed import landing_feed, read_feed
+from transitflow.sources.feed import landing_feed, landing_glob, read_feed
 from transitflow.sources.tables import load_table, table_path
 
 log = logging.getLogger(__name__)
@@ -376,3 +376,56 @@ def validation_agreement_query(spark, root):
     from transitflow.operators.quality import validation_agreement
 
     return validation_agreement(ingest_validation_locations_frame(spark, root), ingest_vehicle_locations_frame(spark, root))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def stream_ingest_vehicle_locations_query(spark, root):
+    from transitflow.streaming import jobs as sj
+
+    run = new_run_dir(spark, "stream_ingest_vehicle_locations")
+    target = os.path.join(run, "vehicle_locations")
+    a = agency(spark, root)
+    sj.seed_readings(spark, _t(spark, root, "vehicle_locations"), target)
+    roster = lookups.active_vehicle_ids(_t(spark, root, "vehicles"), a, AS_OF, RETENTION_DAYS)
+    query = sj.stream_ingest_vehicle_locations(spark, landing_glob(root, "location_feed"), roster, a, target,
+                                               os.path.join(run, "_stream"))
+    query.awaitTermination()
+    return spark.read.parquet(target).select(*parsing.READING_COLUMNS)
+
+
+def stream_active_vehicles_query(spark, root):
+    from transitflow.streaming import jobs as sj
+
+    run = new_run_dir(spark, "stream_active_vehicles")
+    target = os.path.join(run, "vehicles")
+    a = agency(spark, root)
+    sj.seed_roster(spark, _t(spark, root, "vehicles"), target)
+    query = sj.stream_active_vehicles(spark, landing_glob(root, "location_feed"), _t(spark, root, "routes"), a, target,
+                                      os.path.join(run, "_stream"))
+    query.awaitTermination()
+    return spark.read.parquet(target).select("id", "last_seen_active", "agency_tag")
+
+
+def stream_reads_per_hour_query(spark, root):
+    from transitflow.streaming import jobs as sj
+
+    run = new_run_dir(spark, "stream_reads_per_hour")
+    results = os.path.join(run, "reads_per_hour")
+    query = sj.stream_reads_per_hour(spark, landing_glob(root, "location_feed"), agency(spark, root),
+                                     os.path.join(run, "hour_keys"), results, os.path.join(run, "_stream"))
+    query.awaitTermination()
+    return spark.read.parquet(results).select("hour_start", "vehicles_seen", "reads_taken")
+
+
+def stream_trip_segmentation_query(spark, root):
+    from transitflow.streaming import jobs as sj
+
+    run = new_run_dir(spark, "stream_trip_segmentation")
+    emitter = sj.TripEmitter(spark, run, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 15, 23), OFFSET_HOURS)
+    query = sj.stream_trip_segmentation(spark, landing_glob(root, "vehicle_locations"), emitter,
+                                        os.path.join(run, "_stream"))
+    query.awaitTermination()
+    emitter.flush()
+    cols = ["vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", "interval_start"]
+    return spark.read.parquet(emitter.trips).select(*cols)

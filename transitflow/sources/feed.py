@@ -34,3 +34,12 @@ def read_feed(spark: SparkSession, root: str, endpoint: str | None = None) -> Da
     if endpoint is not None:
         parts = [p.filter(F.col("endpoint") == F.lit(endpoint)) for p in parts]
     return parts[0].unionByName(parts[1])
+
+
+def landing_glob(root: str, name: str) -> str:
+    """Stream source path for table ``name`` under ``root``.
+
+    File streams watch folders; the glob matches the table whether it is stored as one
+    Parquet file or as a folder of files.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
