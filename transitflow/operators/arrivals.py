@@ -21,9 +21,9 @@ NEIGHBOURS = 3
 GROUP = ["vehicle_id", "direction_tag", "trip_id"]
 
 
-def _estimate(readings: Column, lat: Column, lon: Column, k: int) -> Column:
-    """Seconds offset estimate for one stop from the group's ``readings`` array of (lat, lon, t)."""
-    near = F.slice(
+def _nearest(readings: Column, lat: Column, lon: Column, k: int) -> Column:
+    """The ``k`` readings nearest to (lat, lon) as (d, t) structs, nearest first, ties to the earlier time."""
+    return F.slice(
         F.array_sort(
             F.transform(
                 readings,
@@ -36,8 +36,15 @@ def _estimate(readings: Column, lat: Column, lon: Column, k: int) -> Column:
         1,
         k,
     )
+
+
+def _estimate(near: Column) -> Column:
+    """Seconds offset from the nearest readings: mean of exact hits, else inverse-distance weighted mean."""
     exact = F.filter(near, lambda x: x.getField("d") == F.lit(0.0))
-    exact_mean = F.aggregate(exact, F.lit(0.0), lambda acc, x: acc + x.getField("t")) / F.size(exact)
+    hits = F.aggregate(
+        exact, F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("t")),
+        lambda acc, x: F.struct((acc.getField("n") + F.lit(1.0)).alias("n"), (acc.getField("t") + x.getField("t")).alias("t")),
+    )
     sums = F.aggregate(
         near,
         F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wt")),
@@ -46,8 +53,9 @@ def _estimate(readings: Column, lat: Column, lon: Column, k: int) -> Column:
             (acc.getField("wt") + x.getField("t") * (F.lit(1.0) / x.getField("d"))).alias("wt"),
         ),
     )
-    weighted = sums.getField("wt") / sums.getField("w")
-    return F.when(F.size(exact) > 0, exact_mean).otherwise(weighted)
+    return F.when(hits.getField("n") > 0, hits.getField("t") / hits.getField("n")).otherwise(
+        sums.getField("wt") / sums.getField("w")
+    )
 
 
 def predict_stop_times(trips: DataFrame, stops: DataFrame, k: int = NEIGHBOURS, extra_keys: list[str] | None = None) -> DataFrame:
@@ -80,8 +88,10 @@ def predict_stop_times(trips: DataFrame, stops: DataFrame, k: int = NEIGHBOURS,
     complete = s.groupBy("_dir").agg(F.bool_and(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("_all"))
     s = s.join(complete.filter("_all").select("_dir"), "_dir", "left_semi")
     joined = groups.join(s, groups["direction_tag"] == s["_dir"])
-    secs = F.floor(_estimate(F.col("_rs"), F.col("lat"), F.col("lon"), k) + F.lit(0.5)).cast("long")
-    out = joined.select(
+    # The sorted neighbours are a column of their own, so the sort runs once per stop row.
+    near = joined.withColumn("_near", _nearest(F.col("_rs"), F.col("lat"), F.col("lon"), k)).drop("_rs")
+    secs = F.floor(_estimate(F.col("_near")) + F.lit(0.5)).cast("long")
+    out = near.select(
         *GROUP, "stop_tag", F.col("stop_order").cast("int"), "lat", "lon",
         F.timestamp_add("SECOND", secs, F.col("_t0")).alias("read_time"),
         *[c for c in keys if c not in GROUP],

@@ -92,13 +92,17 @@ def segment_trips_by_interval(
     offset_hours: float = 3,
     gap_s: int = TRIP_GAP_S,
     label: str = "interval_start",
+    label_of=None,
 ) -> DataFrame:
     """``segment_trips`` for every interval ``[first + k*length, first + (k+1)*length)`` up to ``last``, in one job.
 
     Equals the union of separate runs, one per interval, each with its own padding: a
     reading is copied into every interval whose padded range holds it (at most
     ``1 + ceil(2 * offset / length)`` copies), and all windows are partitioned by
-    (interval, vehicle). Adds column ``label`` with the interval start.
+    (interval, vehicle). Adds column ``label`` with the interval start, or with
+    ``label_of(start)`` (which must be distinct per interval, such as the date of daily
+    intervals); the windows are partitioned by that column, so later groupings that
+    include it and the vehicle need no further shuffle.
     """
     pad = dt.timedelta(hours=offset_hours)
     length_s = int(length.total_seconds())
@@ -119,7 +123,8 @@ def segment_trips_by_interval(
         (F.col("read_time") >= F.timestamp_add("SECOND", F.lit(-pad_s), F.col("_left")))
         & (F.col("read_time") < F.timestamp_add("SECOND", F.lit(pad_s), F.col("_right")))
     )
-    out = _segment(inside.withColumn(label, F.col("_left")), [label], gap_s)
+    tagged = inside.withColumn(label, label_of(F.col("_left")) if label_of else F.col("_left"))
+    out = _segment(tagged, [label], gap_s)
     return out.select("vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", label)
 
 
@@ -127,8 +132,9 @@ def trips_by_day(locations: DataFrame, first_day: dt.date, last_day: dt.date, of
     """Trips of every service day from ``first_day`` to ``last_day``, with ``service_date``."""
     first = dt.datetime(first_day.year, first_day.month, first_day.day)
     last = dt.datetime(last_day.year, last_day.month, last_day.day)
-    out = segment_trips_by_interval(locations, first, last, dt.timedelta(days=1), offset_hours, label="_day")
-    return out.withColumn("service_date", F.to_date("_day")).drop("_day")
+    return segment_trips_by_interval(
+        locations, first, last, dt.timedelta(days=1), offset_hours, label="service_date", label_of=F.to_date
+    )
 
 
 def trip_summary(trips: DataFrame) -> DataFrame:
