@@ -131,3 +131,65 @@ def travel_time_quantiles(travel: DataFrame, accuracy: int = 10000) -> DataFrame
         "direction_tag", "from_stop", "to_stop", "trips",
         F.col("_q")[0].cast("long").alias("p50_s"), F.col("_q")[1].cast("long").alias("p90_s"),
     )
+
+
+# Service class of the published timetable for each day of the week (Spark's dayofweek: 1 = Sunday).
+SERVICE_CLASS_BY_WEEKDAY = {1: "sun", 2: "wkd", 3: "wkd", 4: "wkd", 5: "wkd", 6: "wkd", 7: "sat"}
+EARLY_S = -60
+LATE_S = 300
+
+
+def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions: DataFrame) -> DataFrame:
+    """Each estimated stop pass against the nearest published time at that stop.
+
+    Estimates (with ``service_date``) take the route and heading of their direction; the
+    timetable rows of that route, heading, stop and the day's service class give the
+    scheduled times (``epoch_time`` is milliseconds after midnight; ``-1`` means the stop
+    is not timed). The nearest time is found as-of style: both sides are put in one
+    time-ordered window per (route, heading, stop, day) and each estimate looks at the
+    closest timetable row before and after it, so no estimate is paired with every
+    scheduled time. ``deviation_s`` is positive when late; status is early (< -60 s),
+    late (> 300 s) or on_time.
+    """
+    dirs = directions.select(F.col("tag").alias("direction_tag"), "route_tag", F.col("name").alias("heading")).dropDuplicates(
+        ["direction_tag"]
+    )
+    cls = F.lit(None).cast("string")
+    for dow, name in SERVICE_CLASS_BY_WEEKDAY.items():
+        cls = F.when(F.dayofweek("service_date") == dow, F.lit(name)).otherwise(cls)
+    est = stop_times.join(dirs, "direction_tag").select(
+        "route_tag", "heading", "stop_tag", "service_date", cls.alias("service_class"), "vehicle_id", "direction_tag",
+        "trip_id", F.col("read_time").alias("t"), F.lit(False).alias("_sched"),
+    )
+    days = est.select("service_date", "service_class").distinct()
+    timed = schedules.filter(F.col("epoch_time") >= 0).select(
+        "route_tag", F.col("direction_name").alias("heading"), "stop_tag", "service_class", "epoch_time"
+    ).distinct()
+    sched = timed.join(days, "service_class").select(
+        "route_tag", "heading", "stop_tag", "service_date", "service_class",
+        F.lit(None).cast("string").alias("vehicle_id"), F.lit(None).cast("string").alias("direction_tag"),
+        F.lit(None).cast("timestamp_ntz").alias("trip_id"),
+        F.timestamp_add("MILLISECOND", F.col("epoch_time"), F.to_timestamp_ntz(F.col("service_date").cast("string"))).alias("t"),
+        F.lit(True).alias("_sched"),
+    )
+    both = est.unionByName(sched)
+    part = ["route_tag", "heading", "stop_tag", "service_date"]
+    order = [F.col("t"), F.col("_sched").desc()]
+    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*part).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    sched_t = F.when(F.col("_sched"), F.col("t"))
+    near = both.withColumn("_prev", F.last(sched_t, ignorenulls=True).over(before)).withColumn(
+        "_next", F.first(sched_t, ignorenulls=True).over(after)
+    ).filter(~F.col("_sched"))
+    d_prev = F.timestamp_diff("SECOND", F.col("_prev"), F.col("t"))
+    d_next = F.timestamp_diff("SECOND", F.col("_next"), F.col("t"))
+    best = F.when(F.col("_prev").isNull(), F.col("_next")).when(F.col("_next").isNull(), F.col("_prev")).when(
+        F.abs(d_prev) <= F.abs(d_next), F.col("_prev")
+    ).otherwise(F.col("_next"))
+    out = near.withColumn("scheduled_time", best).filter(F.col("scheduled_time").isNotNull())
+    dev = F.timestamp_diff("SECOND", F.col("scheduled_time"), F.col("t")).cast("long")
+    status = F.when(dev < EARLY_S, "early").when(dev > LATE_S, "late").otherwise("on_time")
+    return out.select(
+        "route_tag", "direction_tag", "heading", "stop_tag", "service_date", "vehicle_id", "trip_id",
+        F.col("t").alias("estimated_time"), "scheduled_time", dev.alias("deviation_s"), status.alias("status"),
+    )

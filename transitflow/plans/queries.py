@@ -429,3 +429,33 @@ def stream_trip_segmentation_query(spark, root):
     emitter.flush()
     cols = ["vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", "interval_start"]
     return spark.read.parquet(emitter.trips).select(*cols)
+
+
+# --- user aggregation, anomalies, timetable -------------------------------------------------
+
+def grouped_apply_query(spark, root):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from transitflow.operators.grouped import VEHICLE_DAY_PROFILE, grouped_apply, vehicle_day_profile
+
+    # Send the example aggregation to the Python workers by value, so they need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[vehicle_day_profile.__module__])
+    rows = _t(spark, root, "vehicle_locations").filter(F.col("id").isNotNull() & F.col("read_time").isNotNull())
+    rows = rows.select("id", "key", "read_time", "lat", "lon", "speed_kmhr", F.to_date("read_time").alias("date"))
+    sink = os.path.join(new_run_dir(spark, "grouped_apply"), "vehicle_day_profile")
+    return grouped_apply(rows, ["id", "date"], vehicle_day_profile, VEHICLE_DAY_PROFILE, sink)
+
+
+def reading_anomalies_query(spark, root):
+    from transitflow.operators.quality import reading_anomalies
+
+    return reading_anomalies(_t(spark, root, "vehicle_locations"), _t(spark, root, "stops"))
+
+
+def schedule_adherence_query(spark, root):
+    a = agency(spark, root)
+    known = _t(spark, root, "routes").filter(F.col("agency_tag") == a).select(F.col("tag").alias("route_tag"))
+    timetable = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
+    return arrivals.schedule_adherence(_daily_stop_times(spark, root), timetable, _t(spark, root, "directions"))
