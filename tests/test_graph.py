@@ -80,3 +80,25 @@ def test_reachable_start_node_of_query(spark):
     out = q.reachable_nodes_query(spark, root)
     start = out.filter(F.col("hops") == 0).collect()
     assert len(start) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fewest_hops_matches_bfs_over_graph(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pairs = [(r["node1"], r["node2"]) for r in q._graph(spark, root).select("node1", "node2").collect()]
+    adj = collections.defaultdict(set)
+    for a, b in pairs:
+        if a is not None and b is not None:
+            adj[a].add(b)
+    got = {r["node"]: r["hops"] for r in q.reachable_nodes_query(spark, root).collect()}
+    (start,) = [n for n, h in got.items() if h == 0]
+    dist, frontier = {start: 0}, [start]
+    while frontier:
+        nxt = []
+        for u in frontier:
+            for v in adj[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    nxt.append(v)
+        frontier = nxt
+    assert got == dist

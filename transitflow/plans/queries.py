@@ -24,7 +24,7 @@ from transitflow import schemas
 from transitflow.functions.tags import stop_node
 from transitflow.operators import arrivals, graph, lookups, network, parsing, reports, store, trips
 from transitflow.plans import jobs
-from transitflow.session import new_run_dir
+from transitflow.session import checkpoint_dir, new_run_dir
 from transitflow.sources.feed import landing_feed, landing_glob, read_feed
 from transitflow.sources.tables import load_table, table_path
 
@@ -261,11 +261,21 @@ def transfer_clusters_query(spark, root):
 
 
 def reachable_nodes_query(spark, root):
+    """Fewest graph edges from the first stop of direction 9_0_9 to every reachable node.
+
+    Uses the network's structure (ride edges join consecutive stops of a direction), so
+    the search rides whole directions per round; ``graph.reachable_nodes`` is the
+    general breadth-first search over any edge table.
+    """
+    from transitflow.operators import routing
+
+    a = agency(spark, root)
     stops = _t(spark, root, "stops")
     start = stops.filter((F.col("direction_tag") == DIRECTION_TAG) & (F.col("stop_along_direction") == 1)).select(
         stop_node(F.col("tag")).alias("node")
     )
-    return graph.reachable_nodes(_graph(spark, root), start)
+    conns = network.stop_connections(stops, a, WALK_METRES)
+    return routing.fewest_hops(stops, _t(spark, root, "directions"), conns, a, start)
 
 
 # --- reports ---------------------------------------------------------------------------------
@@ -459,3 +469,30 @@ def schedule_adherence_query(spark, root):
     known = _t(spark, root, "routes").filter(F.col("agency_tag") == a).select(F.col("tag").alias("route_tag"))
     timetable = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
     return arrivals.schedule_adherence(_daily_stop_times(spark, root), timetable, _t(spark, root, "directions"))
+
+
+def shortest_travel_path_query(spark, root):
+    """Quickest arrival from the first stop of direction 9_0_9 at every node, riding, waiting and walking."""
+    from transitflow.operators import routing
+
+    a = agency(spark, root)
+    stops, directions = _t(spark, root, "stops"), _t(spark, root, "directions")
+    checkpoint_dir(spark)
+    # Used for both ride times and headways: computed once.
+    stop_times = _daily_stop_times(spark, root).checkpoint()
+    travel = arrivals.segment_travel_times(stop_times).groupBy("direction_tag", "from_stop", "to_stop").agg(
+        F.percentile_approx("travel_s", 0.5).alias("seconds")
+    )
+    waits = arrivals.stop_headways(stop_times).filter(F.col("headway_s").isNotNull()).groupBy(
+        "direction_tag", F.col("stop_tag").alias("tag")
+    ).agg((F.percentile_approx("headway_s", 0.5) / 2.0).alias("seconds"))
+    chains = routing.direction_chains(stops, directions, a, travel)
+    conns = network.stop_connections(stops, a, WALK_METRES)
+    walks = conns.select(
+        stop_node(F.col("stop1")).alias("node1"), stop_node(F.col("stop2")).alias("node2"),
+        (F.col("distance_meters") / routing.WALK_MPS).alias("seconds"),
+    ).filter(F.col("node1") != F.col("node2"))
+    source = stops.filter((F.col("direction_tag") == DIRECTION_TAG) & (F.col("stop_along_direction") == 1)).select(
+        stop_node(F.col("tag")).alias("node")
+    )
+    return routing.quickest_routes(chains, walks, waits, source)
