@@ -102,3 +102,27 @@ def test_fewest_hops_matches_bfs_over_graph(spark, folder):
                     nxt.append(v)
         frontier = nxt
     assert got == dist
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_transfer_clusters_match_union_find(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pairs = [(r["node1"], r["node2"]) for r in q._graph(spark, root).select("node1", "node2").collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        if a is None or b is None:
+            continue
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    expected = {n: find(n) for n in list(parent)}
+    got = {r["node"]: r["cluster"] for r in q.transfer_clusters_query(spark, root).collect()}
+    assert got == expected

@@ -151,3 +151,43 @@ def quickest_routes(chains: DataFrame, walks: DataFrame, waits: DataFrame | None
             break
         state = new
     return state.select("node", F.round("cost").cast("long").alias("travel_s"), "mode", "from_node", "direction_tag")
+
+
+def transfer_clusters(stops: DataFrame, directions: DataFrame, connections: DataFrame, agency_tag: str) -> DataFrame:
+    """Each node of the transit graph with ``cluster`` = the smallest node of its undirected component.
+
+    Ride edges join consecutive stops of a direction, so every run of two or more
+    consecutive positions is connected: one window minimum per run spreads a label over
+    the whole run in a round. Walking edges and shared nodes carry labels between runs,
+    and pointer jumping (a node takes its label's label) shortens chains of runs. Nodes
+    are those on some edge: runs of a single stop add none.
+    """
+    spark = stops.sparkSession
+    checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chains = direction_chains(stops, directions, agency_tag, None, unit_steps=True)
+    run_size = Window.partitionBy("direction_tag", "run")
+    chains = chains.withColumn("_n", F.size(F.collect_set("p").over(run_size))).filter(F.col("_n") >= 2).select(
+        "direction_tag", "run", "node"
+    ).checkpoint()
+    walks = connections.select(stop_node(F.col("stop1")).alias("a"), stop_node(F.col("stop2")).alias("b")).filter(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
+    )
+    walks = walks.unionByName(walks.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    nodes = chains.select("node").unionByName(walks.select(F.col("a").alias("node"))).distinct()
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    for _ in range(MAX_ROUNDS):
+        on_runs = chains.join(labels, "node").withColumn(
+            "label", F.min("label").over(Window.partitionBy("direction_tag", "run"))
+        ).select("node", "label")
+        walked = walks.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
+        merged = labels.unionByName(on_runs).unionByName(walked).groupBy("node").agg(F.min("label").alias("label"))
+        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        jumped = merged.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        ).coalesce(parts).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
+        labels = jumped
+        if changed.limit(1).count() == 0:
+            break
+    return labels.select("node", F.col("label").alias("cluster"))

@@ -257,7 +257,14 @@ def direction_edges_query(spark, root):
 
 
 def transfer_clusters_query(spark, root):
-    return graph.connected_components(_graph(spark, root))
+    """Undirected components of the transit graph, computed run by run (see ``routing.transfer_clusters``);
+    ``graph.connected_components`` is the general form over any edge table."""
+    from transitflow.operators import routing
+
+    a = agency(spark, root)
+    stops = _t(spark, root, "stops")
+    conns = network.stop_connections(stops, a, WALK_METRES)
+    return routing.transfer_clusters(stops, _t(spark, root, "directions"), conns, a)
 
 
 def reachable_nodes_query(spark, root):
