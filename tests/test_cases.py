@@ -252,3 +252,10 @@ def test_route_list_order(spark):
     mixed = routes.unionByName(routes.limit(1).withColumn("tag", F.lit("40N")))
     order = [r["route_tag"] for r in lookups.route_list(mixed, "a").orderBy("position").collect()]
     assert order == ["40", "40N", "7"]
+
+
+def test_repair_across_midnight(spark):
+    times = [dt.datetime(2024, 1, 30, 23, 58), dt.datetime(2024, 1, 30, 23, 59), dt.datetime(2024, 1, 31, 0, 1),
+             dt.datetime(2024, 1, 31, 0, 2)]
+    out = trips.repair_direction_tags(readings(spark, ["A", "B", "A", None], times)).orderBy("read_time").collect()
+    assert [r["repaired_tag"] for r in out] == ["A", "A", "A", None]

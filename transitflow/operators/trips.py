@@ -39,11 +39,42 @@ def _repair(df: DataFrame, part: list[str]) -> DataFrame:
 
 
 def repair_direction_tags(locations: DataFrame) -> DataFrame:
-    """Each reading with its original and repaired direction tag (see rule 1)."""
+    """Each reading with its original and repaired direction tag (see rule 1), over a vehicle's whole history.
+
+    A window over all of a vehicle's readings would grow with the history, so windows
+    are per (vehicle, day) -- at most 1,440 keyed readings -- and the neighbours across
+    midnight come from a summary with one row per vehicle and day (its first and last
+    tag), windowed per vehicle.
+    """
     rows = locations.filter(F.col("id").isNotNull() & F.col("read_time").isNotNull()).select(
-        "key", "id", "read_time", "direction_tag"
+        "key", "id", "read_time", "direction_tag", F.to_date("read_time").alias("_day")
+    )
+    w = Window.partitionBy("id", "_day").orderBy("read_time", "key")
+    whole_day = Window.partitionBy("id", "_day")
+    inner = rows.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(whole_day).alias("_cnt"),
+        F.lag("direction_tag").over(w).alias("_prev"),
+        F.lead("direction_tag").over(w).alias("_next"),
     )
-    return _repair(rows, []).select("key", "id", "read_time", "direction_tag", "repaired_tag")
+    first = inner.filter(F.col("_rn") == 1).select("id", "_day", F.col("direction_tag").alias("_first"))
+    last = inner.filter(F.col("_rn") == F.col("_cnt")).select("id", "_day", F.col("direction_tag").alias("_last"))
+    days = first.join(last, ["id", "_day"])
+    wd = Window.partitionBy("id").orderBy("_day")
+    edges = days.select(
+        "id", "_day",
+        F.lag("_last").over(wd).alias("_prev_day_last"), F.lag("_day").over(wd).isNotNull().alias("_has_prev_day"),
+        F.lead("_first").over(wd).alias("_next_day_first"), F.lead("_day").over(wd).isNotNull().alias("_has_next_day"),
+    )
+    joined = inner.join(edges, ["id", "_day"])
+    at_start, at_end = F.col("_rn") == 1, F.col("_rn") == F.col("_cnt")
+    prev_tag = F.when(at_start, F.col("_prev_day_last")).otherwise(F.col("_prev"))
+    next_tag = F.when(at_end, F.col("_next_day_first")).otherwise(F.col("_next"))
+    has_prev = F.when(at_start, F.col("_has_prev_day")).otherwise(F.lit(True))
+    has_next = F.when(at_end, F.col("_has_next_day")).otherwise(F.lit(True))
+    repaired = F.when(has_prev & has_next & prev_tag.eqNullSafe(next_tag), prev_tag).otherwise(F.col("direction_tag"))
+    return joined.select("key", "id", "read_time", "direction_tag", repaired.alias("repaired_tag"))
 
 
 def _segment(rows: DataFrame, part: list[str], gap_s: int) -> DataFrame:
