@@ -52,14 +52,11 @@ def agency(spark: SparkSession, root: str) -> str:
     return lookups.first_agency_tag(_t(spark, root, "agencies"))
 
 
-def _save(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
-          schema=None) -> DataFrame:
-    """Write a job's table under a fresh run folder and return it as stored."""
+def _save(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's table under a fresh run folder and return it as stored, with the job's column types."""
     path = os.path.join(new_run_dir(spark, name), name)
     store.write_table(df, path, partition_by)
-    out = spark.read.parquet(path)
-    cols = [c for c in df.columns]
-    return out.select(*cols)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # --- sources and parsers --------------------------------------------------------------
@@ -432,7 +429,7 @@ def stream_reads_per_hour_query(spark, root):
     query = sj.stream_reads_per_hour(spark, landing_glob(root, "location_feed"), agency(spark, root),
                                      os.path.join(run, "hour_keys"), results, os.path.join(run, "_stream"))
     query.awaitTermination()
-    return spark.read.parquet(results).select("hour_start", "vehicles_seen", "reads_taken")
+    return spark.read.schema(sj.HOUR_COUNTS).parquet(results).select("hour_start", "vehicles_seen", "reads_taken")
 
 
 def stream_trip_segmentation_query(spark, root):
@@ -444,8 +441,7 @@ def stream_trip_segmentation_query(spark, root):
                                         os.path.join(run, "_stream"))
     query.awaitTermination()
     emitter.flush()
-    cols = ["vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", "interval_start"]
-    return spark.read.parquet(emitter.trips).select(*cols)
+    return spark.read.schema(sj.HOURLY_TRIPS).parquet(emitter.trips).select(*sj.HOURLY_TRIPS.fieldNames())
 
 
 # --- user aggregation, anomalies, timetable -------------------------------------------------

@@ -44,6 +44,8 @@ HOUR_COUNTS = StructType(
      StructField("reads_taken", LongType(), True)]
 )
 
+HOURLY_TRIPS = StructType(list(schemas.TRIPS.fields) + [StructField("interval_start", TimestampNTZType(), True)])
+
 
 def _with_order(readings: DataFrame) -> DataFrame:
     return readings.withColumn("_fetched_at", F.col("fetched_at")).withColumn(
