@@ -97,3 +97,10 @@ def test_stream_trip_segmentation_equals_hourly_runs(spark, root):
     batch = trips.segment_trips_by_interval(locations, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 15, 23),
                                             dt.timedelta(hours=1), 3, label="interval_start")
     assert rows_of(got, cols) == rows_of(batch, cols)
+
+
+def test_stream_ingest_on_odd_tables(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = q.stream_ingest_vehicle_locations_query(spark, root)
+    cols = m.READING
+    assert rows_of(got, cols) == normalise([tuple(r[c] for c in cols) for r in m.ingest_main(root).values()])

@@ -74,9 +74,20 @@ def apply_retention(locations: DataFrame, as_of: dt.date, keep_num_days: int = 7
     return locations.filter(F.col("read_time").isNull() | (F.col("read_time") >= F.lit(cutoff)))
 
 
+def reading_day(key: str = "key", read_time: str = "read_time"):
+    """Day of a reading: from its key ('<id>_yyyy-MM-dd HH:mm'), else from its time.
+
+    The key decides which stored row a new reading replaces, so rows are placed by the
+    key's day; a stored row whose time is missing but whose key is timed still lands on
+    the day of the readings that can replace it.
+    """
+    from_key = F.to_date(F.try_to_timestamp(F.substring(F.col(key), -16, 16), F.lit("yyyy-MM-dd HH:mm")))
+    return F.coalesce(from_key, F.to_date(F.col(read_time)))
+
+
 def with_read_date(df: DataFrame) -> DataFrame:
     """Add the ``read_date`` partition column of reading tables."""
-    return df.withColumn("read_date", F.to_date("read_time"))
+    return df.withColumn("read_date", reading_day())
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

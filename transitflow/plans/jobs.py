@@ -31,7 +31,7 @@ from transitflow.operators.parsing import (
     unplaced_configurations,
     vehicle_reports,
 )
-from transitflow.operators.store import apply_retention, dedupe_by_key, update_existing, upsert
+from transitflow.operators.store import apply_retention, dedupe_by_key, reading_day, update_existing, upsert
 
 BOUND_COLUMNS = ["title", "latmin", "latmax", "lonmin", "lonmax", "agency_tag"]
 
@@ -103,9 +103,22 @@ def roster_readings(feed: DataFrame, roster_ids: DataFrame, agency_tag: str,
 
 def ingest_locations(target: DataFrame, feed: DataFrame, roster_ids: DataFrame, agency_tag: str,
                      endpoints=("vehicleLocation",)) -> DataFrame:
-    """Upsert the roster's readings into ``target`` by key; the latest poll of a key wins."""
+    """Upsert the roster's readings into ``target`` by key; the latest poll of a key wins.
+
+    A key holds its reading's minute, so a batch can only change the days its keys
+    name (``store.reading_day``). Only those days of the target take part in the key de-duplication and
+    anti-join (a semi-join on the day, which prunes ``read_date`` partitions of a
+    partitioned table); every other day passes through untouched, without a shuffle.
+    """
     batch = dedupe_readings(roster_readings(feed, roster_ids, agency_tag, endpoints))
-    return upsert(dedupe_by_key(target, "key"), batch, "key").select(*READING_COLUMNS)
+    days = batch.select(reading_day().alias("_day")).distinct()
+    # One row per calendar day present in the batch: a small, bounded broadcast.
+    days = F.broadcast(days)
+    dated = target.withColumn("_day", reading_day())
+    hot = dated.join(days, "_day", "left_semi").drop("_day")
+    cold = dated.join(days, "_day", "left_anti").drop("_day")
+    merged = upsert(dedupe_by_key(hot, "key"), batch, "key").select(*READING_COLUMNS)
+    return merged.unionByName(cold.select(*READING_COLUMNS))
 
 
 def ingest_vehicle_locations(locations: DataFrame, feed: DataFrame, vehicles: DataFrame, agency_tag: str,

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from transitflow import schemas
 from transitflow.operators.parsing import READING_COLUMNS, latest_per_key, readings_from_reports, vehicle_reports
 from transitflow.operators.trips import segment_trips_by_interval
-from transitflow.operators.store import write_table
+from transitflow.operators.store import reading_day, write_table
 from transitflow.session import checkpoint_dir
 from transitflow.streaming.tables import merge_distinct, merge_latest, read_or_empty, replace_partitions
 
@@ -69,7 +69,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> S
 
 def seed_readings(spark: SparkSession, stored: DataFrame, target: str) -> None:
     """Load stored readings (without fetch order) as the starting state of a streamed table."""
-    rows = stored.select(*READING_COLUMNS).dropDuplicates(["key"]).withColumn("read_date", F.to_date("read_time"))
+    rows = stored.select(*READING_COLUMNS).dropDuplicates(["key"]).withColumn("read_date", reading_day())
     for f in _ORDER_FIELDS:
         rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
     write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, ["read_date"])
@@ -88,7 +88,7 @@ def stream_ingest_vehicle_locations(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = readings_from_reports(vehicle_reports(batch, agency_tag, ("vehicleLocation",)), agency_tag)
-        readings = _with_order(readings.join(roster, "id", "left_semi")).withColumn("read_date", F.to_date("read_time"))
+        readings = _with_order(readings.join(roster, "id", "left_semi")).withColumn("read_date", reading_day())
         cols = [f.name for f in READING_STATE.fields]
         winners = latest_per_key(readings, "key", ORDER, cols)
         merge_latest(batch.sparkSession, target, winners, "key", ORDER, READING_STATE, "read_date")
@@ -178,7 +178,11 @@ class TripEmitter:
     def _emit(self, spark: SparkSession, hours: list[dt.datetime]) -> None:
         if not hours:
             return
-        stored = read_or_empty(spark, self.readings, READING_STATE)
+        lo, hi = min(hours) - self.pad, max(hours) + dt.timedelta(hours=1) + self.pad
+        # The day filter prunes read_date partitions; the interval code then applies the exact time range.
+        stored = read_or_empty(spark, self.readings, READING_STATE).filter(
+            F.col("read_date").between(F.lit(lo.date()), F.lit(hi.date()))
+        )
         trips = segment_trips_by_interval(
             stored, min(hours), max(hours), dt.timedelta(hours=1), self.offset_hours, label="interval_start"
         ).filter(F.col("interval_start").isin(hours))
@@ -188,7 +192,7 @@ class TripEmitter:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumn("read_date", F.to_date("read_time"))
+        rows = batch.select(*READING_COLUMNS).withColumn("read_date", reading_day())
         for f in _ORDER_FIELDS:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
         merge_latest(spark, self.readings, rows, "key", ORDER, READING_STATE, "read_date")
