@@ -259,3 +259,19 @@ def test_repair_across_midnight(spark):
              dt.datetime(2024, 1, 31, 0, 2)]
     out = trips.repair_direction_tags(readings(spark, ["A", "B", "A", None], times)).orderBy("read_time").collect()
     assert [r["repaired_tag"] for r in out] == ["A", "A", "A", None]
+
+
+def test_rerunning_one_day_replaces_only_that_day(spark, tmp_path):
+    from transitflow.plans import jobs
+
+    tags = ["A"] * 20
+    day1 = [dt.datetime(2024, 1, 30, 8) + dt.timedelta(minutes=i) for i in range(20)]
+    day2 = [dt.datetime(2024, 1, 31, 8) + dt.timedelta(minutes=i) for i in range(20)]
+    both = readings(spark, tags + tags, day1 + day2)
+    path = str(tmp_path / "trips")
+    jobs.write_daily_trips(both, path, dt.date(2024, 1, 30), dt.date(2024, 1, 31))
+    assert spark.read.parquet(path).count() == 40
+    # Rerun day two alone from readings that lost half of it.
+    jobs.write_daily_trips(readings(spark, tags[:10], day2[:10]), path, dt.date(2024, 1, 31), dt.date(2024, 1, 31))
+    counts = {r["service_date"]: r["count"] for r in spark.read.parquet(path).groupBy("service_date").count().collect()}
+    assert counts == {dt.date(2024, 1, 30): 20, dt.date(2024, 1, 31): 10}

@@ -129,3 +129,30 @@ def ingest_vehicle_locations(locations: DataFrame, feed: DataFrame, vehicles: Da
 
 def expire_old_locations(locations: DataFrame, as_of: dt.date, keep_num_days: int = 10) -> DataFrame:
     return apply_retention(locations, as_of, keep_num_days)
+
+
+def write_daily_trips(locations: DataFrame, path: str, first_day: dt.date, last_day: dt.date,
+                      offset_hours: float = 3) -> DataFrame:
+    """Segment the service days ``first_day``..``last_day`` and replace just their partitions at ``path``.
+
+    Each day is its own padded interval, so rerunning one day (for example after late
+    readings arrived) rewrites only that ``service_date`` partition.
+    """
+    from transitflow.operators.store import write_table
+    from transitflow.operators.trips import trips_by_day
+
+    out = trips_by_day(locations, first_day, last_day, offset_hours)
+    write_table(out, path, ["service_date"])
+    return out
+
+
+def write_daily_stop_times(locations: DataFrame, stops: DataFrame, path: str, first_day: dt.date, last_day: dt.date,
+                           offset_hours: float = 3) -> DataFrame:
+    """Stop-time estimates of the trips of ``first_day``..``last_day``, replacing just those days' partitions."""
+    from transitflow.operators.arrivals import predict_stop_times
+    from transitflow.operators.store import write_table
+    from transitflow.operators.trips import trips_by_day
+
+    out = predict_stop_times(trips_by_day(locations, first_day, last_day, offset_hours), stops, extra_keys=["service_date"])
+    write_table(out, path, ["service_date"])
+    return out

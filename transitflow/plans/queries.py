@@ -344,7 +344,10 @@ def _trips_by_day(spark, root) -> DataFrame:
 
 
 def trips_incremental_query(spark, root):
-    return _save(spark, _trips_by_day(spark, root), "trips", ["service_date"])
+    path = os.path.join(new_run_dir(spark, "trips"), "trips")
+    out = jobs.write_daily_trips(_t(spark, root, "vehicle_locations"), path, FIRST_SERVICE_DAY, LAST_SERVICE_DAY,
+                                 OFFSET_HOURS)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def trip_summary_query(spark, root):
@@ -369,7 +372,10 @@ def _daily_stop_times(spark, root) -> DataFrame:
 
 
 def daily_stop_times_query(spark, root):
-    return _save(spark, _daily_stop_times(spark, root), "stop_times", ["service_date"])
+    path = os.path.join(new_run_dir(spark, "stop_times"), "stop_times")
+    out = jobs.write_daily_stop_times(_t(spark, root, "vehicle_locations"), _t(spark, root, "stops"), path,
+                                      FIRST_SERVICE_DAY, LAST_SERVICE_DAY, OFFSET_HOURS)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def segment_travel_times_query(spark, root):
