@@ -100,12 +100,18 @@ def predict_stop_times(trips: DataFrame, stops: DataFrame, k: int = NEIGHBOURS,
 
 
 def segment_travel_times(stop_times: DataFrame) -> DataFrame:
-    """Seconds between the estimates at consecutive stop orders of each trip (may be 0 or negative)."""
-    a = stop_times.select(*GROUP, F.col("stop_tag").alias("from_stop"), F.col("stop_order").alias("from_order"),
+    """Seconds between the estimates at consecutive stop orders of each trip (may be 0 or negative).
+
+    With ``service_date`` present it joins on it too (a trip belongs to one day): the
+    estimates are then already partitioned by the join's leading keys, both sides share
+    one shuffle of the readings, and the self-join adds no exchange.
+    """
+    keys = GROUP + (["service_date"] if "service_date" in stop_times.columns else [])
+    a = stop_times.select(*keys, F.col("stop_tag").alias("from_stop"), F.col("stop_order").alias("from_order"),
                           F.col("read_time").alias("_t1"))
-    b = stop_times.select(*GROUP, F.col("stop_tag").alias("to_stop"), (F.col("stop_order") - 1).alias("from_order"),
+    b = stop_times.select(*keys, F.col("stop_tag").alias("to_stop"), (F.col("stop_order") - 1).alias("from_order"),
                           F.col("read_time").alias("_t2"))
-    pairs = a.join(b, GROUP + ["from_order"])
+    pairs = a.join(b, keys + ["from_order"])
     return pairs.select(
         *GROUP, "from_stop", "to_stop", F.col("from_order").cast("int"),
         F.timestamp_diff("SECOND", F.col("_t1"), F.col("_t2")).cast("long").alias("travel_s"),

@@ -24,7 +24,7 @@ from transitflow import schemas
 from transitflow.functions.tags import stop_node
 from transitflow.operators import arrivals, graph, lookups, network, parsing, reports, store, trips
 from transitflow.plans import jobs
-from transitflow.session import checkpoint_dir, new_run_dir
+from transitflow.session import new_run_dir
 from transitflow.sources.feed import landing_feed, landing_glob, read_feed
 from transitflow.sources.tables import load_table, table_path
 
@@ -339,10 +339,6 @@ def segment_trips_query(spark, root):
     return trips.segment_trips(_t(spark, root, "vehicle_locations"), TRIP_LEFT, TRIP_RIGHT, OFFSET_HOURS)
 
 
-def _trips_by_day(spark, root) -> DataFrame:
-    return trips.trips_by_day(_t(spark, root, "vehicle_locations"), FIRST_SERVICE_DAY, LAST_SERVICE_DAY, OFFSET_HOURS)
-
-
 def trips_incremental_query(spark, root):
     path = os.path.join(new_run_dir(spark, "trips"), "trips")
     out = jobs.write_daily_trips(_t(spark, root, "vehicle_locations"), path, FIRST_SERVICE_DAY, LAST_SERVICE_DAY,
@@ -351,15 +347,15 @@ def trips_incremental_query(spark, root):
 
 
 def trip_summary_query(spark, root):
-    return trips.trip_summary(_trips_by_day(spark, root))
+    return trips.trip_summary(trips_incremental_query(spark, root))
 
 
 def vehicle_service_hours_query(spark, root):
-    return trips.vehicle_service_hours(trips.trip_summary(_trips_by_day(spark, root)))
+    return trips.vehicle_service_hours(trips.trip_summary(trips_incremental_query(spark, root)))
 
 
 def trips_per_route_day_query(spark, root):
-    return trips.trips_per_route_day(_trips_by_day(spark, root), _t(spark, root, "directions"))
+    return trips.trips_per_route_day(trips_incremental_query(spark, root), _t(spark, root, "directions"))
 
 
 def predict_stop_times_query(spark, root):
@@ -367,10 +363,6 @@ def predict_stop_times_query(spark, root):
     return arrivals.predict_stop_times(t, _t(spark, root, "stops"))
 
 
-def _daily_stop_times(spark, root) -> DataFrame:
-    return arrivals.predict_stop_times(_trips_by_day(spark, root), _t(spark, root, "stops"), extra_keys=["service_date"])
-
-
 def daily_stop_times_query(spark, root):
     path = os.path.join(new_run_dir(spark, "stop_times"), "stop_times")
     out = jobs.write_daily_stop_times(_t(spark, root, "vehicle_locations"), _t(spark, root, "stops"), path,
@@ -378,16 +370,19 @@ def daily_stop_times_query(spark, root):
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
+# Reports on trips and stop times read the tables the daily jobs store, as a scheduled
+# pipeline would, instead of recomputing the segmentation for every report.
+
 def segment_travel_times_query(spark, root):
-    return arrivals.segment_travel_times(_daily_stop_times(spark, root))
+    return arrivals.segment_travel_times(daily_stop_times_query(spark, root))
 
 
 def stop_headways_query(spark, root):
-    return arrivals.stop_headways(_daily_stop_times(spark, root))
+    return arrivals.stop_headways(daily_stop_times_query(spark, root))
 
 
 def approx_travel_time_quantiles_query(spark, root):
-    return arrivals.travel_time_quantiles(arrivals.segment_travel_times(_daily_stop_times(spark, root)))
+    return arrivals.travel_time_quantiles(arrivals.segment_travel_times(daily_stop_times_query(spark, root)))
 
 
 # --- validation --------------------------------------------------------------------------------
@@ -477,7 +472,7 @@ def schedule_adherence_query(spark, root):
     a = agency(spark, root)
     known = _t(spark, root, "routes").filter(F.col("agency_tag") == a).select(F.col("tag").alias("route_tag"))
     timetable = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
-    return arrivals.schedule_adherence(_daily_stop_times(spark, root), timetable, _t(spark, root, "directions"))
+    return arrivals.schedule_adherence(daily_stop_times_query(spark, root), timetable, _t(spark, root, "directions"))
 
 
 def shortest_travel_path_query(spark, root):
@@ -486,9 +481,7 @@ def shortest_travel_path_query(spark, root):
 
     a = agency(spark, root)
     stops, directions = _t(spark, root, "stops"), _t(spark, root, "directions")
-    checkpoint_dir(spark)
-    # Used for both ride times and headways: computed once.
-    stop_times = _daily_stop_times(spark, root).checkpoint()
+    stop_times = daily_stop_times_query(spark, root)
     travel = arrivals.segment_travel_times(stop_times).groupBy("direction_tag", "from_stop", "to_stop").agg(
         F.percentile_approx("travel_s", 0.5).alias("seconds")
     )
