@@ -91,16 +91,21 @@ def with_read_date(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                replace_partitions_only: bool = True) -> None:
+                replace_partitions_only: bool = True, reads_target: bool = True) -> None:
     """Write ``df`` as the table at ``path``.
 
     With ``partition_by``, only the partitions present in ``df`` are replaced (dynamic
-    overwrite); others stay. The data is checkpointed first so the write never reads
-    the files it is replacing.
+    overwrite); others stay. When ``df`` may read the table it replaces
+    (``reads_target``), the data is first cached and written as a reliable checkpoint,
+    so the write never reads the files it is replacing and the plan runs once; a new
+    table is written straight from the plan.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    data = df.checkpoint(eager=True)
+    data = df
+    if reads_target:
+        checkpoint_dir(df.sparkSession)
+        cached = df.cache()
+        data = cached.checkpoint(eager=True)
+        cached.unpersist()
     writer = data.write.mode("overwrite")
     if partition_by:
         mode = "dynamic" if replace_partitions_only else "static"

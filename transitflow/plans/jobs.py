@@ -135,6 +135,8 @@ def write_daily_trips(locations: DataFrame, path: str, first_day: dt.date, last_
                       offset_hours: float = 3) -> DataFrame:
     """Segment the service days ``first_day``..``last_day`` and replace just their partitions at ``path``.
 
+    ``locations`` must not be read from ``path``.
+
     Each day is its own padded interval, so rerunning one day (for example after late
     readings arrived) rewrites only that ``service_date`` partition.
     """
@@ -142,7 +144,7 @@ def write_daily_trips(locations: DataFrame, path: str, first_day: dt.date, last_
     from transitflow.operators.trips import trips_by_day
 
     out = trips_by_day(locations, first_day, last_day, offset_hours)
-    write_table(out, path, ["service_date"])
+    write_table(out, path, ["service_date"], reads_target=False)
     return out
 
 
@@ -154,5 +156,5 @@ def write_daily_stop_times(locations: DataFrame, stops: DataFrame, path: str, fi
     from transitflow.operators.trips import trips_by_day
 
     out = predict_stop_times(trips_by_day(locations, first_day, last_day, offset_hours), stops, extra_keys=["service_date"])
-    write_table(out, path, ["service_date"])
+    write_table(out, path, ["service_date"], reads_target=False)
     return out

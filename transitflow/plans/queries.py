@@ -55,7 +55,7 @@ def agency(spark: SparkSession, root: str) -> str:
 def _save(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a job's table under a fresh run folder and return it as stored, with the job's column types."""
     path = os.path.join(new_run_dir(spark, name), name)
-    store.write_table(df, path, partition_by)
+    store.write_table(df, path, partition_by, reads_target=False)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -72,7 +72,7 @@ def seed_readings(spark: SparkSession, stored: DataFrame, target: str) -> None:
     rows = stored.select(*READING_COLUMNS).dropDuplicates(["key"]).withColumn("read_date", reading_day())
     for f in _ORDER_FIELDS:
         rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, ["read_date"])
+    write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, ["read_date"], reads_target=False)
 
 
 def stream_ingest_vehicle_locations(
@@ -186,7 +186,8 @@ class TripEmitter:
         trips = segment_trips_by_interval(
             stored, min(hours), max(hours), dt.timedelta(hours=1), self.offset_hours, label="interval_start"
         ).filter(F.col("interval_start").isin(hours))
-        replace_partitions(trips, self.trips, "interval_start")
+        # An hour's trips are few: one writer per hour keeps one file per partition.
+        replace_partitions(trips.repartition("interval_start"), self.trips, "interval_start")
         done = spark.createDataFrame([(h,) for h in hours], self._EMITTED)
         merge_distinct(spark, self.emitted, done, self._EMITTED)
 

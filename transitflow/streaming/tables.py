@@ -47,6 +47,7 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
     ``partition_by`` only the partitions the batch touches are read and rewritten.
     """
     columns = [f.name for f in schema.fields]
+    existing = table_exists(path)
     current = read_or_empty(spark, path, schema)
     if partition_by:
         values = touched_values(batch, partition_by)
@@ -57,13 +58,14 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
         batch.select(*columns).withColumn(RANK, F.lit(1))
     )
     merged = latest_per_key(ranked, key, [RANK, *order], columns)
-    write_table(merged, path, [partition_by] if partition_by else None)
+    write_table(merged, path, [partition_by] if partition_by else None, reads_target=existing)
 
 
 def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: StructType,
                    partition_by: str | None = None) -> None:
     """Add the batch's rows to a set-valued table, rewriting only touched partitions (or all of a small one)."""
     columns = [f.name for f in schema.fields]
+    existing = table_exists(path)
     current = read_or_empty(spark, path, schema)
     if partition_by:
         values = touched_values(batch, partition_by)
@@ -71,8 +73,9 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
             return
         current = current.filter(_partition_filter(partition_by, values))
     merged = current.unionByName(batch.select(*columns)).distinct()
-    write_table(merged, path, [partition_by] if partition_by else None)
+    write_table(merged, path, [partition_by] if partition_by else None, reads_target=existing)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    write_table(df, path, [partition_by])
+    """Overwrite the partitions ``df`` holds; ``df`` must not read the table at ``path``."""
+    write_table(df, path, [partition_by], reads_target=False)
