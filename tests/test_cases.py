@@ -275,3 +275,18 @@ def test_rerunning_one_day_replaces_only_that_day(spark, tmp_path):
     jobs.write_daily_trips(readings(spark, tags[:10], day2[:10]), path, dt.date(2024, 1, 31), dt.date(2024, 1, 31))
     counts = {r["service_date"]: r["count"] for r in spark.read.parquet(path).groupBy("service_date").count().collect()}
     assert counts == {dt.date(2024, 1, 30): 20, dt.date(2024, 1, 31): 10}
+
+
+def test_stale_filter_and_network_refresh(spark):
+    from transitflow.plans import jobs
+
+    bodies = [json.dumps({"vehicle": vehicle(secsSinceReport="1800")}),
+              json.dumps({"vehicle": [vehicle(secsSinceReport="1800")]})]
+    reports = parsing.vehicle_reports(feed_rows(spark, bodies[:1]).unionByName(feed_rows(spark, bodies[1:], "vehicleLocations")), "a")
+    assert parsing.drop_stale_reports(reports).count() == 1
+    feed = network_feed(spark, "routeConfig", ROUTE_CONFIG)
+    empty = {n: spark.createDataFrame([], getattr(schemas, n.upper())) for n in ["routes", "directions", "stops", "schedules"]}
+    out = jobs.refresh_network(empty, feed, "a")
+    assert out["routes"].count() == 0 and out["directions"].count() == 2 and out["stops"].count() == 6
+    pairs = spark.createDataFrame([(43.650, -79.4, 43.651, -79.4)], "lat1 double, lon1 double, lat2 double, lon2 double")
+    assert round(network.pair_distances(pairs).first()["distance_meters"], 3) == 111.230

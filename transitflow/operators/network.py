@@ -101,6 +101,12 @@ def stop_pair_distances(stops: DataFrame, agency_tag: str) -> DataFrame:
     )
 
 
+def pair_distances(pairs: DataFrame, lat1: str = "lat1", lon1: str = "lon1", lat2: str = "lat2",
+                   lon2: str = "lon2", name: str = "distance_meters") -> DataFrame:
+    """Add the haversine distance in metres between two points of each row (0 for equal points)."""
+    return pairs.withColumn(name, haversine_m(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+
+
 def _cell_sizes(points: DataFrame, max_meters: float) -> tuple[float, float]:
     """Grid cell height and width in degrees, wide enough that a neighbour pair spans <= 1 cell.
 

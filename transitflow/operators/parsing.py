@@ -67,6 +67,15 @@ def vehicle_reports(feed: DataFrame, agency_tag: str, endpoints=("vehicleLocatio
     return parsed.select("response_id", "fetched_at", "endpoint", "lone", F.posexplode("vs").alias("pos", "v"))
 
 
+def drop_stale_reports(reports: DataFrame, max_age_s: int = STALE_REPORT_S) -> DataFrame:
+    """Drop vehicle objects that came alone (not in a list) and are ``max_age_s`` seconds old or more.
+
+    List entries are never dropped for age. Works on ``vehicle_reports`` output.
+    """
+    age = to_int(F.col("v").getField("secsSinceReport"))
+    return reports.filter(~(F.col("lone") & F.coalesce(age >= F.lit(max_age_s), F.lit(False))))
+
+
 def readings_from_reports(reports: DataFrame, agency_tag: str, max_age_s: int = STALE_REPORT_S) -> DataFrame:
     """Typed readings from vehicle objects.
 
@@ -77,7 +86,7 @@ def readings_from_reports(reports: DataFrame, agency_tag: str, max_age_s: int =
     """
     v = F.col("v")
     age = to_int(v.getField("secsSinceReport"))
-    typed = reports.select(
+    typed = drop_stale_reports(reports, max_age_s).select(
         "response_id", "fetched_at", "pos", "lone",
         v.getField("routeTag").alias("route_tag"),
         to_bool(v.getField("predictable")).alias("predictable"),
@@ -90,11 +99,7 @@ def readings_from_reports(reports: DataFrame, agency_tag: str, max_age_s: int =
         F.lit(agency_tag).alias("agency_tag"),
         age.alias("age_s"),
     )
-    kept = typed.filter(
-        F.col("id").isNotNull()
-        & F.col("age_s").isNotNull()
-        & ~(F.col("lone") & (F.col("age_s") >= F.lit(max_age_s)))
-    )
+    kept = typed.filter(F.col("id").isNotNull() & F.col("age_s").isNotNull())
     timed = kept.withColumn("read_time", F.expr("timestampadd(SECOND, -age_s, fetched_at)"))
     return timed.withColumn("key", minute_key(F.col("id"), F.col("read_time"))).drop("age_s", "lone")
 

@@ -158,3 +158,21 @@ def write_daily_stop_times(locations: DataFrame, stops: DataFrame, path: str, fi
     out = predict_stop_times(trips_by_day(locations, first_day, last_day, offset_hours), stops, extra_keys=["service_date"])
     write_table(out, path, ["service_date"], reads_target=False)
     return out
+
+
+def refresh_network(tables: dict[str, DataFrame], feed: DataFrame, agency_tag: str) -> dict[str, DataFrame]:
+    """All network tables refreshed from one archive of network responses.
+
+    ``tables`` holds the stored ``routes``, ``directions``, ``stops`` and ``schedules``.
+    Route lists are upserted, route configurations update titles and bounds and upsert
+    directions and stops, and timetables of the (refreshed) known routes are upserted.
+    Nothing is deleted. The caller writes each returned table.
+    """
+    routes = refresh_routes(tables["routes"], feed, agency_tag)
+    stops, _ = refresh_stops(tables["stops"], feed, agency_tag)
+    return {
+        "routes": routes,
+        "directions": refresh_directions(tables["directions"], feed, agency_tag),
+        "stops": stops,
+        "schedules": refresh_schedules(tables["schedules"], feed, routes, agency_tag),
+    }
