@@ -85,6 +85,12 @@ def reading_day(key: str = "key", read_time: str = "read_time"):
     return F.coalesce(from_key, F.to_date(F.col(read_time)))
 
 
+def reading_hour(key: str = "key", read_time: str = "read_time"):
+    """Hour of the day (0-23) of a reading, from its key like ``reading_day``."""
+    from_key = F.hour(F.try_to_timestamp(F.substring(F.col(key), -16, 16), F.lit("yyyy-MM-dd HH:mm")))
+    return F.coalesce(from_key, F.hour(F.col(read_time)))
+
+
 def with_read_date(df: DataFrame) -> DataFrame:
     """Add the ``read_date`` partition column of reading tables."""
     return df.withColumn("read_date", reading_day())

@@ -16,12 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from transitflow import schemas
 from transitflow.operators.parsing import READING_COLUMNS, latest_per_key, readings_from_reports, vehicle_reports
 from transitflow.operators.trips import segment_trips_by_interval
-from transitflow.operators.store import reading_day, write_table
+from transitflow.operators.store import reading_day, reading_hour, write_table
 from transitflow.session import checkpoint_dir
 from transitflow.streaming.tables import merge_distinct, merge_latest, read_or_empty, replace_partitions
 
@@ -32,8 +32,13 @@ _ORDER_FIELDS = [
     StructField("_pos", LongType(), True),
 ]
 READING_STATE = StructType(
-    list(schemas.VEHICLE_LOCATIONS.fields) + [StructField("read_date", DateType(), True)] + _ORDER_FIELDS
+    list(schemas.VEHICLE_LOCATIONS.fields)
+    + [StructField("read_date", DateType(), True), StructField("read_hour", IntegerType(), True)]
+    + _ORDER_FIELDS
 )
+# Streamed readings are stored by day and hour: a micro-batch of fresh polls rewrites the
+# hour or two it touches, not the whole day.
+READING_PARTITIONS = ["read_date", "read_hour"]
 ROSTER_STATE = StructType(list(schemas.VEHICLES.fields) + _ORDER_FIELDS)
 HOUR_KEYS = StructType(
     [StructField("hour_start", TimestampNTZType(), True), StructField("key", schemas.S, True),
@@ -67,12 +72,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> S
     return writer.start()
 
 
+def _placed(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("read_date", reading_day()).withColumn("read_hour", reading_hour())
+
+
 def seed_readings(spark: SparkSession, stored: DataFrame, target: str) -> None:
     """Load stored readings (without fetch order) as the starting state of a streamed table."""
-    rows = stored.select(*READING_COLUMNS).dropDuplicates(["key"]).withColumn("read_date", reading_day())
+    rows = _placed(stored.select(*READING_COLUMNS).dropDuplicates(["key"]))
     for f in _ORDER_FIELDS:
         rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, ["read_date"], reads_target=False)
+    write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, READING_PARTITIONS, reads_target=False)
 
 
 def stream_ingest_vehicle_locations(
@@ -81,17 +90,17 @@ def stream_ingest_vehicle_locations(
 ) -> StreamingQuery:
     """Upsert single-vehicle polls of the roster's vehicles into the readings table at ``target``.
 
-    The table is partitioned by ``read_date``; each micro-batch rewrites only the days
-    its readings fall on.
+    The table is partitioned by ``read_date`` and ``read_hour`` (from the reading key);
+    each micro-batch rewrites only the hours its readings fall in.
     """
     roster = roster_ids.select("id").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         readings = readings_from_reports(vehicle_reports(batch, agency_tag, ("vehicleLocation",)), agency_tag)
-        readings = _with_order(readings.join(roster, "id", "left_semi")).withColumn("read_date", reading_day())
+        readings = _placed(_with_order(readings.join(roster, "id", "left_semi")))
         cols = [f.name for f in READING_STATE.fields]
         winners = latest_per_key(readings, "key", ORDER, cols)
-        merge_latest(batch.sparkSession, target, winners, "key", ORDER, READING_STATE, "read_date")
+        merge_latest(batch.sparkSession, target, winners, "key", ORDER, READING_STATE, READING_PARTITIONS)
 
     return _run(landing_stream(spark, source, max_files_per_trigger), handle, checkpoint, trigger)
 
@@ -193,10 +202,10 @@ class TripEmitter:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumn("read_date", reading_day())
+        rows = _placed(batch.select(*READING_COLUMNS))
         for f in _ORDER_FIELDS:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-        merge_latest(spark, self.readings, rows, "key", ORDER, READING_STATE, "read_date")
+        merge_latest(spark, self.readings, rows, "key", ORDER, READING_STATE, READING_PARTITIONS)
         span = rows.agg(F.min("read_time").alias("lo"), F.max("read_time").alias("hi")).first()
         if span is None or span["hi"] is None:
             return

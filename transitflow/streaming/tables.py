@@ -24,21 +24,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def touched_values(batch: DataFrame, column: str) -> list:
+def touched_values(batch: DataFrame, columns: str | list[str]) -> list[tuple]:
     """Distinct partition values of a micro-batch (a handful of days or hours)."""
-    return [r[0] for r in batch.select(column).distinct().collect()]
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    return [tuple(r) for r in batch.select(*cols).distinct().collect()]
+
+
+def _partition_filter(columns: str | list[str], values: list[tuple]):
+    """Literal predicate selecting the touched partitions, so the scan prunes the others."""
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    cond = F.lit(False)
+    for value in values:
+        part = F.lit(True)
+        for c, v in zip(cols, value):
+            part = part & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        cond = cond | part
+    return cond
 
 
-def _partition_filter(column: str, values: list):
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
+def _as_list(partition_by: str | list[str] | None) -> list[str] | None:
+    if partition_by is None:
+        return None
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str], order: list[str],
-                 schema: StructType, partition_by: str | None = None) -> None:
+                 schema: StructType, partition_by: str | list[str] | None = None) -> None:
     """Merge ``batch`` into the table at ``path``: per key the row with the greatest ``order`` wins.
 
     Stored rows take part with their own order values, so a poll landing late never
@@ -58,11 +69,11 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
         batch.select(*columns).withColumn(RANK, F.lit(1))
     )
     merged = latest_per_key(ranked, key, [RANK, *order], columns)
-    write_table(merged, path, [partition_by] if partition_by else None, reads_target=existing)
+    write_table(merged, path, _as_list(partition_by), reads_target=existing)
 
 
 def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: StructType,
-                   partition_by: str | None = None) -> None:
+                   partition_by: str | list[str] | None = None) -> None:
     """Add the batch's rows to a set-valued table, rewriting only touched partitions (or all of a small one)."""
     columns = [f.name for f in schema.fields]
     existing = table_exists(path)
@@ -73,7 +84,7 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
             return
         current = current.filter(_partition_filter(partition_by, values))
     merged = current.unionByName(batch.select(*columns)).distinct()
-    write_table(merged, path, [partition_by] if partition_by else None, reads_target=existing)
+    write_table(merged, path, _as_list(partition_by), reads_target=existing)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
