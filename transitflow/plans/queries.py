@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from transitflow import schemas
 from transitflow.functions.tags import stop_node
-from transitflow.operators import arrivals, graph, lookups, network, parsing, reports, store, trips
+from transitflow.operators import arrivals, lookups, network, parsing, reports, store, trips
 from transitflow.plans import jobs
 from transitflow.session import new_run_dir
 from transitflow.sources.feed import landing_feed, landing_glob, read_feed
