@@ -146,3 +146,28 @@ def test_validation_agreement(spark, folder):
             e["in_main"] += 1
             e["identical"] += all(r[c] == main[key][c] for c in cmp)
     same(q.validation_agreement_query(spark, root), per.values(), ["id", "validation_reads", "in_main", "identical"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parse_route_list_bounds_and_directions(spark, folder):
+    root = root_of(folder)
+    a = m.agency(root)
+    listed, bounds, dirs = [], [], []
+    for r, d in m.network(root, "routeList"):
+        for e in m.many(d.get("route"))[0]:
+            if m.leaf(e.get("tag")) is not None:
+                listed.append({"tag": m.leaf(e.get("tag")), "title": m.leaf(e.get("title")), "response_id": r["response_id"]})
+    for r, d in m.network(root, "routeConfig"):
+        cfg = d.get("route")
+        if isinstance(cfg, dict):
+            bounds.append({"tag": r["route_tag"], "title": m.leaf(cfg.get("title")),
+                           "latmin": m.to_double(m.leaf(cfg.get("latMin"))), "response_id": r["response_id"]})
+            for e in m.many(cfg.get("direction"))[0]:
+                if m.leaf(e.get("tag")) is not None:
+                    dirs.append({"tag": m.leaf(e.get("tag")), "name": m.leaf(e.get("name")),
+                                 "branch": m.leaf(e.get("branch")), "route_tag": r["route_tag"],
+                                 "response_id": r["response_id"]})
+    same(q.parse_route_list_query(spark, root), listed, ["tag", "title", "response_id"])
+    same(q.parse_route_bounds_query(spark, root), bounds, ["tag", "title", "latmin", "response_id"])
+    same(q.parse_directions_query(spark, root), dirs, ["tag", "name", "branch", "route_tag", "response_id"])
+    assert {r["agency_tag"] for r in q.parse_directions_query(spark, root).collect()} <= {a}
