@@ -62,45 +62,55 @@ def _save(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
 # --- sources and parsers --------------------------------------------------------------
 
 def read_feed_query(spark, root):
+    """Archived per-route vehicle-list responses from both landing tables, bodies untouched."""
     return read_feed(spark, root, "vehicleLocations")
 
 
 def parse_vehicle_locations_query(spark, root):
+    """Typed readings of every location poll of the served agency, one per vehicle object, repeats kept."""
     return parsing.parse_vehicle_locations(landing_feed(spark, root, "location_feed"), agency(spark, root))
 
 
 def dedupe_readings_query(spark, root):
+    """One reading per vehicle and minute over all location polls: the latest poll wins."""
     a = agency(spark, root)
     reports_ = parsing.vehicle_reports(landing_feed(spark, root, "location_feed"), a)
     return parsing.dedupe_readings(parsing.readings_from_reports(reports_, a))
 
 
 def parse_route_list_query(spark, root):
+    """Route rows (null bounds) of the route-list responses."""
     return parsing.parse_route_list(landing_feed(spark, root, "network_feed"), agency(spark, root)).drop("pos")
 
 
 def parse_route_bounds_query(spark, root):
+    """One route row per configuration response: title and bounding box."""
     return parsing.parse_route_bounds(landing_feed(spark, root, "network_feed"), agency(spark, root))
 
 
 def parse_directions_query(spark, root):
+    """Direction rows of the configuration responses."""
     return parsing.parse_directions(landing_feed(spark, root, "network_feed"), agency(spark, root)).drop("dpos")
 
 
 def parse_stops_query(spark, root):
+    """Stop rows of the configuration responses, one per stop per direction, numbered along it."""
     return parsing.parse_stops(landing_feed(spark, root, "network_feed"), agency(spark, root))
 
 
 def parse_schedules_query(spark, root):
+    """Timetable rows of the schedule responses, keyed by route, class and position in the response."""
     return parsing.parse_schedules(landing_feed(spark, root, "network_feed"), agency(spark, root))
 
 
 def quarantine_bad_responses_query(spark, root):
+    """Archived responses that cannot be used (unreadable, error, empty), written to their own table."""
     feed = read_feed(spark, root)
     return _save(spark, parsing.quarantine(feed), "quarantined_responses")
 
 
 def normalize_nulls_query(spark, root):
+    """Stored readings with earlier imports' 'None' / 'nan' markers and NaN turned into nulls."""
     from transitflow.operators.cleaning import normalize_nulls
 
     return normalize_nulls(_t(spark, root, "vehicle_locations"))
@@ -109,23 +119,27 @@ def normalize_nulls_query(spark, root):
 # --- table-building jobs ------------------------------------------------------------------
 
 def refresh_routes_query(spark, root):
+    """The routes table after applying the archived route lists and configurations."""
     out = jobs.refresh_routes(_t(spark, root, "routes"), landing_feed(spark, root, "network_feed"), agency(spark, root))
     return _save(spark, out, "routes")
 
 
 def update_route_bounds_query(spark, root):
+    """The routes table with titles and boxes of known routes updated from configurations."""
     out = jobs.update_route_bounds(_t(spark, root, "routes"), landing_feed(spark, root, "network_feed"),
                                    agency(spark, root))
     return _save(spark, out, "routes")
 
 
 def refresh_directions_query(spark, root):
+    """The directions table after upserting the configurations' directions."""
     out = jobs.refresh_directions(_t(spark, root, "directions"), landing_feed(spark, root, "network_feed"),
                                   agency(spark, root))
     return _save(spark, out, "directions")
 
 
 def refresh_stops_query(spark, root):
+    """The stops table after upserting the configurations' stops (warns about configurations placing none)."""
     out, unplaced = jobs.refresh_stops(_t(spark, root, "stops"), landing_feed(spark, root, "network_feed"),
                                        agency(spark, root))
     bad = unplaced.count()
@@ -135,6 +149,7 @@ def refresh_stops_query(spark, root):
 
 
 def refresh_schedules_query(spark, root):
+    """A timetable table built from the schedules of known routes."""
     empty = spark.createDataFrame([], schemas.SCHEDULES)
     out = jobs.refresh_schedules(empty, landing_feed(spark, root, "network_feed"), _t(spark, root, "routes"),
                                  agency(spark, root))
@@ -142,6 +157,7 @@ def refresh_schedules_query(spark, root):
 
 
 def snapshot_active_vehicles_query(spark, root):
+    """The vehicle roster updated from per-route vehicle lists."""
     out = jobs.snapshot_active_vehicles(_t(spark, root, "vehicles"), landing_feed(spark, root, "location_feed"),
                                         _t(spark, root, "routes"), agency(spark, root))
     return _save(spark, out, "vehicles")
@@ -161,21 +177,25 @@ def ingest_validation_locations_frame(spark, root):
 
 
 def ingest_vehicle_locations_query(spark, root):
+    """Stored readings after upserting the single-vehicle polls of vehicles active in the last 10 days."""
     out = store.with_read_date(ingest_vehicle_locations_frame(spark, root))
     return _save(spark, out, "vehicle_locations", ["read_date"]).drop("read_date")
 
 
 def ingest_validation_locations_query(spark, root):
+    """The validation cohort's readings, collected into their own table."""
     out = store.with_read_date(ingest_validation_locations_frame(spark, root))
     return _save(spark, out, "vehicle_locations_validation", ["read_date"]).drop("read_date")
 
 
 def expire_old_locations_query(spark, root):
+    """Stored readings after the 10-day retention at the reference date."""
     kept = jobs.expire_old_locations(_t(spark, root, "vehicle_locations"), AS_OF, RETENTION_DAYS)
     return _save(spark, store.with_read_date(kept), "vehicle_locations", ["read_date"]).drop("read_date")
 
 
 def build_connections_query(spark, root):
+    """The connections table: ordered stop pairs within 250 m walking distance."""
     out = network.stop_connections(_t(spark, root, "stops"), agency(spark, root), WALK_METRES)
     return _save(spark, out, "connections")
 
@@ -188,68 +208,83 @@ def _graph(spark, root) -> DataFrame:
 
 
 def build_transit_graph_query(spark, root):
+    """The transit-graph table: ride edges plus walking edges."""
     return _save(spark, _graph(spark, root), "transit_graph")
 
 
 # --- lookups --------------------------------------------------------------------------------
 
 def route_list_query(spark, root):
+    """The served agency's route tags in display order."""
     return lookups.route_list(_t(spark, root, "routes"), agency(spark, root))
 
 
 def stop_coords_query(spark, root):
+    """Distinct stop coordinates numbered by latitude, longitude and tag."""
     return lookups.stop_coords(_t(spark, root, "stops"), agency(spark, root))
 
 
 def direction_list_query(spark, root):
+    """Distinct direction tags of the served agency."""
     return lookups.direction_list(_t(spark, root, "directions"), agency(spark, root))
 
 
 def scope_to_agency_query(spark, root):
+    """Readings of the served (lowest-id) agency."""
     return lookups.scope_to_agency(_t(spark, root, "vehicle_locations"), _t(spark, root, "agencies"))
 
 
 def known_vehicle_ids_query(spark, root):
+    """Distinct ids on the served agency's roster."""
     return lookups.known_vehicle_ids(_t(spark, root, "vehicles"), agency(spark, root))
 
 
 def active_vehicle_ids_query(spark, root):
+    """Roster ids seen within the week before the reference date."""
     return lookups.active_vehicle_ids(_t(spark, root, "vehicles"), agency(spark, root), AS_OF, ACTIVE_DAYS)
 
 
 def validation_vehicle_ids_query(spark, root):
+    """Distinct ids of the validation cohort."""
     return lookups.known_vehicle_ids(_t(spark, root, "vehicles_validation"))
 
 
 def stop_nodes_query(spark, root):
+    """Each stop tag with its physical node."""
     return lookups.stop_nodes(_t(spark, root, "stops"))
 
 
 def fleet_size_query(spark, root):
+    """Number of distinct vehicles on the roster."""
     return lookups.fleet_size(_t(spark, root, "vehicles"))
 
 
 # --- network views --------------------------------------------------------------------------
 
 def stops_along_direction_query(spark, root):
+    """Stops of direction 9_0_9 with route and direction details."""
     return network.stops_along_direction(_t(spark, root, "routes"), _t(spark, root, "directions"),
                                          _t(spark, root, "stops"), agency(spark, root), DIRECTION_TAG)
 
 
 def list_direction_stops_query(spark, root):
+    """Stops of direction 9_0_9 by left joins (a stopless direction keeps one row)."""
     return network.list_direction_stops(_t(spark, root, "routes"), _t(spark, root, "directions"),
                                         _t(spark, root, "stops"), DIRECTION_TAG)
 
 
 def all_stops_query(spark, root):
+    """Every direction with its stops, as loaded for stop-time estimates."""
     return network.all_stops(_t(spark, root, "directions"), _t(spark, root, "stops"))
 
 
 def stop_pair_distances_query(spark, root):
+    """Metres between consecutive stops of every direction."""
     return network.stop_pair_distances(_t(spark, root, "stops"), agency(spark, root))
 
 
 def direction_edges_query(spark, root):
+    """Ride edges between consecutive stops of each direction."""
     return network.direction_edges(_t(spark, root, "stops"), _t(spark, root, "directions"), agency(spark, root))
 
 
@@ -285,10 +320,12 @@ def reachable_nodes_query(spark, root):
 # --- reports ---------------------------------------------------------------------------------
 
 def busiest_routes_query(spark, root):
+    """Routes ranked by readings over the last week."""
     return reports.busiest_routes(_t(spark, root, "routes"), _t(spark, root, "vehicle_locations"), AS_OF)
 
 
 def direction_activity_by_weekday_query(spark, root):
+    """Route 9's activity per direction and weekday over the last week."""
     return reports.direction_activity_by_weekday(
         _t(spark, root, "routes"), _t(spark, root, "directions"), _t(spark, root, "vehicle_locations"), ROUTE_TAG,
         AS_OF, 1,
@@ -296,50 +333,61 @@ def direction_activity_by_weekday_query(spark, root):
 
 
 def reads_per_day_query(spark, root):
+    """Daily vehicles and readings over the last month, with a running total."""
     return reports.reads_per_day(_t(spark, root, "vehicle_locations"), AS_OF)
 
 
 def reads_per_hour_query(spark, root):
+    """Hourly vehicles and readings on 2026-03-14, with a running total."""
     return reports.reads_per_hour(_t(spark, root, "vehicle_locations"), REPORT_DAY)
 
 
 def missing_data_profile_query(spark, root):
+    """Null counts per checked column of the stored readings."""
     return reports.missing_data_profile(_t(spark, root, "vehicle_locations"))
 
 
 def warehouse_size_query(spark, root):
+    """Stored megabytes of the folder's reading and network tables."""
     name = os.path.basename(os.path.normpath(root))
     tables = ["vehicle_locations", "routes", "directions", "stops", "vehicles"]
     return reports.warehouse_size(spark, {name: [table_path(root, t) for t in tables]})
 
 
 def reading_gaps_query(spark, root):
+    """Per vehicle and day: readings, gaps of 10 minutes or more, longest gap."""
     return reports.reading_gaps(_t(spark, root, "vehicle_locations"))
 
 
 def duplicate_poll_share_query(spark, root):
+    """Per fetch day: single-vehicle polls, readings parsed and distinct reading keys."""
     return reports.duplicate_poll_share(landing_feed(spark, root, "location_feed"), agency(spark, root))
 
 
 def approx_vehicles_per_route_day_query(spark, root):
+    """Per route and day: exact readings and a sketch estimate of distinct vehicles."""
     return reports.approx_vehicles_per_route_day(_t(spark, root, "vehicle_locations"))
 
 
 def approx_speed_quantiles_query(spark, root):
+    """Per route and hour of day: approximate median and 90th percentile speed."""
     return reports.approx_speed_quantiles(_t(spark, root, "vehicle_locations"))
 
 
 # --- trips and stop times ------------------------------------------------------------------
 
 def repair_direction_tags_query(spark, root):
+    """Each reading with its direction tag repaired from its neighbours."""
     return trips.repair_direction_tags(_t(spark, root, "vehicle_locations"))
 
 
 def segment_trips_query(spark, root):
+    """Readings of the trips ending on 2026-03-14."""
     return trips.segment_trips(_t(spark, root, "vehicle_locations"), TRIP_LEFT, TRIP_RIGHT, OFFSET_HOURS)
 
 
 def trips_incremental_query(spark, root):
+    """Trips of every service day 2026-03-01..15, stored one partition per day."""
     path = os.path.join(new_run_dir(spark, "trips"), "trips")
     out = jobs.write_daily_trips(_t(spark, root, "vehicle_locations"), path, FIRST_SERVICE_DAY, LAST_SERVICE_DAY,
                                  OFFSET_HOURS)
@@ -347,23 +395,28 @@ def trips_incremental_query(spark, root):
 
 
 def trip_summary_query(spark, root):
+    """Per stored trip: end, readings, directions covered, duration."""
     return trips.trip_summary(trips_incremental_query(spark, root))
 
 
 def vehicle_service_hours_query(spark, root):
+    """Per vehicle and service day: trips, seconds in trips, first start and last end."""
     return trips.vehicle_service_hours(trips.trip_summary(trips_incremental_query(spark, root)))
 
 
 def trips_per_route_day_query(spark, root):
+    """Trip legs and vehicles per route and service day."""
     return trips.trips_per_route_day(trips_incremental_query(spark, root), _t(spark, root, "directions"))
 
 
 def predict_stop_times_query(spark, root):
+    """Stop passing estimates of the trips ending on 2026-03-14."""
     t = trips.segment_trips(_t(spark, root, "vehicle_locations"), TRIP_LEFT, TRIP_RIGHT, OFFSET_HOURS)
     return arrivals.predict_stop_times(t, _t(spark, root, "stops"))
 
 
 def daily_stop_times_query(spark, root):
+    """Stop passing estimates of every service day, stored one partition per day."""
     path = os.path.join(new_run_dir(spark, "stop_times"), "stop_times")
     out = jobs.write_daily_stop_times(_t(spark, root, "vehicle_locations"), _t(spark, root, "stops"), path,
                                       FIRST_SERVICE_DAY, LAST_SERVICE_DAY, OFFSET_HOURS)
@@ -374,20 +427,24 @@ def daily_stop_times_query(spark, root):
 # pipeline would, instead of recomputing the segmentation for every report.
 
 def segment_travel_times_query(spark, root):
+    """Seconds between consecutive stop estimates of every stored trip."""
     return arrivals.segment_travel_times(daily_stop_times_query(spark, root))
 
 
 def stop_headways_query(spark, root):
+    """Seconds between successive estimated passes at each stop, direction and day."""
     return arrivals.stop_headways(daily_stop_times_query(spark, root))
 
 
 def approx_travel_time_quantiles_query(spark, root):
+    """Approximate median and 90th percentile travel seconds per stop pair."""
     return arrivals.travel_time_quantiles(arrivals.segment_travel_times(daily_stop_times_query(spark, root)))
 
 
 # --- validation --------------------------------------------------------------------------------
 
 def validation_agreement_query(spark, root):
+    """Per validation vehicle: its readings, how many the main table has, how many match."""
     from transitflow.operators.quality import validation_agreement
 
     return validation_agreement(ingest_validation_locations_frame(spark, root), ingest_vehicle_locations_frame(spark, root))
@@ -396,6 +453,7 @@ def validation_agreement_query(spark, root):
 # --- streaming ------------------------------------------------------------------------------
 
 def stream_ingest_vehicle_locations_query(spark, root):
+    """Streamed ingest of single-vehicle polls into the stored readings (runs to the end of the landed files)."""
     from transitflow.streaming import jobs as sj
 
     run = new_run_dir(spark, "stream_ingest_vehicle_locations")
@@ -410,6 +468,7 @@ def stream_ingest_vehicle_locations_query(spark, root):
 
 
 def stream_active_vehicles_query(spark, root):
+    """Streamed roster updates from per-route vehicle lists."""
     from transitflow.streaming import jobs as sj
 
     run = new_run_dir(spark, "stream_active_vehicles")
@@ -423,6 +482,7 @@ def stream_active_vehicles_query(spark, root):
 
 
 def stream_reads_per_hour_query(spark, root):
+    """Streamed hourly vehicles and readings, repeat polls counted once."""
     from transitflow.streaming import jobs as sj
 
     run = new_run_dir(spark, "stream_reads_per_hour")
@@ -434,6 +494,7 @@ def stream_reads_per_hour_query(spark, root):
 
 
 def stream_trip_segmentation_query(spark, root):
+    """Streamed readings cut into trips hour by hour once each hour's padding has passed."""
     from transitflow.streaming import jobs as sj
 
     run = new_run_dir(spark, "stream_trip_segmentation")
@@ -448,6 +509,7 @@ def stream_trip_segmentation_query(spark, root):
 # --- user aggregation, anomalies, timetable -------------------------------------------------
 
 def grouped_apply_query(spark, root):
+    """A pandas profile per vehicle and day, run over whole groups and written to a sink."""
     import sys
 
     from pyspark import cloudpickle
@@ -463,12 +525,14 @@ def grouped_apply_query(spark, root):
 
 
 def reading_anomalies_query(spark, root):
+    """Readings with impossible jumps, implausible speeds or positions far from their route."""
     from transitflow.operators.quality import reading_anomalies
 
     return reading_anomalies(_t(spark, root, "vehicle_locations"), _t(spark, root, "stops"))
 
 
 def schedule_adherence_query(spark, root):
+    """Every stored stop estimate against the nearest published time: deviation and status."""
     a = agency(spark, root)
     known = _t(spark, root, "routes").filter(F.col("agency_tag") == a).select(F.col("tag").alias("route_tag"))
     timetable = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
