@@ -6,9 +6,9 @@ import pytest
 
 from tests.compare import assert_same
 from transitflow.plans import queries as q
-from transitflow.plans.sql import reference_sql
+from transitflow.plans.sql import result_statements
 
-SQL = reference_sql()
+SQL = result_statements()
 
 
 def _query(name):

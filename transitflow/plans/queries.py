@@ -6,7 +6,7 @@ of the warehouse (see ``transitflow.session``) and return the table as written,
 source folder is never modified.
 
 Standard arguments: the served agency is the lowest-id row of ``agencies``; reports
-use the reference date 2026-03-15, a 10-day retention and activity window, route
+use the as-of date 2026-03-15, a 10-day retention and activity window, route
 ``9``, direction ``9_0_9``, a 250 m walking distance, and service days 2026-03-01 to
 2026-03-15.
 """
@@ -189,7 +189,7 @@ def ingest_validation_locations_query(spark, root):
 
 
 def expire_old_locations_query(spark, root):
-    """Stored readings after the 10-day retention at the reference date."""
+    """Stored readings after the 10-day retention at the as-of date."""
     kept = jobs.expire_old_locations(_t(spark, root, "vehicle_locations"), AS_OF, RETENTION_DAYS)
     return _save(spark, store.with_read_date(kept), "vehicle_locations", ["read_date"]).drop("read_date")
 
@@ -240,7 +240,7 @@ def known_vehicle_ids_query(spark, root):
 
 
 def active_vehicle_ids_query(spark, root):
-    """Roster ids seen within the week before the reference date."""
+    """Roster ids seen within the week before the as-of date."""
     return lookups.active_vehicle_ids(_t(spark, root, "vehicles"), agency(spark, root), AS_OF, ACTIVE_DAYS)
 
 

@@ -12,7 +12,7 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):
