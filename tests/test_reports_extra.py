@@ -141,3 +141,19 @@ def test_busiest_routes_orders_by_reads(spark, root):
     reads = [r["reads_taken"] for r in out]
     assert reads == sorted(reads, reverse=True)
     assert load_table(spark, root, "routes").filter(F.col("tag").isNotNull()).count() >= len(out)
+
+
+def test_on_time_performance_counts_statuses(spark, root):
+    adherence = q.schedule_adherence_query(spark, root)
+    rows = adherence.select("route_tag", "service_date", "status").collect()
+    expected = {}
+    for r in rows:
+        e = expected.setdefault((r["route_tag"], r["service_date"]), {"early": 0, "on_time": 0, "late": 0})
+        e[r["status"]] += 1
+    out = arrivals.on_time_performance(adherence).collect()
+    assert len(out) == len(expected)
+    for r in out:
+        e = expected[(r["route_tag"], r["service_date"])]
+        assert (r["early"], r["on_time"], r["late"]) == (e["early"], e["on_time"], e["late"])
+        assert r["passes"] == sum(e.values())
+        assert r["on_time_share"] == pytest.approx(e["on_time"] / r["passes"], abs=1e-4)

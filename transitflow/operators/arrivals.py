@@ -199,3 +199,23 @@ def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions:
         "route_tag", "direction_tag", "heading", "stop_tag", "service_date", "vehicle_id", "trip_id",
         F.col("t").alias("estimated_time"), "scheduled_time", dev.alias("deviation_s"), status.alias("status"),
     )
+
+
+def on_time_performance(adherence: DataFrame) -> DataFrame:
+    """Per route and service day: estimated stop passes compared with the timetable and the share on time.
+
+    Counts early, on-time and late passes (see ``schedule_adherence``), the on-time share
+    and the median deviation (approximate, mergeable partial aggregates).
+    """
+    out = adherence.groupBy("route_tag", "service_date").agg(
+        F.count(F.lit(1)).alias("passes"),
+        F.count_if(F.col("status") == "early").alias("early"),
+        F.count_if(F.col("status") == "on_time").alias("on_time"),
+        F.count_if(F.col("status") == "late").alias("late"),
+        F.percentile_approx("deviation_s", 0.5).alias("median_deviation_s"),
+    )
+    return out.select(
+        "route_tag", "service_date", "passes", "early", "on_time", "late",
+        F.round(F.col("on_time") / F.col("passes"), 4).alias("on_time_share"),
+        F.col("median_deviation_s").cast("long"),
+    )

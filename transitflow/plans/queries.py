@@ -539,6 +539,11 @@ def schedule_adherence_query(spark, root):
     return arrivals.schedule_adherence(daily_stop_times_query(spark, root), timetable, _t(spark, root, "directions"))
 
 
+def on_time_performance_query(spark, root):
+    """Per route and service day: estimated stop passes against the timetable, early / on time / late."""
+    return arrivals.on_time_performance(schedule_adherence_query(spark, root))
+
+
 def shortest_travel_path_query(spark, root):
     """Quickest arrival from the first stop of direction 9_0_9 at every node, riding, waiting and walking."""
     from transitflow.operators import routing
