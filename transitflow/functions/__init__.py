@@ -3,6 +3,7 @@
 from transitflow.functions.geo import EARTH_RADIUS_KM, haversine_m, manhattan_deg
 from transitflow.functions.json import leaf_struct, lenient_array, shape_of, to_bool, to_double, to_int
 from transitflow.functions.tags import stop_node
+from transitflow.functions.times import ntz
 
 __all__ = [
     "EARTH_RADIUS_KM",
@@ -10,6 +11,7 @@ __all__ = [
     "lenient_array",
     "leaf_struct",
     "manhattan_deg",
+    "ntz",
     "shape_of",
     "stop_node",
     "to_bool",

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.functions.times import ntz
+
 from transitflow.functions.tags import stop_node
 from transitflow.operators.ordering import global_position
 
@@ -54,7 +56,7 @@ def active_vehicle_ids(vehicles: DataFrame, agency_tag: str, as_of: dt.date, num
     """Distinct ids last seen at or after midnight of ``as_of - (num_days - 1)`` days."""
     since = active_since(as_of, num_days)
     rows = vehicles.filter(
-        (F.col("agency_tag") == F.lit(agency_tag)) & (F.col("last_seen_active") >= F.lit(since))
+        (F.col("agency_tag") == F.lit(agency_tag)) & (F.col("last_seen_active") >= ntz(since))
         & F.col("id").isNotNull()
     )
     return rows.select("id").distinct()

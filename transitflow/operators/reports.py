@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitflow.functions.times import ntz
+
 from transitflow.operators.parsing import parse_vehicle_locations
 
 
@@ -33,7 +35,7 @@ def busiest_routes(routes: DataFrame, locations: DataFrame, as_of: dt.date, days
     direction counts as one direction. Most reads first.
     """
     since = _midnight(as_of - dt.timedelta(days=days_back))
-    reads = locations.filter(F.col("read_time") >= F.lit(since)).select(
+    reads = locations.filter(F.col("read_time") >= ntz(since)).select(
         "route_tag", "direction_tag", "id", "read_time"
     )
     r = routes.select(F.col("tag").alias("route_tag"), F.col("title").alias("route_title"))
@@ -64,7 +66,7 @@ def direction_activity_by_weekday(
         F.col("name").alias("heading"), F.col("route_tag").alias("_route"),
     )
     rd = r.join(d, r["route_tag"] == d["_route"]).drop("_route")
-    reads = locations.filter(F.col("read_time") >= F.lit(since)).select("direction_tag", "id", "read_time")
+    reads = locations.filter(F.col("read_time") >= ntz(since)).select("direction_tag", "id", "read_time")
     rows = rd.join(reads, "direction_tag")
     grouped = rows.groupBy(
         "route_tag", "direction_tag", "direction_title", "heading",
@@ -87,7 +89,7 @@ def reads_per_day(locations: DataFrame, as_of: dt.date) -> DataFrame:
     """Daily vehicles and readings since one calendar month before ``as_of``, with a running total."""
     since = _midnight(add_months(as_of, -1))
     daily = (
-        locations.filter(F.col("read_time") >= F.lit(since))
+        locations.filter(F.col("read_time") >= ntz(since))
         .groupBy(F.to_date("read_time").alias("date"))
         .agg(F.countDistinct("id").alias("vehicles_seen"), F.count(F.lit(1)).alias("reads_taken"))
     )
@@ -115,7 +117,7 @@ def reads_per_hour(locations: DataFrame, day: dt.date) -> DataFrame:
     """Hourly vehicles and readings on one day, with a running total; empty hours are absent."""
     start = _midnight(day)
     hourly = (
-        locations.filter((F.col("read_time") >= F.lit(start)) & (F.col("read_time") < F.lit(start + dt.timedelta(days=1))))
+        locations.filter((F.col("read_time") >= ntz(start)) & (F.col("read_time") < ntz(start + dt.timedelta(days=1))))
         .groupBy(F.hour("read_time").alias("hour"))
         .agg(F.countDistinct("id").alias("vehicles_seen"), F.count(F.lit(1)).alias("reads_taken"))
     )

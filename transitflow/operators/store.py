@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitflow.functions.times import ntz
+
 from transitflow.operators.parsing import latest_per_key
 from transitflow.session import checkpoint_dir
 
@@ -71,7 +73,11 @@ def retention_cutoff(as_of: dt.date, keep_num_days: int) -> dt.datetime:
 def apply_retention(locations: DataFrame, as_of: dt.date, keep_num_days: int = 7) -> DataFrame:
     """Keep readings at or after the retention cut-off, and readings without a time."""
     cutoff = retention_cutoff(as_of, keep_num_days)
-    return locations.filter(F.col("read_time").isNull() | (F.col("read_time") >= F.lit(cutoff)))
+    return locations.filter(F.col("read_time").isNull() | (F.col("read_time") >= ntz(cutoff)))
+
+
+# The minute at the end of a reading key, as text (no time-zone handling involved).
+KEY_MINUTE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 
 
 def reading_day(key: str = "key", read_time: str = "read_time"):
@@ -81,13 +87,15 @@ def reading_day(key: str = "key", read_time: str = "read_time"):
     key's day; a stored row whose time is missing but whose key is timed still lands on
     the day of the readings that can replace it.
     """
-    from_key = F.to_date(F.try_to_timestamp(F.substring(F.col(key), -16, 16), F.lit("yyyy-MM-dd HH:mm")))
+    stamp = F.substring(F.col(key), -16, 16)
+    from_key = F.when(stamp.rlike(KEY_MINUTE), F.to_date(F.substring(stamp, 1, 10)))
     return F.coalesce(from_key, F.to_date(F.col(read_time)))
 
 
 def reading_hour(key: str = "key", read_time: str = "read_time"):
     """Hour of the day (0-23) of a reading, from its key like ``reading_day``."""
-    from_key = F.hour(F.try_to_timestamp(F.substring(F.col(key), -16, 16), F.lit("yyyy-MM-dd HH:mm")))
+    stamp = F.substring(F.col(key), -16, 16)
+    from_key = F.when(stamp.rlike(KEY_MINUTE), F.substring(stamp, 12, 2).cast("int"))
     return F.coalesce(from_key, F.hour(F.col(read_time)))
 
 

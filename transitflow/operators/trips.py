@@ -26,6 +26,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitflow.functions.times import ntz
+
 TRIP_GAP_S = 600
 
 
@@ -105,9 +107,9 @@ def segment_trips(
     """Readings of the trips ending in ``[left, right)``: vehicle_id, direction_tag, lat, lon, read_time, trip_id."""
     pad = dt.timedelta(hours=offset_hours)
     rows = locations.filter(
-        F.col("id").isNotNull() & (F.col("read_time") >= F.lit(left - pad)) & (F.col("read_time") < F.lit(right + pad))
+        F.col("id").isNotNull() & (F.col("read_time") >= ntz(left - pad)) & (F.col("read_time") < ntz(right + pad))
     ).select("id", "key", "read_time", "lat", "lon", "direction_tag")
-    rows = rows.withColumn("_left", F.lit(left)).withColumn("_right", F.lit(right))
+    rows = rows.withColumn("_left", ntz(left)).withColumn("_right", ntz(right))
     return _segment(rows, [], gap_s)
 
 
@@ -141,14 +143,14 @@ def segment_trips_by_interval(
     count = int((last - first).total_seconds() // length_s) + 1
     rows = locations.filter(
         F.col("id").isNotNull()
-        & (F.col("read_time") >= F.lit(first - pad))
-        & (F.col("read_time") < F.lit(first + count * length + pad))
+        & (F.col("read_time") >= ntz(first - pad))
+        & (F.col("read_time") < ntz(first + count * length + pad))
     ).select("id", "key", "read_time", "lat", "lon", "direction_tag")
-    secs = F.timestamp_diff("SECOND", F.lit(first), F.col("read_time"))
+    secs = F.timestamp_diff("SECOND", ntz(first), F.col("read_time"))
     lo = F.greatest(_interval_index(secs - pad_s, length_s) - 1, F.lit(0).cast("long"))
     hi = F.least(_interval_index(secs + pad_s, length_s) + 1, F.lit(count - 1).cast("long"))
     copies = rows.withColumn("_k", F.explode(F.sequence(lo, hi)))
-    start = F.timestamp_add("SECOND", F.col("_k") * length_s, F.lit(first))
+    start = F.timestamp_add("SECOND", F.col("_k") * length_s, ntz(first))
     copies = copies.withColumn("_left", start).withColumn("_right", F.timestamp_add("SECOND", F.lit(length_s), start))
     inside = copies.filter(
         (F.col("read_time") >= F.timestamp_add("SECOND", F.lit(-pad_s), F.col("_left")))

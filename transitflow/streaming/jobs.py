@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from transitflow import schemas
 from transitflow.operators.parsing import READING_COLUMNS, latest_per_key, readings_from_reports, vehicle_reports
+from transitflow.functions.times import ntz
 from transitflow.operators.trips import segment_trips_by_interval
 from transitflow.operators.store import reading_day, reading_hour, write_table
 from transitflow.session import checkpoint_dir
@@ -194,7 +195,7 @@ class TripEmitter:
         )
         trips = segment_trips_by_interval(
             stored, min(hours), max(hours), dt.timedelta(hours=1), self.offset_hours, label="interval_start"
-        ).filter(F.col("interval_start").isin(hours))
+        ).filter(F.col("interval_start").isin([ntz(h) for h in hours]))
         # An hour's trips are few: one writer per hour keeps one file per partition.
         replace_partitions(trips.repartition("interval_start"), self.trips, "interval_start")
         done = spark.createDataFrame([(h,) for h in hours], self._EMITTED)
