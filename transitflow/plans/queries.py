@@ -44,11 +44,24 @@ TRIP_RIGHT = dt.datetime(2026, 3, 15)
 OFFSET_HOURS = 3
 
 
+def _wall_clock(spark: SparkSession) -> None:
+    """Run time arithmetic in UTC.
+
+    Times are naive wall-clock values; Spark's second-level differences and additions
+    pass through the session time zone, which in a zone with daylight saving would add
+    or drop an hour across the switch. UTC has none.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    _wall_clock(spark)
     return load_table(spark, root, name)
 
 
 def agency(spark: SparkSession, root: str) -> str:
+    """Tag of the served agency: the lowest-id row of ``agencies``."""
     return lookups.first_agency_tag(_t(spark, root, "agencies"))
 
 
