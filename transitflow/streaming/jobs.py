@@ -82,7 +82,8 @@ def seed_readings(spark: SparkSession, stored: DataFrame, target: str) -> None:
     rows = _placed(stored.select(*READING_COLUMNS).dropDuplicates(["key"]))
     for f in _ORDER_FIELDS:
         rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    write_table(rows.select(*[f.name for f in READING_STATE.fields]), target, READING_PARTITIONS, reads_target=False)
+    rows = rows.select(*[f.name for f in READING_STATE.fields]).repartition(*READING_PARTITIONS)
+    write_table(rows, target, READING_PARTITIONS, reads_target=False)
 
 
 def stream_ingest_vehicle_locations(

@@ -60,16 +60,24 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
     columns = [f.name for f in schema.fields]
     existing = table_exists(path)
     current = read_or_empty(spark, path, schema)
+    # The batch is used twice (touched partitions, then the merge): compute it once.
+    batch = batch.select(*columns).cache()
     if partition_by:
         values = touched_values(batch, partition_by)
         if not values:
+            batch.unpersist()
             return
         current = current.filter(_partition_filter(partition_by, values))
     ranked = current.withColumn(RANK, F.when(F.col(order[0]).isNull(), 0).otherwise(1)).unionByName(
         batch.select(*columns).withColumn(RANK, F.lit(1))
     )
     merged = latest_per_key(ranked, key, [RANK, *order], columns)
+    if partition_by:
+        # One writer per touched partition: a catch-up batch touching hundreds of
+        # hours then writes one file per hour instead of one per task and hour.
+        merged = merged.repartition(*_as_list(partition_by))
     write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    batch.unpersist()
 
 
 def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: StructType,
@@ -78,13 +86,16 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
     columns = [f.name for f in schema.fields]
     existing = table_exists(path)
     current = read_or_empty(spark, path, schema)
+    batch = batch.select(*columns).cache()
     if partition_by:
         values = touched_values(batch, partition_by)
         if not values:
+            batch.unpersist()
             return
         current = current.filter(_partition_filter(partition_by, values))
-    merged = current.unionByName(batch.select(*columns)).distinct()
+    merged = current.unionByName(batch).distinct()
     write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    batch.unpersist()
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
