@@ -428,6 +428,13 @@ def predict_stop_times_query(spark, root):
     return arrivals.predict_stop_times(t, _t(spark, root, "stops"))
 
 
+def all_days_stop_times(spark, root):
+    """Stop passing estimates of every service day 2026-03-01..15, computed without storing them."""
+    readings = _t(spark, root, "vehicle_locations")
+    days = trips.trips_by_day(readings, FIRST_SERVICE_DAY, LAST_SERVICE_DAY, OFFSET_HOURS)
+    return arrivals.predict_stop_times(days, _t(spark, root, "stops"), extra_keys=["service_date"])
+
+
 def daily_stop_times_query(spark, root):
     """Stop passing estimates of every service day, stored one partition per day."""
     path = os.path.join(new_run_dir(spark, "stop_times"), "stop_times")
