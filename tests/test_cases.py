@@ -290,3 +290,15 @@ def test_stale_filter_and_network_refresh(spark):
     assert out["routes"].count() == 0 and out["directions"].count() == 2 and out["stops"].count() == 6
     pairs = spark.createDataFrame([(43.650, -79.4, 43.651, -79.4)], "lat1 double, lon1 double, lat2 double, lon2 double")
     assert round(network.pair_distances(pairs).first()["distance_meters"], 3) == 111.230
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_global_position_numbers_a_total_order(spark, ranges):
+    from transitflow.operators.ordering import global_position
+
+    # Many ties on the leading column, broken by the second; some nulls, sorted last.
+    rows = [(i % 7 if i % 11 else None, f"t{i:03d}") for i in range(150)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    got = global_position(df, [F.col("a").asc_nulls_last(), F.col("b").asc()], num_ranges=ranges).collect()
+    expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
+    assert sorted((r["position"], r["a"], r["b"]) for r in got) == [(i + 1, a, b) for i, (a, b) in enumerate(expected)]
