@@ -11,6 +11,24 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 
 
+# Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    return (text or b"").translate(LETTERS).split()
+
+
+def gram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of n ids."""
+    size = max(0, len(ids) - n + 1)
+    out = np.zeros(size, np.uint64)
+    for i in range(n):
+        out = (out ^ ids[i:i + size]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
 def text_slices(texts: pa.Array) -> Iterator[list[bytes | None]]:
     """The texts as UTF-8 bytes, in lists of about ``SLICE_BYTES``; a longer text is a list of its own."""
     held: list[bytes | None] = []

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitflow.llm.batches import text_slices
+from transitflow.llm.batches import gram_hashes, split_words, text_slices
 from transitflow.llm.columns import free_name, put
 from transitflow.session import checkpoint_dir
 
@@ -33,29 +33,11 @@ SPAN, GRAM = 10, 5
 BLOCK_BYTES = 8 << 20
 HITS = "struct<n_words:bigint,runs:array<struct<start:int,end:int>>,items:array<string>>"
 
-# Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
-LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-
-
-def split_words(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(LETTERS).split()
-
-
-def _gram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of every run of n ids."""
-    size = max(0, len(ids) - n + 1)
-    out = np.zeros(size, np.uint64)
-    for i in range(n):
-        out = (out ^ ids[i:i + size]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return out
-
-
 def _winnow(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Places of the fingerprints of the spans at ``starts``: the least hash in each, the first of equals."""
     if not len(starts):
         return starts
-    hashes = _gram_hashes(ids, GRAM)
+    hashes = gram_hashes(ids, GRAM)
     places = np.arange(SPAN - GRAM + 1)
     found = np.empty_like(starts)
     for i in range(0, len(starts), 1 << 16):
@@ -77,10 +59,10 @@ class Passages:
         for item, ws in enumerate(words):
             ids = np.array([self.vocabulary[w] for w in ws], np.uint64)
             if 0 < len(ids) < SPAN:
-                self.short[len(ids)][int(_gram_hashes(ids, len(ids))[0])].append(item)
+                self.short[len(ids)][int(gram_hashes(ids, len(ids))[0])].append(item)
             elif len(ids):
                 for place in _winnow(ids, np.arange(len(ids) - SPAN + 1)).tolist():
-                    self.places[int(_gram_hashes(ids[place:place + GRAM], GRAM)[0])].append(len(flat) + place)
+                    self.places[int(gram_hashes(ids[place:place + GRAM], GRAM)[0])].append(len(flat) + place)
                 flat += [*ids.tolist(), -1]
                 owner += [item] * (len(ids) + 1)
         self.flat, self.owner = [*flat, -1], [*owner, -1]
@@ -101,7 +83,7 @@ class Passages:
         complete = lambda n: np.flatnonzero(unknown[n:] == unknown[:-n]) if len(flat) >= n else np.array([], np.int64)
 
         places = _winnow(flat, complete(SPAN))
-        hashes = _gram_hashes(flat, GRAM)[places] if len(places) else np.array([], np.uint64)
+        hashes = gram_hashes(flat, GRAM)[places] if len(places) else np.array([], np.uint64)
         shared = np.isin(hashes, self.known)
         reached: dict[int, int] = {}  # by offset between text and benchmark: where the last extension ended
         for place, gram in zip(places[shared].tolist(), hashes[shared].tolist()):
@@ -119,7 +101,7 @@ class Passages:
                     items[int(np.searchsorted(begins, low, "right")) - 1].add(self.owner[there])
         for n, grams in self.short.items():
             starts = complete(n)
-            hashes = _gram_hashes(flat, n)[starts]
+            hashes = gram_hashes(flat, n)[starts]
             for gram, owners in grams.items():
                 for low in starts[hashes == gram].tolist():
                     spans.append((low, low + n))

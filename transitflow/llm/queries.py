@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import byte_bpe, credentials, decision_rules, decontamination, shards, token_files
+from transitflow.llm import byte_bpe, credentials, decision_rules, decontamination, language_filters, markov_lm, near_duplicates, shards, token_files
 from transitflow.session import checkpoint_dir
 
 
@@ -73,3 +73,23 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     hit = decontamination.words_in_runs(F.col("runs"))
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("runs") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the labelled ones; the others are held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    filters = language_filters.learn_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_filters.predict_language(F.col("text"), filters).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near-duplicates, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a hidden Markov model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return markov_lm.score_texts(_table(spark, folder, "documents"), held_out)
