@@ -30,7 +30,7 @@ from transitflow.llm.batches import text_slices
 from transitflow.session import checkpoint_dir
 
 STATES = 6
-ROUNDS = 5
+ROUNDS = 3
 LISTED = 1 << 17  # words whose counts every executor holds
 OWN_SYMBOL = 1 << 14  # of these, words that are symbols
 ENDINGS = 256

@@ -17,7 +17,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str, folder: str | None = None) -> Path:
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -52,7 +53,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded as byte-level BPE ids and decoded again, as counts and hashes."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken").read_bytes()
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
     ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.id_bytes("ids"), 256).alias("ids_sha256"),
                       F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
@@ -61,7 +62,7 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenized into ORC files in document order, then read back from them."""
     path = f"{checkpoint_dir(spark)}/token-files-{uuid4().hex}"
-    token_files.write_token_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json").read_text(), 1, path)
+    token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").read_text(), 1, path)
     read = token_files.read_token_files(spark, path)
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.crc32(byte_bpe.id_bytes("ids")).alias("ids_crc32"))
 
