@@ -148,12 +148,13 @@ def test_on_time_performance_counts_statuses(spark, root):
     rows = adherence.select("route_tag", "service_date", "status").collect()
     expected = {}
     for r in rows:
-        e = expected.setdefault((r["route_tag"], r["service_date"]), {"early": 0, "on_time": 0, "late": 0})
+        e = expected.setdefault((r["route_tag"], r["service_date"]), {"early": 0, "on_time": 0, "late": 0, "unmatched": 0})
         e[r["status"]] += 1
     out = arrivals.on_time_performance(adherence).collect()
     assert len(out) == len(expected)
     for r in out:
         e = expected[(r["route_tag"], r["service_date"])]
-        assert (r["early"], r["on_time"], r["late"]) == (e["early"], e["on_time"], e["late"])
+        assert (r["early"], r["on_time"], r["late"], r["unmatched"]) == (e["early"], e["on_time"], e["late"], e["unmatched"])
         assert r["passes"] == sum(e.values())
-        assert r["on_time_share"] == pytest.approx(e["on_time"] / r["passes"], abs=1e-4)
+        matched = r["passes"] - e["unmatched"]
+        assert r["on_time_share"] == (pytest.approx(e["on_time"] / matched, abs=1e-4) if matched else None)

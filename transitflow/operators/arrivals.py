@@ -143,58 +143,64 @@ def travel_time_quantiles(travel: DataFrame, accuracy: int = 10000) -> DataFrame
 SERVICE_CLASS_BY_WEEKDAY = {1: "sun", 2: "wkd", 3: "wkd", 4: "wkd", 5: "wkd", 6: "wkd", 7: "sat"}
 EARLY_S = -60
 LATE_S = 300
+# A pass further than this from any published time ran outside the timetable.
+MATCH_S = 1800
 
 
 def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions: DataFrame) -> DataFrame:
     """Each estimated stop pass against the nearest published time at that stop.
 
-    Estimates (with ``service_date``) take the route and heading of their direction; the
-    timetable rows of that route, heading, stop and the day's service class give the
-    scheduled times (``epoch_time`` is milliseconds after midnight; ``-1`` means the stop
-    is not timed). The nearest time is found as-of style: both sides are put in one
+    Estimates take the route and heading of their direction; the timetable rows of that
+    route, heading, stop and the calendar day's service class give the scheduled times
+    (``epoch_time`` is milliseconds after midnight; ``-1`` means the stop is not timed).
+    Times within ``MATCH_S`` of midnight are also offered to the neighbouring day. The nearest time is found as-of style: both sides are put in one
     time-ordered window per (route, heading, stop, day) and each estimate looks at the
     closest timetable row before and after it, so no estimate is paired with every
     scheduled time. ``deviation_s`` is positive when late; status is early (< -60 s),
-    late (> 300 s) or on_time.
+    late (> 300 s) or on_time. A pass with no published time within ``MATCH_S`` stays,
+    with status unmatched and no deviation.
     """
     dirs = directions.select(F.col("tag").alias("direction_tag"), "route_tag", F.col("name").alias("heading")).dropDuplicates(
         ["direction_tag"]
     )
     cls = F.lit(None).cast("string")
     for dow, name in SERVICE_CLASS_BY_WEEKDAY.items():
-        cls = F.when(F.dayofweek("service_date") == dow, F.lit(name)).otherwise(cls)
-    est = stop_times.join(dirs, "direction_tag").select(
-        "route_tag", "heading", "stop_tag", "service_date", cls.alias("service_class"), "vehicle_id", "direction_tag",
+        cls = F.when(F.dayofweek("_day") == dow, F.lit(name)).otherwise(cls)
+    est = stop_times.join(dirs, "direction_tag", "left").select(
+        "route_tag", "heading", "stop_tag", "service_date", F.to_date("read_time").alias("_day"), "vehicle_id", "direction_tag",
         "trip_id", F.col("read_time").alias("t"), F.lit(False).alias("_sched"),
     )
-    days = est.select("service_date", "service_class").distinct()
+    near_days = F.explode(F.array(*[F.date_add("_day", k) for k in (-1, 0, 1)])).alias("_day")
+    days = est.select("_day").distinct().select(near_days).distinct().select("_day", cls.alias("service_class"))
     timed = schedules.filter(F.col("epoch_time") >= 0).select(
         "route_tag", F.col("direction_name").alias("heading"), "stop_tag", "service_class", "epoch_time"
     ).distinct()
     sched = timed.join(days, "service_class").select(
-        "route_tag", "heading", "stop_tag", "service_date", "service_class",
+        "route_tag", "heading", "stop_tag", F.lit(None).cast("date").alias("service_date"), "_day",
         F.lit(None).cast("string").alias("vehicle_id"), F.lit(None).cast("string").alias("direction_tag"),
         F.lit(None).cast("timestamp_ntz").alias("trip_id"),
-        F.timestamp_add("MILLISECOND", F.col("epoch_time"), F.to_timestamp_ntz(F.col("service_date").cast("string"))).alias("t"),
+        F.timestamp_add("MILLISECOND", F.col("epoch_time"), F.to_timestamp_ntz(F.col("_day").cast("string"))).alias("t"),
         F.lit(True).alias("_sched"),
     )
+    reach = F.array_distinct(F.array(*[F.to_date(F.timestamp_add("SECOND", F.lit(s), F.col("t"))) for s in (-MATCH_S, 0, MATCH_S)]))
+    sched = sched.withColumn("_day", F.explode(reach)).distinct()
     both = est.unionByName(sched)
-    part = ["route_tag", "heading", "stop_tag", "service_date"]
-    order = [F.col("t"), F.col("_sched").desc()]
-    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*part).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    part = ["route_tag", "heading", "stop_tag", "_day"]
+    # Both windows only grow as they move on, so their work is linear in the rows.
+    before = Window.partitionBy(*part).orderBy(F.col("t"), F.col("_sched").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*part).orderBy(F.col("t").desc(), F.col("_sched").desc()).rowsBetween(Window.unboundedPreceding, 0)
     sched_t = F.when(F.col("_sched"), F.col("t"))
     near = both.withColumn("_prev", F.last(sched_t, ignorenulls=True).over(before)).withColumn(
-        "_next", F.first(sched_t, ignorenulls=True).over(after)
+        "_next", F.last(sched_t, ignorenulls=True).over(after)
     ).filter(~F.col("_sched"))
     d_prev = F.timestamp_diff("SECOND", F.col("_prev"), F.col("t"))
     d_next = F.timestamp_diff("SECOND", F.col("_next"), F.col("t"))
     best = F.when(F.col("_prev").isNull(), F.col("_next")).when(F.col("_next").isNull(), F.col("_prev")).when(
         F.abs(d_prev) <= F.abs(d_next), F.col("_prev")
     ).otherwise(F.col("_next"))
-    out = near.withColumn("scheduled_time", best).filter(F.col("scheduled_time").isNotNull())
+    out = near.withColumn("scheduled_time", F.when(F.abs(F.timestamp_diff("SECOND", best, F.col("t"))) <= MATCH_S, best))
     dev = F.timestamp_diff("SECOND", F.col("scheduled_time"), F.col("t")).cast("long")
-    status = F.when(dev < EARLY_S, "early").when(dev > LATE_S, "late").otherwise("on_time")
+    status = F.when(dev.isNull(), "unmatched").when(dev < EARLY_S, "early").when(dev > LATE_S, "late").otherwise("on_time")
     return out.select(
         "route_tag", "direction_tag", "heading", "stop_tag", "service_date", "vehicle_id", "trip_id",
         F.col("t").alias("estimated_time"), "scheduled_time", dev.alias("deviation_s"), status.alias("status"),
@@ -204,18 +210,19 @@ def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions:
 def on_time_performance(adherence: DataFrame) -> DataFrame:
     """Per route and service day: estimated stop passes compared with the timetable and the share on time.
 
-    Counts early, on-time and late passes (see ``schedule_adherence``), the on-time share
-    and the median deviation (approximate, mergeable partial aggregates).
+    Counts early, on-time, late and unmatched passes (see ``schedule_adherence``), the
+    share of matched passes on time and the median deviation (approximate, mergeable partial aggregates).
     """
     out = adherence.groupBy("route_tag", "service_date").agg(
         F.count(F.lit(1)).alias("passes"),
         F.count_if(F.col("status") == "early").alias("early"),
         F.count_if(F.col("status") == "on_time").alias("on_time"),
         F.count_if(F.col("status") == "late").alias("late"),
+        F.count_if(F.col("status") == "unmatched").alias("unmatched"),
         F.percentile_approx("deviation_s", 0.5).alias("median_deviation_s"),
     )
     return out.select(
-        "route_tag", "service_date", "passes", "early", "on_time", "late",
-        F.round(F.col("on_time") / F.col("passes"), 4).alias("on_time_share"),
+        "route_tag", "service_date", "passes", "early", "on_time", "late", "unmatched",
+        F.round(F.try_divide(F.col("on_time"), F.col("passes") - F.col("unmatched")), 4).alias("on_time_share"),
         F.col("median_deviation_s").cast("long"),
     )

@@ -10,13 +10,13 @@ The number of rounds depends on the network's diameter, not on the data volume.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("node1").alias("a"), F.col("node2").alias("b")).filter(
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = _undirected(edges).checkpoint()
     labels = graph_nodes(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = labels.select("node", "label")
         offered = und.join(current.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         merged = current.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -75,7 +75,7 @@ def reachable_nodes(edges: DataFrame, start: DataFrame) -> DataFrame:
         F.col("node").isNotNull() & F.col("next").isNotNull()
     ).distinct().checkpoint()
     seen = start.select("node").filter(F.col("node").isNotNull()).distinct().withColumn("hops", F.lit(0)).checkpoint()
-    for hop in range(1, MAX_ROUNDS):
+    for hop in count(1):
         frontier = seen.filter(F.col("hops") == hop - 1).select("node")
         step = frontier.join(e, "node").select(F.col("next").alias("node")).distinct()
         fresh = step.join(seen.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop))

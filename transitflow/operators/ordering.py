@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitflow.session import checkpoint_dir
+
 # monotonically_increasing_id puts the partition index above the lower 33 bits.
 _ROW_BITS = 33
 
@@ -21,11 +23,13 @@ _ROW_BITS = 33
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     num_ranges: int | None = None) -> DataFrame:
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()  # the counts and the rows must come from one and the same partitioning
         .withColumn("_range", F.shiftright(F.col("_id"), _ROW_BITS))
         .withColumn("_inside", F.col("_id") - F.shiftleft(F.col("_range"), _ROW_BITS) + 1)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from transitflow.functions.json import leaf_struct, lenient_array, shape_of, to_bool, to_double, to_int
 
@@ -36,7 +36,9 @@ _VEHICLE = leaf_struct(
 
 def _field_as_text(body: Column, field: str) -> Column:
     """Raw JSON text of one top-level field (null when the body is invalid or lacks it)."""
-    return F.from_json(body, StructType([StructField(field, StringType(), True)])).getField(field)
+    # The parser ignores text after a value; inside brackets such a body is no valid list.
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StructType([StructField(field, StringType(), True)])))
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)).getField(field))
 
 
 def _feed_rows(feed: DataFrame, endpoints: list[str], agency_tag: str) -> DataFrame:
@@ -337,7 +339,10 @@ def quarantine(feed: DataFrame) -> DataFrame:
     field; 'empty': the endpoint's payload field is absent. Every archived row is
     examined, so a response archived twice appears twice.
     """
-    v = F.expr("try_parse_json(body)")
+    # Bracketed, so that text after the object makes the body invalid.
+    v = F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$[0]', 'variant')")
+    several = F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$[1]', 'variant')").isNotNull()
+    v = F.when(~several, v)
     checked = feed.select("response_id", "endpoint", "fetched_at", "body", v.alias("v"))
     is_object = F.startswith(F.expr("schema_of_variant(v)"), F.lit("OBJECT"))
 

@@ -27,7 +27,6 @@ from transitflow.session import checkpoint_dir
 WALK_MPS = 1.3
 FALLBACK_RIDE_MPS = 20 / 3.6
 FALLBACK_WAIT_S = 300.0
-MAX_ROUNDS = 1_000
 # Improvements smaller than this (seconds) are float rounding of equal routes, not progress.
 TOLERANCE_S = 1e-6
 
@@ -119,7 +118,7 @@ def quickest_routes(chains: DataFrame, walks: DataFrame, waits: DataFrame | None
         F.lit(None).cast("string").alias("direction_tag"),
     ).checkpoint()
     ride_w = Window.partitionBy("direction_tag", "run").orderBy("p").rangeBetween(Window.unboundedPreceding, -1)
-    for _ in range(MAX_ROUNDS):
+    while True:
         at = state.select("node", F.col("cost").alias("_d"))
         boarded = chains.join(at, "node", "left").withColumn("_b", F.col("_d") + F.col("wait") - F.col("cum"))
         # Only reached stops offer a boarding (a struct with a null field would sort first).
@@ -176,7 +175,7 @@ def transfer_clusters(stops: DataFrame, directions: DataFrame, connections: Data
     walks = walks.unionByName(walks.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     nodes = chains.select("node").unionByName(walks.select(F.col("a").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         on_runs = chains.join(labels, "node").withColumn(
             "label", F.min("label").over(Window.partitionBy("direction_tag", "run"))
         ).select("node", "label")

@@ -10,6 +10,7 @@ lineage with a reliable checkpoint, so a table can be rewritten from itself.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def reading_day(key: str = "key", read_time: str = "read_time"):
     the day of the readings that can replace it.
     """
     stamp = F.substring(F.col(key), -16, 16)
-    from_key = F.when(stamp.rlike(KEY_MINUTE), F.to_date(F.substring(stamp, 1, 10)))
+    from_key = F.when(stamp.rlike(KEY_MINUTE), F.substring(stamp, 1, 10).try_cast("date"))
     return F.coalesce(from_key, F.to_date(F.col(read_time)))
 
 
@@ -127,8 +128,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders directly under ``path`` on any file system; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in system.listStatus(folder)} if system.exists(folder) else set()
+
+
+def write_intervals(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Write the intervals of a rerun, partitioned by ``column``.
+
+    ``values`` names every interval that was computed. One that gives no rows this time is
+    written as an empty partition, so no rows of an earlier run stay behind.
+    """
+    spark = df.sparkSession
+    named = {str(v) for v in values}
+    stored = {n: file_names(spark, f"{path}/{n}") for n in file_names(spark, path)
+              if n.startswith(f"{column}=") and unquote(n.removeprefix(f"{column}=")) in named}
+    write_table(df, path, [column], reads_target=False)
+    empty = spark.createDataFrame([], df.drop(column).schema)
+    for name, files in stored.items():
+        if file_names(spark, f"{path}/{name}") == files:
+            empty.write.mode("overwrite").parquet(f"{path}/{name}")

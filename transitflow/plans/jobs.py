@@ -31,22 +31,22 @@ from transitflow.operators.parsing import (
     unplaced_configurations,
     vehicle_reports,
 )
-from transitflow.operators.store import apply_retention, dedupe_by_key, reading_day, update_existing, upsert
+from transitflow.operators.store import apply_retention, dedupe_by_key, reading_day, update_existing, upsert, write_intervals
 
-BOUND_COLUMNS = ["title", "latmin", "latmax", "lonmin", "lonmax", "agency_tag"]
+BOUND_COLUMNS = ["title", "latmin", "latmax", "lonmin", "lonmax"]
 
 
-def update_route_bounds(routes: DataFrame, feed: DataFrame, agency_tag: str) -> DataFrame:
+def update_route_bounds(routes: DataFrame, feed: DataFrame, agency_tag: str, columns: list[str] = BOUND_COLUMNS) -> DataFrame:
     """Overwrite titles and bounding boxes of known routes from their latest configuration; never insert."""
     bounds = parse_route_bounds(feed, agency_tag)
-    return update_existing(dedupe_by_key(routes, "tag"), bounds, "tag", BOUND_COLUMNS, ["fetched_at", "response_id"])
+    return update_existing(dedupe_by_key(routes, "tag"), bounds, "tag", columns, ["fetched_at", "response_id"])
 
 
 def refresh_routes(routes: DataFrame, feed: DataFrame, agency_tag: str) -> DataFrame:
     """Upsert the route lists (null bounds), then update titles and bounds from configurations."""
     listed = parse_route_list(feed, agency_tag)
     target = upsert(dedupe_by_key(routes, "tag"), listed, "tag", ["fetched_at", "response_id", "pos"])
-    return update_route_bounds(target.select(*ROUTE_COLUMNS), feed, agency_tag)
+    return update_route_bounds(target.select(*ROUTE_COLUMNS), feed, agency_tag, [*BOUND_COLUMNS, "agency_tag"])
 
 
 def refresh_directions(directions: DataFrame, feed: DataFrame, agency_tag: str) -> DataFrame:
@@ -131,6 +131,10 @@ def expire_old_locations(locations: DataFrame, as_of: dt.date, keep_num_days: in
     return apply_retention(locations, as_of, keep_num_days)
 
 
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def write_daily_trips(locations: DataFrame, path: str, first_day: dt.date, last_day: dt.date,
                       offset_hours: float = 3) -> DataFrame:
     """Segment the service days ``first_day``..``last_day`` and replace just their partitions at ``path``.
@@ -140,11 +144,10 @@ def write_daily_trips(locations: DataFrame, path: str, first_day: dt.date, last_
     Each day is its own padded interval, so rerunning one day (for example after late
     readings arrived) rewrites only that ``service_date`` partition.
     """
-    from transitflow.operators.store import write_table
     from transitflow.operators.trips import trips_by_day
 
     out = trips_by_day(locations, first_day, last_day, offset_hours)
-    write_table(out, path, ["service_date"], reads_target=False)
+    write_intervals(out, path, "service_date", _days(first_day, last_day))
     return out
 
 
@@ -152,11 +155,10 @@ def write_daily_stop_times(locations: DataFrame, stops: DataFrame, path: str, fi
                            offset_hours: float = 3) -> DataFrame:
     """Stop-time estimates of the trips of ``first_day``..``last_day``, replacing just those days' partitions."""
     from transitflow.operators.arrivals import predict_stop_times
-    from transitflow.operators.store import write_table
     from transitflow.operators.trips import trips_by_day
 
     out = predict_stop_times(trips_by_day(locations, first_day, last_day, offset_hours), stops, extra_keys=["service_date"])
-    write_table(out, path, ["service_date"], reads_target=False)
+    write_intervals(out, path, "service_date", _days(first_day, last_day))
     return out
 
 

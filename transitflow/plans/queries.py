@@ -490,6 +490,7 @@ def stream_ingest_vehicle_locations_query(spark, root):
 def stream_active_vehicles_query(spark, root):
     """Streamed roster updates from per-route vehicle lists."""
     from transitflow.streaming import jobs as sj
+    from transitflow.streaming.tables import read_or_empty
 
     run = new_run_dir(spark, "stream_active_vehicles")
     target = os.path.join(run, "vehicles")
@@ -498,7 +499,7 @@ def stream_active_vehicles_query(spark, root):
     query = sj.stream_active_vehicles(spark, landing_glob(root, "location_feed"), _t(spark, root, "routes"), a, target,
                                       os.path.join(run, "_stream"))
     query.awaitTermination()
-    return spark.read.parquet(target).select("id", "last_seen_active", "agency_tag")
+    return read_or_empty(spark, target, sj.ROSTER_STATE).select("id", "last_seen_active", "agency_tag")
 
 
 def stream_reads_per_hour_query(spark, root):

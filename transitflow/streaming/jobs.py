@@ -23,8 +23,9 @@ from transitflow.operators.parsing import READING_COLUMNS, latest_per_key, readi
 from transitflow.functions.times import ntz
 from transitflow.operators.trips import segment_trips_by_interval
 from transitflow.operators.store import reading_day, reading_hour, write_table
-from transitflow.session import checkpoint_dir
-from transitflow.streaming.tables import merge_distinct, merge_latest, read_or_empty, replace_partitions
+from transitflow.streaming.tables import (
+    merge_distinct, merge_latest, read_or_empty, read_partitions, replace_partitions, touched_values, write_version,
+)
 
 ORDER = ["_fetched_at", "_response_id", "_pos"]
 _ORDER_FIELDS = [
@@ -146,8 +147,7 @@ def stream_reads_per_hour(
         readings = readings_from_reports(vehicle_reports(batch, agency_tag, ("vehicleLocation",)), agency_tag)
         keys = readings.select(F.date_trunc("hour", "read_time").alias("hour_start"), "key", "id").distinct()
         merge_distinct(session, state, keys, HOUR_KEYS, "hour_start")
-        hours = keys.select("hour_start").distinct()
-        touched = read_or_empty(session, state, HOUR_KEYS).join(hours, "hour_start", "left_semi")
+        touched = read_partitions(session, state, HOUR_KEYS, "hour_start", touched_values(keys, "hour_start"))
         counts = touched.groupBy("hour_start").agg(
             F.countDistinct("id").alias("vehicles_seen"), F.countDistinct("key").alias("reads_taken")
         )
@@ -198,7 +198,7 @@ class TripEmitter:
             stored, min(hours), max(hours), dt.timedelta(hours=1), self.offset_hours, label="interval_start"
         ).filter(F.col("interval_start").isin([ntz(h) for h in hours]))
         # An hour's trips are few: one writer per hour keeps one file per partition.
-        replace_partitions(trips.repartition("interval_start"), self.trips, "interval_start")
+        replace_partitions(trips.repartition("interval_start"), self.trips, "interval_start", hours)
         done = spark.createDataFrame([(h,) for h in hours], self._EMITTED)
         merge_distinct(spark, self.emitted, done, self._EMITTED)
 
@@ -213,8 +213,7 @@ class TripEmitter:
             return
         previous = read_or_empty(spark, self.progress, self._PROGRESS).agg(F.max("max_read_time")).first()[0]
         latest = max(span["hi"], previous) if previous else span["hi"]
-        write_progress = spark.createDataFrame([(latest,)], self._PROGRESS)
-        write_progress.write.mode("overwrite").parquet(self.progress)
+        write_version(spark.createDataFrame([(latest,)], self._PROGRESS), self.progress)
         emitted = {r[0] for r in read_or_empty(spark, self.emitted, self._EMITTED).collect()}
         hours = hour_range(self.first, self.last)
         complete = [h for h in hours if h + dt.timedelta(hours=1) + self.pad <= latest]
@@ -237,8 +236,3 @@ def stream_trip_segmentation(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _run(reader.parquet(source), emitter.handle, checkpoint, trigger)
-
-
-def stream_checkpoint(spark: SparkSession, name: str, run_dir: str) -> str:
-    checkpoint_dir(spark)
-    return os.path.join(run_dir, "_stream", name)

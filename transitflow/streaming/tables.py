@@ -1,29 +1,48 @@
-"""Keyed merges of a micro-batch into a Parquet table, rewriting only touched partitions."""
+"""Keyed merges of a micro-batch into a Parquet table, rewriting only touched partitions.
+
+A table without partitions is small and is kept as versions: every merge writes a new
+``version=N`` folder from the last complete one, so a stop at any moment loses nothing.
+Tables are found through Hadoop's file system API, wherever the path points.
+"""
 
 from __future__ import annotations
 
-import os
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitflow.operators.parsing import latest_per_key
-from transitflow.operators.store import write_table
+from transitflow.operators.store import file_names, write_intervals, write_table
 
 RANK = "_rank"
 
 
-def table_exists(path: str) -> bool:
-    return os.path.exists(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return any(not name.startswith(("_", ".")) for name in file_names(spark, path))
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.removeprefix("version=")) for n in file_names(spark, path) if n.startswith("version="))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if table_exists(path):
+    """The table at ``path``; of a versioned one the last complete version."""
+    for version in reversed(_versions(spark, path)):
+        if "_SUCCESS" in file_names(spark, f"{path}/version={version}"):
+            return spark.read.schema(schema).parquet(f"{path}/version={version}")
+    if table_exists(spark, path) and not _versions(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def write_version(df: DataFrame, path: str) -> None:
+    """Write ``df``, which may read the table at ``path``, as the table's next version."""
+    last = max(_versions(df.sparkSession, path), default=0)
+    df.write.parquet(f"{path}/version={last + 1}")
+
+
 def touched_values(batch: DataFrame, columns: str | list[str]) -> list[tuple]:
     """Distinct partition values of a micro-batch (a handful of days or hours)."""
     cols = [columns] if isinstance(columns, str) else list(columns)
@@ -32,16 +51,24 @@ def touched_values(batch: DataFrame, columns: str | list[str]) -> list[tuple]:
 
 def _partition_filter(columns: str | list[str], values: list[tuple]):
     """Literal predicate selecting the touched partitions, so the scan prunes the others."""
-    cols = [columns] if isinstance(columns, str) else list(columns)
+    *outer, inner = _as_list(columns)
     cond = F.lit(False)
-    for value in values:
-        part = F.lit(True)
-        for c, v in zip(cols, value):
-            part = part & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+    # One list of inner values for each outer one keeps the predicate flat in a long catch-up.
+    for head, group in groupby(sorted(values, key=lambda v: [(x is not None, x) for x in v]), key=lambda v: v[:-1]):
+        last = [v[-1] for v in group]
+        part = F.col(inner).isin([v for v in last if v is not None])
+        part = part | F.col(inner).isNull() if None in last else part
+        for c, v in zip(outer, head):
+            part = part & F.col(c).eqNullSafe(F.lit(v))
         cond = cond | part
     return cond
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, columns: str | list[str], values: list[tuple]) -> DataFrame:
+    """Only the partitions of the table at ``path`` that ``values`` name."""
+    return read_or_empty(spark, path, schema).filter(_partition_filter(columns, values))
+
+
 def _as_list(partition_by: str | list[str] | None) -> list[str] | None:
     if partition_by is None:
         return None
@@ -58,7 +85,7 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
     ``partition_by`` only the partitions the batch touches are read and rewritten.
     """
     columns = [f.name for f in schema.fields]
-    existing = table_exists(path)
+    existing = table_exists(spark, path)
     current = read_or_empty(spark, path, schema)
     # The batch is used twice (touched partitions, then the merge): compute it once.
     batch = batch.select(*columns).cache()
@@ -76,7 +103,9 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
         # One writer per touched partition: a catch-up batch touching hundreds of
         # hours then writes one file per hour instead of one per task and hour.
         merged = merged.repartition(*_as_list(partition_by))
-    write_table(merged, path, _as_list(partition_by), reads_target=existing)
+        write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    else:
+        write_version(merged, path)
     batch.unpersist()
 
 
@@ -84,7 +113,7 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
                    partition_by: str | list[str] | None = None) -> None:
     """Add the batch's rows to a set-valued table, rewriting only touched partitions (or all of a small one)."""
     columns = [f.name for f in schema.fields]
-    existing = table_exists(path)
+    existing = table_exists(spark, path)
     current = read_or_empty(spark, path, schema)
     batch = batch.select(*columns).cache()
     if partition_by:
@@ -94,10 +123,16 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
             return
         current = current.filter(_partition_filter(partition_by, values))
     merged = current.unionByName(batch).distinct()
-    write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    if partition_by:
+        write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    else:
+        write_version(merged, path)
     batch.unpersist()
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Overwrite the partitions ``df`` holds; ``df`` must not read the table at ``path``."""
-    write_table(df, path, [partition_by], reads_target=False)
+def replace_partitions(df: DataFrame, path: str, partition_by: str, values: list | None = None) -> None:
+    """Overwrite the partitions ``df`` holds; those of ``values`` that it leaves empty become empty.
+
+    ``df`` must not read the table at ``path``.
+    """
+    write_intervals(df, path, partition_by, values or [])
