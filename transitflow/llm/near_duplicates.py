@@ -37,6 +37,7 @@ BANDS, ROWS = 24, 6
 COORDINATES = BANDS * ROWS
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 2))
 SMALL_BUCKET = 8
+NEXT_BANDS = 3
 
 _hashed = PieceIds(lambda words: map(xxhash.xxh64_digest, words))
 
@@ -141,16 +142,14 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def _candidates(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) to check from ``buckets`` (key, node), and the large buckets' members with their ``first`` node."""
+    """All pairs (a, b) of small ``buckets`` (node, band, key), and the other members of large ones with their ``first`` node."""
     sizes = buckets.groupBy("key").agg(
         F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
     members = buckets.join(sizes, "key")
     small = members.filter(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
     pairs = small.select(F.explode(F.flatten(F.transform("nodes", lambda a, i: F.transform(
         F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")).select("p.a", "p.b")
-    large = members.filter(F.col("n") > SMALL_BUCKET)
-    stars = large.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    return pairs.unionByName(stars).distinct(), large.select("key", "node", "first")
+    return pairs.distinct(), members.filter((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first"))).select("node", "band", "first")
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,19 +180,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = equal.filter("doc_id = node").dropDuplicates(["node"])
     texts = known.join(nodes.select("node"), known["doc_id"] == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
 
-    pairs, large = _candidates(nodes.select("node", F.explode("keys").alias("key")))
+    pairs, large = _candidates(nodes.select("node", F.posexplode("keys").alias("band", "key")))
     large = large.checkpoint()
+    # Most members of a large bucket belong to one class: checking each with one first document shows it.
+    pairs = pairs.unionByName(large.groupBy("node").agg(F.min("first").alias("first")).select(F.col("first").alias("a"), F.col("node").alias("b"))).distinct().checkpoint()
     links = _links(pairs, texts)
     merged = lambda found: connected_components(found.select(F.col("a").alias("node1"), F.col("b").alias("node2")))
     classes = merged(links)
-    # Members of a large bucket outside its first document's class meet in buckets of two bands.
+    # Members still outside a first document's class are checked with it, and meet in buckets of two bands: theirs and one of the next few.
     of = lambda name: classes.select(F.col("node").alias(name), F.col("cluster").alias(f"{name}_class"))
     apart = large.join(of("node"), "node", "left").join(of("first"), "first", "left").filter(
-        F.coalesce("node_class", "node") != F.coalesce("first_class", "first")).select("node", "key")
-    again = apart.join(nodes.select("node", F.explode("keys").alias("other")), "node").filter("other != key").select(
-        "node", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
-    more, _ = _candidates(again)
-    new = _links(more.join(pairs, ["a", "b"], "left_anti"), texts)
+        F.coalesce("node_class", "node") != F.coalesce("first_class", "first")).select("node", "band", "first").checkpoint()
+    key = lambda step: F.xxhash64("band", step, F.get("keys", F.col("band")), F.get("keys", (F.col("band") + step) % BANDS))
+    again = apart.join(nodes.select("node", "keys"), "node").select(
+        "node", "band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(NEXT_BANDS)), key)).alias("key"))
+    more, stars = _candidates(again)
+    stars = apart.select("first", "node").unionByName(stars.select("first", "node")).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    new = _links(more.unionByName(stars).distinct().join(pairs, ["a", "b"], "left_anti"), texts)
     same = equal.filter("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     if new.limit(1).count() or same.join(nodes.select(F.col("node").alias("b")), "b", "left_semi").limit(1).count():
         # A doc_id with several texts joins their classes.
