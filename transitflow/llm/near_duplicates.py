@@ -10,11 +10,12 @@ are looked at, so the cost of a signature hardly depends on its length; the heig
 for texts with a coordinate left empty.
 
 Texts that agree on all six coordinates of one of 24 bands share a bucket (a pair of
-similarity 0.8 does so with a chance of 99.9 %). Small buckets give all their pairs; larger
-ones compare every member with the bucket's first document, so no bucket gives pairs that
-grow with its square, and members that the first document does not match meet again in
-buckets of two bands at once. Every pair is then checked on the real shingles, and linked
-documents form classes. Equal texts are one document throughout.
+similarity 0.8 does so with a chance of 99.9 %). First every text is checked with the first
+document of one of its buckets, which settles most groups of copies. Then small buckets give
+their pairs of texts that are still in different classes; larger ones compare such members
+with the bucket's first document, so no bucket gives pairs that grow with its square, and
+meet again in buckets of two bands at once. Every pair is checked on the real shingles, and
+linked documents form classes. Equal texts are one document throughout.
 """
 
 from __future__ import annotations
@@ -141,15 +142,28 @@ def similarity(a: Column, b: Column) -> Column:
     return jaccard(a, b)
 
 
-def _candidates(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All pairs (a, b) of small ``buckets`` (node, band, key), and the other members of large ones with their ``first`` node."""
-    sizes = buckets.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-    members = buckets.join(sizes, "key")
-    small = members.filter(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
-    pairs = small.select(F.explode(F.flatten(F.transform("nodes", lambda a, i: F.transform(
-        F.slice("nodes", i + 2, F.size("nodes")), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")).select("p.a", "p.b")
-    return pairs.distinct(), members.filter((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first"))).select("node", "band", "first")
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (node, band, key) of buckets with two or more, each with the bucket's size ``n`` and its ``first`` node."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
+    return members.join(sizes, "key")
+
+
+def _open_pairs(shared: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) that could still join two ``classes`` (node, cluster), and the large buckets (key) with several classes.
+
+    Small buckets give all pairs of different classes, large ones their first node with
+    every member of another class.
+    """
+    of = lambda name: classes.select(F.col("node").alias(name), F.col("cluster").alias(f"{name}_class"))
+    known = shared.join(of("node"), "node", "left").withColumn("node_class", F.coalesce("node_class", "node"))
+    small = known.filter(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("node", "node_class"))).alias("m"))
+    others = lambda a, i: F.transform(
+        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b["node_class"] != a["node_class"]),
+        lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))
+    pairs = small.select(F.explode(F.flatten(F.transform("m", others))).alias("p")).select("p.a", "p.b")
+    apart = known.filter(F.col("n") > SMALL_BUCKET).join(of("first"), "first", "left").filter(
+        F.col("node_class") != F.coalesce("first_class", "first")).select("key", "first", "node").checkpoint()
+    return pairs.unionByName(apart.select(F.col("first").alias("a"), F.col("node").alias("b"))), apart.select("key").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -180,23 +194,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = equal.filter("doc_id = node").dropDuplicates(["node"])
     texts = known.join(nodes.select("node"), known["doc_id"] == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
 
-    pairs, large = _candidates(nodes.select("node", F.posexplode("keys").alias("band", "key")))
-    large = large.checkpoint()
-    # Most members of a large bucket belong to one class: checking each with one first document shows it.
-    pairs = pairs.unionByName(large.groupBy("node").agg(F.min("first").alias("first")).select(F.col("first").alias("a"), F.col("node").alias("b"))).distinct().checkpoint()
+    shared = _shared_buckets(nodes.select("node", F.posexplode("keys").alias("band", "key"))).checkpoint()
+    # Most members of a bucket belong to one class: checking each with one first document shows it.
+    pairs = shared.filter("node != first").groupBy("node").agg(F.min("first").alias("first")).select(F.col("first").alias("a"), F.col("node").alias("b")).checkpoint()
     links = _links(pairs, texts)
     merged = lambda found: connected_components(found.select(F.col("a").alias("node1"), F.col("b").alias("node2")))
     classes = merged(links)
-    # Members still outside a first document's class are checked with it, and meet in buckets of two bands: theirs and one of the next few.
-    of = lambda name: classes.select(F.col("node").alias(name), F.col("cluster").alias(f"{name}_class"))
-    apart = large.join(of("node"), "node", "left").join(of("first"), "first", "left").filter(
-        F.coalesce("node_class", "node") != F.coalesce("first_class", "first")).select("node", "band", "first").checkpoint()
+    rest, mixed = _open_pairs(shared, classes)
+    # Members of large buckets with several classes meet again in buckets of two bands: theirs and one of the next few.
     key = lambda step: F.xxhash64("band", step, F.get("keys", F.col("band")), F.get("keys", (F.col("band") + step) % BANDS))
-    again = apart.join(nodes.select("node", "keys"), "node").select(
+    again = shared.join(mixed, "key", "left_semi").select("node", "band").join(nodes.select("node", "keys"), "node").select(
         "node", "band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(NEXT_BANDS)), key)).alias("key"))
-    more, stars = _candidates(again)
-    stars = apart.select("first", "node").unionByName(stars.select("first", "node")).select(F.col("first").alias("a"), F.col("node").alias("b"))
-    new = _links(more.unionByName(stars).distinct().join(pairs, ["a", "b"], "left_anti"), texts)
+    more, _ = _open_pairs(_shared_buckets(again), classes)
+    new = _links(rest.unionByName(more).distinct().join(pairs, ["a", "b"], "left_anti"), texts)
     same = equal.filter("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     if new.limit(1).count() or same.join(nodes.select(F.col("node").alias("b")), "b", "left_semi").limit(1).count():
         # A doc_id with several texts joins their classes.
