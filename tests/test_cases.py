@@ -232,6 +232,13 @@ def test_route_config_network(spark):
     assert sum(1 for g in graph if g["node1"] == g["node2"]) == 2
 
 
+def test_connections_near_a_pole_and_across_the_date_line(spark):
+    places = [("p1", 89.9995, 10.0), ("p2", 89.9995, -170.0), ("d1", 10.0, 179.9995), ("d2", 10.0, -179.9995), ("far", 10.0, 0.0)]
+    stops = spark.createDataFrame([("a", *p) for p in places], "agency_tag string, tag string, lat double, lon double")
+    found = network.stop_connections(stops, "a", 250)
+    assert sorted(r["key"] for r in found.collect()) == ["d1_d2", "d2_d1", "p1_p2", "p2_p1"]
+
+
 def test_schedule_index_runs_across_schedules(spark):
     body = {"route": [
         {"scheduleClass": "S1", "serviceClass": "wkd", "title": "7-Mill", "direction": "North",

@@ -3,8 +3,8 @@
 Dimension tables (routes, directions, stops) are bounded by the size of the network,
 not by time; joins among them are left to Catalyst, which broadcasts them by their
 measured size. The one join that is not an equi-join -- stop pairs within walking
-distance -- is turned into one: points are binned into a grid whose cells are at least
-the walking distance wide, each stop is matched against the 3 x 3 block of cells around
+distance -- is turned into one: points are binned into a grid of cubes that are at least
+the walking distance wide, each stop is matched against the block of 27 cubes around
 it, and the exact haversine distance filters the candidates. Every pair meets once, so
 no de-duplication is needed, and nothing plans as a nested loop.
 """
@@ -12,8 +12,9 @@ no de-duplication is needed, and nothing plans as a nested loop.
 from __future__ import annotations
 
 import math
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.functions.geo import EARTH_RADIUS_KM, haversine_m
@@ -107,20 +108,17 @@ def pair_distances(pairs: DataFrame, lat1: str = "lat1", lon1: str = "lon1", lat
     return pairs.withColumn(name, haversine_m(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
 
 
-def _cell_sizes(points: DataFrame, max_meters: float) -> tuple[float, float]:
-    """Grid cell height and width in degrees, wide enough that a neighbour pair spans <= 1 cell.
+def _cell(lat: Column, lon: Column, max_meters: float) -> list[Column]:
+    """The cube (x, y, z) around a point of the globe, in a grid of cubes just wider than ``max_meters``.
 
-    The height bounds the latitude difference of a pair (1 % padding, at least 1e-4
-    degrees). The width divides it by the cosine of the largest absolute latitude plus
-    one cell, which bounds the longitude difference. The extreme latitude is a one-row
-    aggregate.
+    Two points at most ``max_meters`` apart lie in the same cube or in neighbouring ones, also
+    near the poles and across the date line.
     """
-    height = max(max_meters / METRES_PER_DEGREE * 1.01, 1e-4)
-    row = points.agg(F.max(F.abs("lat")).alias("m")).first()
-    max_lat = float(row["m"]) if row and row["m"] is not None else 0.0
-    edge = min(max_lat + height, 89.9)
-    width = height / math.cos(math.radians(edge))
-    return height, width
+    size = max(max_meters * 1.01, 10.0)
+    radius = EARTH_RADIUS_KM * 1000.0
+    phi, theta = F.radians(lat), F.radians(lon)
+    axes = {"x": F.cos(phi) * F.cos(theta), "y": F.cos(phi) * F.sin(theta), "z": F.sin(phi)}
+    return [F.floor(at * F.lit(radius / size)).cast("long").alias(name) for name, at in axes.items()]
 
 
 def stop_connections(stops: DataFrame, agency_tag: str, max_meters: float) -> DataFrame:
@@ -136,21 +134,14 @@ def stop_connections(stops: DataFrame, agency_tag: str, max_meters: float) -> Da
     points = own.groupBy("tag").agg(F.min(F.struct("lat", "lon")).alias("p")).select(
         "tag", F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon")
     )
-    height, width = _cell_sizes(points, max_meters)
-    cells = points.select(
-        "tag", "lat", "lon",
-        F.floor(F.col("lat") / F.lit(height)).cast("long").alias("cy"),
-        F.floor(F.col("lon") / F.lit(width)).cast("long").alias("cx"),
+    cells = points.select("tag", "lat", "lon", *_cell(F.col("lat"), F.col("lon"), max_meters))
+    steps = F.array(*[F.struct(*[F.lit(d).alias(f"d{axis}") for axis, d in zip("xyz", move)]) for move in product((-1, 0, 1), repeat=3)])
+    probe = cells.withColumn("o", F.explode(steps)).select(
+        F.col("tag").alias("stop1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
+        *[(F.col(axis) + F.col(f"o.d{axis}")).alias(axis) for axis in "xyz"],
     )
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probe = cells.select(
-        F.col("tag").alias("stop1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"), "cy", "cx",
-        F.explode(offsets).alias("o"),
-    ).select("stop1", "lat1", "lon1", (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"))
-    build = cells.select(
-        F.col("tag").alias("stop2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "cy", "cx"
-    )
-    pairs = probe.join(build, ["cy", "cx"]).filter(F.col("stop1") != F.col("stop2"))
+    build = cells.select(F.col("tag").alias("stop2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "x", "y", "z")
+    pairs = probe.join(build, ["x", "y", "z"]).filter(F.col("stop1") != F.col("stop2"))
     measured = pairs.withColumn(
         "distance_meters", haversine_m(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
     ).filter(F.col("distance_meters") <= F.lit(float(max_meters)))
