@@ -106,6 +106,43 @@ def test_near_duplicates_by_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_are_linked_through_an_original_of_any_id(spark):
+    rng = np.random.default_rng(8)
+    original = [f"v{i}" for i in range(400)]
+
+    def copy(changes):
+        # Each change removes five shingles from the original's.
+        words = list(original)
+        for at in rng.choice(np.arange(1, 79), changes, replace=False):
+            words[5 * at] = f"new{rng.integers(1 << 40)}"
+        return " ".join(words)
+
+    # 0.85 to the original, about 0.75 to each other.
+    copies = [copy(6) for _ in range(150)]
+    got = near_duplicates.near_duplicates(table(spark, [*copies[:70], " ".join(original), *copies[70:]])).collect()
+    assert {r.class_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
+def test_large_buckets_give_all_links(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    sets = [np.unique(np.where(rng.random(200) < 0.1, rng.integers(1000, 1 << 31, 200), np.arange(200))).astype(np.uint32) for _ in range(90)]
+    monkeypatch.setattr(near_duplicates, "shingle_set", lambda text: F.unhex(text))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    known = spark.createDataFrame([(1, 90, i, i % 60) for i in range(90)], "key long, n long, node long, class long")
+    texts = spark.createDataFrame([(i, x.tobytes().hex()) for i, x in enumerate(sets)], "node long, text string")
+    found = [(r.a, r.b) for r in near_duplicates._large_links(known, texts).collect()]
+
+    def groups(links):
+        group = list(range(90))
+        for i, j in [*links, *[(i, i + 60) for i in range(30)]]:
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+        return group
+
+    near = [(i, j) for i in range(90) for j in range(i) if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))]
+    assert 1 < len(set(groups(near))) < 60 and groups(found) == groups(near)
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     filters = language_filters.learn_languages(docs.filter("doc_id % 3 != 0"))

@@ -10,12 +10,13 @@ are looked at, so the cost of a signature hardly depends on its length; the heig
 for texts with a coordinate left empty.
 
 Texts that agree on all six coordinates of one of 24 bands share a bucket (a pair of
-similarity 0.8 does so with a chance of 99.9 %). First every text is checked with the first
-document of one of its buckets, which settles most groups of copies. Then small buckets give
-their pairs of texts that are still in different classes; larger ones compare such members
-with the bucket's first document, so no bucket gives pairs that grow with its square, and
-meet again in buckets of two bands at once. Every pair is checked on the real shingles, and
-linked documents form classes. Equal texts are one document throughout.
+similarity 0.8 does so with a chance of 99.9 %). First every text is checked with the most
+central document of its buckets, the one that meets most others: copies of one original may differ too
+much from each other, but all match the original. This settles most groups. Then every two
+members of a bucket that are still in different classes are compared: small buckets give
+their pairs, larger ones are cut into blocks, and a task compares two blocks at once.
+Every comparison uses the real shingles, and linked documents form classes. Equal texts are
+one document throughout.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ BANDS, ROWS = 24, 6
 COORDINATES = BANDS * ROWS
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 2))
 SMALL_BUCKET = 8
-NEXT_BANDS = 3
+# Two blocks of at most about this many texts and bytes of shingles are compared in one task.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 20
 
 _hashed = PieceIds(lambda words: map(xxhash.xxh64_digest, words))
 
@@ -143,39 +145,99 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (node, band, key) of buckets with two or more, each with the bucket's size ``n`` and its ``first`` node."""
-    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-    return members.join(sizes, "key")
+    """``members`` (node, key) of buckets with two or more, each with the bucket's size ``n``, its most central node ``first`` and that node's ``weight``."""
+    shared = members.join(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key").checkpoint()
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    best = shared.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("best"))
+    return shared.join(best.select("key", (-F.col("best.node")).alias("first"), "best.weight"), "key")
 
 
-def _open_pairs(shared: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) that could still join two ``classes`` (node, cluster), and the large buckets (key) with several classes.
-
-    Small buckets give all pairs of different classes, large ones their first node with
-    every member of another class.
-    """
-    of = lambda name: classes.select(F.col("node").alias(name), F.col("cluster").alias(f"{name}_class"))
-    known = shared.join(of("node"), "node", "left").withColumn("node_class", F.coalesce("node_class", "node"))
-    small = known.filter(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("node", "node_class"))).alias("m"))
-    others = lambda a, i: F.transform(
-        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b["node_class"] != a["node_class"]),
-        lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))
-    pairs = small.select(F.explode(F.flatten(F.transform("m", others))).alias("p")).select("p.a", "p.b")
-    apart = known.filter(F.col("n") > SMALL_BUCKET).join(of("first"), "first", "left").filter(
-        F.col("node_class") != F.coalesce("first_class", "first")).select("key", "first", "node").checkpoint()
-    return pairs.unionByName(apart.select(F.col("first").alias("a"), F.col("node").alias("b"))), apart.select("key").distinct()
+def _shingle_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and ``set``, the shingles of its text, for the distinct ``nodes``; ``texts`` has node and text, one row per node."""
+    return texts.join(nodes.distinct(), "node", "left_semi").select("node", shingle_set(F.col("text")).alias("set")).checkpoint()
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts reach the similarity; ``texts`` has node and text, one row per node."""
+    """The pairs (a, b) whose texts reach the similarity."""
     pairs = pairs.checkpoint()
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = texts.join(nodes, "node", "left_semi").select("node", shingle_set(F.col("text")).alias("set")).checkpoint()
+    sets = _shingle_sets(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))), texts)
     both = pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b").join(
         sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
     return both.filter(similarity(F.col("set_a"), F.col("set_b")) >= SIMILARITY).select("a", "b").checkpoint()
 
 
+def _small_pairs(known: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes in the small buckets of ``known`` (key, n, node, class)."""
+    small = known.filter(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("node", "class"))).alias("m"))
+    others = lambda a, i: F.transform(
+        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b["class"] != a["class"]),
+        lambda b: F.struct(a["node"].alias("a"), b["node"].alias("b")))
+    return small.select(F.explode(F.flatten(F.transform("m", others))).alias("p")).select("p.a", "p.b").distinct()
+
+
+def _shared_counts(sets: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``left`` sets shares with each of the ``right`` ones (both are row numbers)."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) // 4 for x in sets])
+    _, column, count = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True, return_counts=True)
+    common = count > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared, step = np.zeros((len(left), len(right))), 4096
+    for begin in range(0, int(common.sum()), step):
+        part = slice(*np.searchsorted(column, [begin, begin + step]))
+        has = np.zeros((len(sets), step), np.float32)
+        has[owner[part], column[part] - begin] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def _compare_blocks(members: pa.Table) -> pa.Table:
+    """Links (a, b) that join all members of different classes that reach the similarity, across two blocks."""
+    node, kind, on_left = (members[c].to_numpy() for c in ("node", "class", "on_left"))
+    sets = members["set"].to_pylist()
+    left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+    shared, size = _shared_counts(sets, left, right), np.array([len(x) // 4 for x in sets])
+    near = shared / np.maximum(1, size[left][:, None] + size[right] - shared) >= SIMILARITY
+    near &= kind[left][:, None] != kind[right]
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while near.any():
+        # All that hangs together gets one link per text, not one per pair.
+        rows = np.arange(len(left)) == near.any(1).argmax()
+        start = node[left[rows]]
+        while True:
+            columns = near[rows].any(0)
+            more = near[:, columns].any(1)
+            if (more == rows).all():
+                break
+            rows = more
+        b += [node[left[rows]], node[right[columns]]]
+        a += [np.repeat(start, len(x)) for x in b[-2:]]
+        near[rows] = False
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def _large_links(known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between all near-duplicates of different classes in the large buckets of ``known`` (key, n, node, class).
+
+    One side of such a pair is always outside the bucket's largest class, so only those members are compared with all.
+    """
+    large = known.filter(F.col("n") > SMALL_BUCKET)
+    top = large.groupBy("key", "class").count().groupBy("key").agg(
+        F.max(F.struct("count", "class"))["class"].alias("top"), F.count("*").alias("classes")).filter("classes > 1")
+    mixed = large.join(top.select("key", "top"), "key").select("key", "node", "class", (F.col("class") != F.col("top")).alias("odd")).checkpoint()
+    sets = _shingle_sets(mixed.select("node"), texts)
+    blocks = lambda of: F.ceil(F.greatest(F.count(F.when(of, 1)) / BLOCK_TEXTS, F.sum(F.when(of, F.col("bytes"))) / BLOCK_BYTES, F.lit(1))).cast("int")
+    cuts = mixed.join(sets.select("node", F.octet_length("set").alias("bytes")), "node").groupBy("key").agg(
+        blocks(F.col("odd")).alias("n_left"), blocks(F.lit(True)).alias("n_right"))
+    cut = mixed.join(cuts, "key")
+    block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = cut.filter("odd").select("key", "node", "class", F.lit(True).alias("on_left"), block("n_left").alias("i"), every("n_right").alias("j")).unionByName(
+        cut.select("key", "node", "class", F.lit(False).alias("on_left"), every("n_left").alias("i"), block("n_right").alias("j")))
+    return sides.join(sets, "node").groupBy("key", "i", "j").applyInArrow(_compare_blocks, "a long, b long").filter("a != b").distinct().checkpoint()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, ``class_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -194,19 +256,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = equal.filter("doc_id = node").dropDuplicates(["node"])
     texts = known.join(nodes.select("node"), known["doc_id"] == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
 
-    shared = _shared_buckets(nodes.select("node", F.posexplode("keys").alias("band", "key"))).checkpoint()
-    # Most members of a bucket belong to one class: checking each with one first document shows it.
-    pairs = shared.filter("node != first").groupBy("node").agg(F.min("first").alias("first")).select(F.col("first").alias("a"), F.col("node").alias("b")).checkpoint()
+    shared = _shared_buckets(nodes.select("node", F.explode("keys").alias("key"))).checkpoint()
+    central = F.max(F.struct("weight", (-F.col("first")).alias("first")))["first"]
+    pairs = shared.filter("node != first").groupBy("node").agg((-central).alias("a")).select("a", F.col("node").alias("b"))
     links = _links(pairs, texts)
     merged = lambda found: connected_components(found.select(F.col("a").alias("node1"), F.col("b").alias("node2")))
     classes = merged(links)
-    rest, mixed = _open_pairs(shared, classes)
-    # Members of large buckets with several classes meet again in buckets of two bands: theirs and one of the next few.
-    key = lambda step: F.xxhash64("band", step, F.get("keys", F.col("band")), F.get("keys", (F.col("band") + step) % BANDS))
-    again = shared.join(mixed, "key", "left_semi").select("node", "band").join(nodes.select("node", "keys"), "node").select(
-        "node", "band", F.explode(F.transform(F.sequence(F.lit(1), F.lit(NEXT_BANDS)), key)).alias("key"))
-    more, _ = _open_pairs(_shared_buckets(again), classes)
-    new = _links(rest.unionByName(more).distinct().join(pairs, ["a", "b"], "left_anti"), texts)
+    known_class = shared.join(classes, "node", "left").select("key", "n", "node", F.coalesce("cluster", "node").alias("class")).checkpoint()
+    new = _links(_small_pairs(known_class), texts).unionByName(_large_links(known_class, texts))
     same = equal.filter("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     if new.limit(1).count() or same.join(nodes.select(F.col("node").alias("b")), "b", "left_semi").limit(1).count():
         # A doc_id with several texts joins their classes.
