@@ -76,6 +76,15 @@ def test_weak_credentials_need_their_complement(spark):
     assert clean[9] == "é [REDACTED]' é"
 
 
+def test_credentials_link_by_distance_wherever_they_stand(spark):
+    # Made-up credentials.
+    access, key = f"AKIA{'Q' * 16}", "wJalrXUtnFEMIK7MDENGbPxRfiCYEX9"
+    cases = [(before, gap, pair) for before in range(0, 800, 100) for gap in (1, 264, 400, 401) for pair in ((access, key), (key, access), ("login: bob", "f0" * 300), ("f0" * 300, "login: bob"))]
+    texts = [" " * before + a + " " * gap + b for before, gap, (a, b) in cases]
+    for (before, gap, pair), r in zip(cases, credentials.find_credentials(rows(spark, *texts)).orderBy("doc_id").collect()):
+        assert len(r.credentials) == (2 if gap <= 400 else 1), (before, gap, pair)
+
+
 def test_text_statistics_match_plain_python(spark):
     block = "one two three four five six seven eight nine"
     texts = [None, "", " \n\t", "a b", f"{block} x {block}", f"{block}\n{block}\n\nz", "la " * 40, "#a $b c | <d>", "É! É!\x0b!", "w " * 5000]

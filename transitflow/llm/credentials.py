@@ -8,11 +8,9 @@ token with digits, 20 or more characters) and ``endpoint`` (a service address).
 only where its complement co-occurs: a login beside a secret, an opaque token beside an
 identifier, an endpoint beside both.
 
-"Beside" is an interval join of the parts with scopes: windows of ``SCOPE`` characters that
-start every half scope, so parts within half a scope always share one. Every part falls
-into exactly one window of the even grid and one of the odd grid; with the parts in order,
-a window's parts are one slice. The join therefore stays inside the row, its work grows with the
-number of parts, and no pairs are made.
+"Beside" means that at most ``SCOPE`` characters lie between the two. With the parts in order, one
+pass from the left knows where the identifiers and secrets so far have ended, and one from the right
+where the next ones begin. The search therefore stays inside the row and makes no pairs.
 """
 
 from __future__ import annotations
@@ -60,22 +58,34 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), F.aggregate(sizes, start, step, lambda seen: seen["spans"])).otherwise(start["spans"])
 
 
-def _linked(parts: Column, shift: int) -> Column:
-    """For each of the ordered ``parts``, whether its window of one grid holds what it needs."""
-    window = lambda p: F.floor((p["start"] + shift) / SCOPE)
-    first = F.filter(F.sequence(F.lit(1), F.size(parts)),
-                     lambda i: (i == 1) | (window(F.element_at(parts, i)) != window(F.get(parts, i - 2))))
+def _near(parts: Column, near: Column, far: Column) -> Column:
+    """For each of ``parts``, whether an ``identifier`` and a ``secret`` come before it within ``SCOPE``.
+
+    Every part has the edges ``near``, which faces the parts before it, and ``far``, as distances along ``parts``.
+    """
+    edges = F.arrays_zip(F.transform(parts, lambda p: p["kind"]).alias("kind"), near.alias("near"), far.alias("far"))
+    nowhere = F.lit(-(1 << 31)).cast("long")
+    start = F.struct(nowhere.alias("identifier"), nowhere.alias("secret"), F.array().cast("array<struct<identifier:boolean,secret:boolean>>").alias("found"))
+
+    def step(seen: Column, p: Column) -> Column:
+        reach = lambda name, *kinds: F.when(p["kind"].isin(*kinds), F.greatest(seen[name], p["far"])).otherwise(seen[name]).alias(name)
+        beside = lambda name: (p["near"] - seen[name] <= SCOPE).alias(name)
+        return F.struct(reach("identifier", "access", "login"), reach("secret", "assign", "hex", "opaque"),
+                        F.array_append(seen["found"], F.struct(beside("identifier"), beside("secret"))).alias("found"))
+
+    return F.aggregate(edges, start, step, lambda seen: seen["found"])
 
-    def flags(starts: Column) -> Column:
-        slices = F.transform(starts, lambda s, k: F.slice(parts, s, F.coalesce(F.get(starts, k + 1), F.size(parts) + 1) - s))
-        has = lambda group, *kinds: F.exists(group, lambda p: p["kind"].isin(*kinds))
-        known = F.transform(slices, lambda g: F.struct(
-            g.alias("parts"), has(g, "access", "login").alias("identifier"), has(g, "assign", "hex", "opaque").alias("secret")))
-        return F.flatten(F.transform(known, lambda g: F.transform(g["parts"], lambda p: (
-            F.when(p["kind"] == "login", g["secret"]).when(p["kind"] == "opaque", g["identifier"])
-            .when(p["kind"] == "endpoint", g["identifier"] & g["secret"]).otherwise(True)))))
 
-    return let(first, flags)
+def _linked(parts: Column) -> Column:
+    """For each of the ordered ``parts``, whether what it needs stands beside it."""
+    edge = lambda of, name, sign: F.transform(of, lambda p: p[name].cast("long") * sign)
+    back = F.reverse(parts)
+    before = _near(parts, edge(parts, "start", 1), edge(parts, "end", 1))
+    after = F.reverse(_near(back, edge(back, "end", -1), edge(back, "start", -1)))
+    beside = F.zip_with(before, after, lambda a, b: F.struct(*[(a[c] | b[c]).alias(c) for c in ("identifier", "secret")]))
+    return F.zip_with(parts, beside, lambda p, by: (
+        F.when(p["kind"] == "login", by["secret"]).when(p["kind"] == "opaque", by["identifier"])
+        .when(p["kind"] == "endpoint", by["identifier"] & by["secret"]).otherwise(True)))
 
 
 def credential_spans(text: Column) -> Column:
@@ -87,8 +97,7 @@ def credential_spans(text: Column) -> Column:
     parts = F.array_sort(reduce(lambda a, b: F.concat(a, b), [_spans(whole, k, *p) for k, p in {**BASE, **WEAK}.items()]))
 
     def reported(parts: Column) -> Column:
-        flags = F.zip_with(_linked(parts, 0), _linked(parts, SCOPE // 2), lambda a, b: a | b)
-        return let(flags, lambda f: F.filter(parts, lambda p, i: F.get(f, i)))
+        return let(_linked(parts), lambda f: F.filter(parts, lambda p, i: F.get(f, i)))
 
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return F.when(whole.rlike(ANY), let(parts, lambda p: F.when(F.size(p) > 0, reported(p)).otherwise(none))).otherwise(none)
