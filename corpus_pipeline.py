@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitflow.llm import byte_bpe, credentials, decision_rules, decontamination, near_duplicates
-from transitflow.llm.columns import put
+from transitflow.llm.columns import free_name, put
 from transitflow.llm.queries import tokenizer_file
 from transitflow.session import checkpoint_dir
 
@@ -26,9 +26,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near-duplicates; rows that share a doc_id are one document."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one row of every class of near-duplicates, and all rows without a text; a doc_id may be null or repeated."""
+    digest = free_name(docs, "_digest")
+    kept = near_duplicates.near_duplicates(docs).filter("kept and digest is not null").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    marked = docs.filter(F.col("text").isNotNull()).withColumn(digest, near_duplicates.text_digest(F.col("text")))
+    found = marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[digest] == kept["kept_digest"]), "left_semi")
+    # Rows alike in both doc_id and text are copies of each other.
+    return found.dropDuplicates(["doc_id", digest]).select(*docs.columns).unionByName(docs.filter(F.col("text").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from transitflow.llm import byte_bpe, decontamination, language_filters, markov_lm, near_duplicates, token_files
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -123,14 +124,21 @@ def test_copies_are_linked_through_an_original_of_any_id(spark):
     assert {r.class_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_documents_without_or_with_repeated_ids_are_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (2, texts[3] + " end"), (3, texts[4]), (None, texts[4]), (4, texts[5]), (None, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([rows[0], rows[1], rows[3], rows[4], rows[7], rows[9], rows[10], rows[11]])
+
+
 def test_large_buckets_give_all_links(spark, monkeypatch):
     rng = np.random.default_rng(9)
     sets = [np.unique(np.where(rng.random(200) < 0.1, rng.integers(1000, 1 << 31, 200), np.arange(200))).astype(np.uint32) for _ in range(90)]
-    monkeypatch.setattr(near_duplicates, "shingle_set", lambda text: F.unhex(text))
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
     known = spark.createDataFrame([(1, 90, i, i % 60) for i in range(90)], "key long, n long, node long, class long")
-    texts = spark.createDataFrame([(i, x.tobytes().hex()) for i, x in enumerate(sets)], "node long, text string")
-    found = [(r.a, r.b) for r in near_duplicates._large_links(known, texts).collect()]
+    packed = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(sets)], "node long, set binary")
+    found = [(r.a, r.b) for r in near_duplicates._large_links(known, packed).collect()]
 
     def groups(links):
         group = list(range(90))

@@ -152,15 +152,8 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return shared.join(best.select("key", (-F.col("best.node")).alias("first"), "best.weight"), "key")
 
 
-def _shingle_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """node and ``set``, the shingles of its text, for the distinct ``nodes``; ``texts`` has node and text, one row per node."""
-    return texts.join(nodes.distinct(), "node", "left_semi").select("node", shingle_set(F.col("text")).alias("set")).checkpoint()
-
-
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
-    pairs = pairs.checkpoint()
-    sets = _shingle_sets(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))), texts)
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts reach the similarity; ``sets`` has node and ``set``, the shingles of its text."""
     both = pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b").join(
         sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
     return both.filter(similarity(F.col("set_a"), F.col("set_b")) >= SIMILARITY).select("a", "b").checkpoint()
@@ -217,7 +210,7 @@ def _compare_blocks(members: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def _large_links(known: DataFrame, texts: DataFrame) -> DataFrame:
+def _large_links(known: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between all near-duplicates of different classes in the large buckets of ``known`` (key, n, node, class).
 
     One side of such a pair is always outside the bucket's largest class, so only those members are compared with all.
@@ -226,7 +219,6 @@ def _large_links(known: DataFrame, texts: DataFrame) -> DataFrame:
     top = large.groupBy("key", "class").count().groupBy("key").agg(
         F.max(F.struct("count", "class"))["class"].alias("top"), F.count("*").alias("classes")).filter("classes > 1")
     mixed = large.join(top.select("key", "top"), "key").select("key", "node", "class", (F.col("class") != F.col("top")).alias("odd")).checkpoint()
-    sets = _shingle_sets(mixed.select("node"), texts)
     blocks = lambda of: F.ceil(F.greatest(F.count(F.when(of, 1)) / BLOCK_TEXTS, F.sum(F.when(of, F.col("bytes"))) / BLOCK_BYTES, F.lit(1))).cast("int")
     cuts = mixed.join(sets.select("node", F.octet_length("set").alias("bytes")), "node").groupBy("key").agg(
         blocks(F.col("odd")).alias("n_left"), blocks(F.lit(True)).alias("n_right"))
@@ -238,36 +230,43 @@ def _large_links(known: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.join(sets, "node").groupBy("key", "i", "j").applyInArrow(_compare_blocks, "a long, b long").filter("a != b").distinct().checkpoint()
 
 
+def text_digest(text: Column) -> Column:
+    """16 bytes that stand for a text; null for a null text."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, ``class_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
+    """doc_id, ``class_id``, ``kept`` and ``digest`` (of the text) for every row of ``docs`` (doc_id, text).
 
-    A class holds documents with equal texts and those linked by near-duplicate pairs, also
-    through others; class_id is its least doc_id, and that document is kept. Null texts
-    stand alone; texts without words match only equal ones. Rows that share a doc_id
-    are one document. A null doc_id is its own class and kept.
+    A class holds rows with equal texts and those linked by near-duplicate pairs, also
+    through others; class_id is its least doc_id, and one row with that doc_id is kept. Null texts
+    stand alone and are kept; texts without words match only equal ones. Rows are told apart by their texts: a
+    doc_id may be null or stand for several texts. A class without any doc_id has a null class_id.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    known = rows.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    digest = F.unhex(F.md5(F.col("text").cast("binary")))
-    signed = known.select("doc_id", digest.alias("digest"), band_keys(F.col("text")).alias("keys")).checkpoint()
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    equal = signed.join(firsts, "digest").select("doc_id", "node", "keys").checkpoint()
-    nodes = equal.filter("doc_id = node").dropDuplicates(["node"])
-    texts = known.join(nodes.select("node"), known["doc_id"] == F.col("node"), "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
+    rows = docs.select(F.col("doc_id").cast("long"), "text", text_digest(F.col("text")).alias("digest"))
+    known = rows.filter(F.col("text").isNotNull())
+    signed = known.select("doc_id", "digest", band_keys(F.col("text")).alias("keys"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    equal = signed.join(signed.groupBy("digest").agg(least["row"].alias("node")), "digest").checkpoint()
+    nodes = equal.filter("row = node")
 
     shared = _shared_buckets(nodes.select("node", F.explode("keys").alias("key"))).checkpoint()
+    # The digest alone names a text; the doc_id spreads the rows of a text with many copies.
+    spread = F.coalesce("doc_id", F.lit(0)).alias("spread")
+    wanted = nodes.join(shared.select("node"), "node", "left_semi").select(spread, "digest", "node")
+    texts = known.select(spread, "digest", "text").join(wanted, ["spread", "digest"]).dropDuplicates(["spread", "digest"])
+    sets = texts.select("node", shingle_set(F.col("text")).alias("set")).checkpoint()
     central = F.max(F.struct("weight", (-F.col("first")).alias("first")))["first"]
     pairs = shared.filter("node != first").groupBy("node").agg((-central).alias("a")).select("a", F.col("node").alias("b"))
-    links = _links(pairs, texts)
+    links = _links(pairs, sets)
     merged = lambda found: connected_components(found.select(F.col("a").alias("node1"), F.col("b").alias("node2")))
     classes = merged(links)
     known_class = shared.join(classes, "node", "left").select("key", "n", "node", F.coalesce("cluster", "node").alias("class")).checkpoint()
-    new = _links(_small_pairs(known_class), texts).unionByName(_large_links(known_class, texts))
-    same = equal.filter("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    if new.limit(1).count() or same.join(nodes.select(F.col("node").alias("b")), "b", "left_semi").limit(1).count():
-        # A doc_id with several texts joins their classes.
-        classes = merged(links.unionByName(new).unionByName(same))
-    found = equal.select("doc_id", "node").distinct().join(classes, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("cluster", "node")).alias("class"))
-    out = rows.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
-    return out.withColumn("kept", F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)))
+    new = _links(_small_pairs(known_class), sets).unionByName(_large_links(known_class, sets))
+    if new.limit(1).count():
+        classes = merged(links.unionByName(new))
+    found = equal.join(classes, "node", "left").select("doc_id", "digest", "row", F.coalesce("cluster", "node").alias("class")).checkpoint()
+    out = found.join(found.groupBy("class").agg(least.alias("first")), "class").select(
+        "doc_id", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"), "digest")
+    return out.unionByName(rows.filter(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"), "digest"))

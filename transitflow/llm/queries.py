@@ -87,7 +87,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near-duplicates, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
