@@ -85,6 +85,13 @@ def test_credentials_link_by_distance_wherever_they_stand(spark):
         assert len(r.credentials) == (2 if gap <= 400 else 1), (before, gap, pair)
 
 
+def test_logins_may_begin_with_a_sign(spark):
+    # Made-up credentials.
+    texts = [f"account: {sign}4917012345678 wJalrXUtnFEMIK7MDENGbPxRfiCYEX9" for sign in "+@.-_4"]
+    got = credentials.find_credentials(rows(spark, *texts)).collect()
+    assert all([s.kind for s in r.credentials] == ["login", "opaque"] for r in got)
+
+
 def test_text_statistics_match_plain_python(spark):
     block = "one two three four five six seven eight nine"
     texts = [None, "", " \n\t", "a b", f"{block} x {block}", f"{block}\n{block}\n\nz", "la " * 40, "#a $b c | <d>", "É! É!\x0b!", "w " * 5000]

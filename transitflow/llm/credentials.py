@@ -38,7 +38,7 @@ WEAK = {
 }
 KINDS = (*BASE, *WEAK)
 # Something every text with a span contains; most texts stop here.
-ANY = rf"(?i:password|passwd|secret|token|api_?key|(?:user(?:name)?|login|account|client_?id){GIVEN}\w)|AKIA|[0-9a-f]{{24}}"
+ANY = rf"(?i:password|passwd|secret|token|api_?key|(?:user(?:name)?|login|account|client_?id){GIVEN}[A-Za-z0-9_.@+-])|AKIA|[0-9a-f]{{24}}"
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
