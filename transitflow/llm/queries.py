@@ -9,7 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import byte_bpe, credentials, decision_rules, decontamination, language_filters, markov_lm, near_duplicates, shards, token_files
+from transitflow.llm import (byte_bpe, credentials, decision_rules, decontamination, language_filters, markov_lm, near_duplicates, shards, token_files,
+                             vector_codes, web_archive)
 from transitflow.session import checkpoint_dir
 
 
@@ -94,3 +95,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a hidden Markov model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return markov_lm.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as the numbers of eight codebook entries, with its error and that of its label."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"), "embedding", "vec_id")
+    found = vector_codes.with_label_error(coded, "label", "vec_id")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written as WARC files and read back: what each record holds or refers to."""
+    path = f"{checkpoint_dir(spark)}/pages-{uuid4().hex}"
+    web_archive.write_archives(_table(spark, folder, "pages"), path)
+    read = web_archive.read_records(web_archive.read_index(spark, path))
+    return read.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
