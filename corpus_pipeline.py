@@ -50,9 +50,9 @@ def blot_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
-    ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    whole = byte_bpe.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", whole.alias("restored"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    whole = F.col("t.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "lang", "source", F.size("t.ids").cast("long").alias("n_tokens"), "t.ids", whole.alias("restored"))
 
 
 STAGES = [

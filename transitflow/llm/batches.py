@@ -63,16 +63,20 @@ class PieceIds(dict):
     """Token ids (as bytes) of the distinct pieces of text seen so far.
 
     Texts repeat their words, so a task encodes each distinct piece once and then looks it
-    up. The table is emptied when it passes ``limit`` entries, which bounds its memory and
+    up. The table is emptied when it passes ``limit`` bytes, which bounds its memory and
     costs only repeated work.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 300_000):
-        self.encode, self.limit = encode, limit
+    ENTRY = 180  # bytes that an entry takes beside its piece and ids
+
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 48 << 20):
+        self.encode, self.limit, self.held = encode, limit, 0
 
     def of(self, texts: list[list]) -> list[bytes]:
-        if len(self) > self.limit:
+        if self.held > self.limit:
             self.clear()
+            self.held = 0
         new = list({p for pieces in texts for p in pieces if p not in self})
         self.update(zip(new, self.encode(new)))
+        self.held += sum(self.ENTRY + len(p) + len(self[p]) for p in new)
         return [b"".join(map(self.__getitem__, pieces)) for pieces in texts]

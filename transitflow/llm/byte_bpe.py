@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -134,11 +134,12 @@ class Codec:
                 at, k = ends[k], k + 1
             yield b"".join(out)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return int_lists(ids for part in text_slices(texts) for ids in self.pieces.of([COARSE.findall((t or b"").decode()) for t in part]))
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        return self.pieces.of([COARSE.findall((t or b"").decode()) for t in texts])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(self.tokens.__getitem__, row.cast("i"))) for row in list_bytes(ids)], pa.binary())
+    def decode(self, rows: Iterable[bytes | memoryview]) -> list[bytes]:
+        return [b"".join(map(self.tokens.__getitem__, memoryview(row).cast("B").cast("i"))) for row in rows]
 
 
 @lru_cache(maxsize=2)
@@ -157,18 +158,36 @@ def encode(text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield codec(rank_file).encode(texts)
+            for part in text_slices(texts):
+                yield int_lists(codec(rank_file).encode(part))
 
     return token_ids(text)
 
 
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """A struct of ``ids``, the same ids ``packed`` as little-endian 32-bit integers, and the bytes ``decoded`` from them.
+
+    One step in Python does what ``encode``, ``id_bytes`` and ``decode`` do in three.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, packed: binary, decoded: binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts):
+                rows = codec(rank_file).encode(part)
+                yield pa.StructArray.from_arrays([int_lists(rows), pa.array(rows, pa.binary()), pa.array(codec(rank_file).decode(rows), pa.binary())],
+                                                 ["ids", "packed", "decoded"])
+
+    return both_ways(text)
+
+
 def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that token ids stand for; for ids from ``encode``, the UTF-8 text. Null gives no bytes."""
 
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            yield codec(rank_file).decode(rows)
+            yield pa.array(codec(rank_file).decode(list_bytes(rows)), pa.binary())
 
     return token_bytes(ids)
 

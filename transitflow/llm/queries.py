@@ -55,9 +55,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded as byte-level BPE ids and decoded again, as counts and hashes."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(byte_bpe.id_bytes("ids"), 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    return coded.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"), F.sha2("t.packed", 256).alias("ids_sha256"),
+                        F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
