@@ -218,7 +218,11 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     known = labels.filter(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 0).alias("bad"))
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("bad", text_statistics(F.col("text")).alias("s"))
+    # The chosen labels are bounded by max_rows. What is measured is stored before it is filtered, or
+    # the filter would move below the join and measure all texts.
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.select("bad", text_statistics(F.col("text")).alias("s")).checkpoint()
     rows = rows.filter(~base_failed(F.col("s")))
     return learn_decision_list(rows.select("bad", *[c.alias(f) for f, c in quality_features(F.col("s")).items()]), "bad")
 

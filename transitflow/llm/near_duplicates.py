@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm.batches import PieceIds, gram_hashes, split_words, text_slices
+from transitflow.llm.joins import join_groups
 from transitflow.operators.graph import connected_components
 from transitflow.session import checkpoint_dir
 
@@ -248,7 +249,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = rows.filter(F.col("text").isNotNull())
     signed = known.select("doc_id", "digest", band_keys(F.col("text")).alias("keys"), F.monotonically_increasing_id().alias("row")).checkpoint()
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    equal = signed.join(signed.groupBy("digest").agg(least["row"].alias("node")), "digest").checkpoint()
+    copied = signed.groupBy("digest").agg(least["row"].alias("node"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+    equal = join_groups(signed, copied, ["digest"], F.col("row"), "left").withColumn("node", F.coalesce("node", "row")).checkpoint()
     nodes = equal.filter("row = node")
 
     shared = _shared_buckets(nodes.select("node", F.explode("keys").alias("key"))).checkpoint()
@@ -267,6 +269,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if new.limit(1).count():
         classes = merged(links.unionByName(new))
     found = equal.join(classes, "node", "left").select("doc_id", "digest", "row", F.coalesce("cluster", "node").alias("class")).checkpoint()
-    out = found.join(found.groupBy("class").agg(least.alias("first")), "class").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"), "digest")
+    joint = found.groupBy("class").agg(least.alias("first"), F.count("*").alias("members")).filter("members > 1").drop("members")
+    out = join_groups(found, joint, ["class"], F.col("row"), "left").select(
+        "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"), "digest")
     return out.unionByName(rows.filter(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("kept"), "digest"))
