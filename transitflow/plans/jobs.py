@@ -162,6 +162,19 @@ def write_daily_stop_times(locations: DataFrame, stops: DataFrame, path: str, fi
     return out
 
 
+def write_travel_times(stop_times: DataFrame, path: str, days: list[dt.date]) -> DataFrame:
+    """Add the travel-time distributions of service days ``days`` to the table at ``path``; other days' files stay untouched.
+
+    ``stop_times`` may hold more days. A day that is already there is replaced, so days can be
+    added in any order, or twice. Returns the distribution over all days of the table.
+    """
+    from transitflow.operators.travel_times import all_days, daily_distributions
+
+    out = daily_distributions(stop_times.filter(F.col("service_date").isin(days)))
+    write_intervals(out, path, "service_date", days)
+    return all_days(stop_times.sparkSession.read.schema(out.schema).parquet(path))
+
+
 def refresh_network(tables: dict[str, DataFrame], feed: DataFrame, agency_tag: str) -> dict[str, DataFrame]:
     """All network tables refreshed from one archive of network responses.
 

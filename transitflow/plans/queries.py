@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from transitflow import schemas
 from transitflow.functions.tags import stop_node
-from transitflow.operators import arrivals, lookups, network, parsing, reports, store, trips
+from transitflow.operators import arrivals, forecast, lookups, network, parsing, reports, store, travel_times, trips
 from transitflow.plans import jobs
 from transitflow.session import new_run_dir
 from transitflow.sources.feed import landing_feed, landing_glob, read_feed
@@ -39,6 +39,7 @@ DIRECTION_TAG = "9_0_9"
 WALK_METRES = 250.0
 FIRST_SERVICE_DAY = dt.date(2026, 3, 1)
 LAST_SERVICE_DAY = dt.date(2026, 3, 15)
+FIRST_FORECAST_DAY = dt.date(2026, 3, 12)
 TRIP_LEFT = dt.datetime(2026, 3, 14)
 TRIP_RIGHT = dt.datetime(2026, 3, 15)
 OFFSET_HOURS = 3
@@ -461,6 +462,38 @@ def approx_travel_time_quantiles_query(spark, root):
     return arrivals.travel_time_quantiles(arrivals.segment_travel_times(daily_stop_times_query(spark, root)))
 
 
+def travel_time_distributions_query(spark, root):
+    """Observed travel times by hour in steps of 30 s, between stops and over whole directions, stored by service day."""
+    path = os.path.join(new_run_dir(spark, "travel_times"), "travel_times")
+    days = [FIRST_SERVICE_DAY + dt.timedelta(days=k) for k in range((LAST_SERVICE_DAY - FIRST_SERVICE_DAY).days + 1)]
+    return jobs.write_travel_times(daily_stop_times_query(spark, root), path, days)
+
+
+def network_slowdowns_query(spark, root):
+    """Stretches between stops that took far longer than usual in one hour of a day."""
+    return travel_times.network_slowdowns(daily_stop_times_query(spark, root))
+
+
+def travel_time_densities_query(spark, root):
+    """Smooth curves of the travel times over each whole direction, by hour of the day."""
+    return travel_times.travel_time_densities(travel_times.direction_times(daily_stop_times_query(spark, root)))
+
+
+def increasing_stop_times_query(spark, root):
+    """Stop-time estimates changed as little as possible so that they never decrease along a trip."""
+    return travel_times.increasing_stop_times(daily_stop_times_query(spark, root))
+
+
+def vehicle_bunching_query(spark, root):
+    """Where two vehicles of a direction followed each other closely over three or more stops."""
+    return travel_times.vehicle_bunching(daily_stop_times_query(spark, root))
+
+
+def forecast_travel_times_query(spark, root):
+    """Forecast seconds to the next stop for trips from 2026-03-12 on, learned from the days before."""
+    return forecast.forecast_travel_times(travel_times.stretch_times(daily_stop_times_query(spark, root)), FIRST_FORECAST_DAY)
+
+
 # --- validation --------------------------------------------------------------------------------
 
 def validation_agreement_query(spark, root):

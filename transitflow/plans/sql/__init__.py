@@ -18,4 +18,5 @@ def result_statements() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(_HERE, name), encoding="utf-8") as f:
                 out[name[:-4]] = f.read()
-    return out
+    # Statements about stop times contain the one that estimates them.
+    return {name: text.replace("{daily_stop_times}", out["daily_stop_times"]) for name, text in out.items()}
