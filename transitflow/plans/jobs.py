@@ -31,7 +31,7 @@ from transitflow.operators.parsing import (
     unplaced_configurations,
     vehicle_reports,
 )
-from transitflow.operators.store import apply_retention, dedupe_by_key, reading_day, update_existing, upsert, write_intervals
+from transitflow.operators.store import apply_retention, dedupe_by_key, reading_day, update_existing, upsert, write_intervals, write_table
 
 BOUND_COLUMNS = ["title", "latmin", "latmax", "lonmin", "lonmax"]
 
@@ -191,3 +191,28 @@ def refresh_network(tables: dict[str, DataFrame], feed: DataFrame, agency_tag: s
         "stops": stops,
         "schedules": refresh_schedules(tables["schedules"], feed, routes, agency_tag),
     }
+
+
+def rebuild_network(tables: dict[str, DataFrame], feed: DataFrame, agency_tag: str, folder: str, walk_metres: float) -> dict[str, DataFrame]:
+    """Refresh the network tables, then rebuild connections and the transit graph from them; all are written under ``folder``.
+
+    ``folder`` must not be where ``tables`` are read from. Returns the tables as written.
+    """
+    from transitflow.operators import network
+
+    spark = feed.sparkSession
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{folder}/{name}", reads_target=False)
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    routes = stored("routes", refresh_routes(tables["routes"], feed, agency_tag))
+    out = {
+        "routes": routes,
+        "directions": stored("directions", refresh_directions(tables["directions"], feed, agency_tag)),
+        "stops": stored("stops", refresh_stops(tables["stops"], feed, agency_tag)[0]),
+        "schedules": stored("schedules", refresh_schedules(tables["schedules"], feed, routes, agency_tag)),
+    }
+    out["connections"] = stored("connections", network.stop_connections(out["stops"], agency_tag, walk_metres))
+    out["transit_graph"] = stored("transit_graph", network.transit_graph(out["stops"], out["directions"], out["connections"], agency_tag))
+    return out

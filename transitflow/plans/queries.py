@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from transitflow import schemas
 from transitflow.functions.tags import stop_node
-from transitflow.operators import arrivals, forecast, lookups, network, parsing, reports, store, travel_times, trips
-from transitflow.plans import jobs
+from transitflow.operators import (arrivals, forecast, journeys, lookups, network, parsing, reports, store, timed_arrivals, travel_times,
+                                   trips)
+from transitflow.plans import jobs, nightly
 from transitflow.session import new_run_dir
 from transitflow.sources.feed import landing_feed, landing_glob, read_feed
 from transitflow.sources.tables import load_table, table_path
@@ -598,26 +599,63 @@ def on_time_performance_query(spark, root):
     return arrivals.on_time_performance(schedule_adherence_query(spark, root))
 
 
+def _links(spark, root, by_hour: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored stop times, stops and the links of the network with their observed costs."""
+    stop_times, stops = daily_stop_times_query(spark, root), _t(spark, root, "stops")
+    walks = network.stop_connections(stops, agency(spark, root), WALK_METRES)
+    return stop_times, stops, journeys.network_links(stop_times, arrivals.stop_headways(stop_times), walks, by_hour)
+
+
 def shortest_travel_path_query(spark, root):
-    """Quickest arrival from the first stop of direction 9_0_9 at every node, riding, waiting and walking."""
-    from transitflow.operators import routing
+    """The quickest journey from the first stop of direction 9_0_9 to the last stop of every direction, leg by leg."""
+    _, stops, links = _links(spark, root)
+    placed = stops.filter("tag is not null and stop_along_direction is not null")
+    end = F.struct("stop_along_direction", "tag")
+    ends = placed.groupBy("direction_tag").agg(F.max(end)["tag"].alias("to_stop")).select("to_stop").distinct()
+    start = placed.filter(F.col("direction_tag") == DIRECTION_TAG).agg(F.min(end)["tag"].alias("from_stop"))
+    return journeys.quickest_journey(ends.join(F.broadcast(start)).filter("from_stop != to_stop"), links)
+
+
+def stops_within_reach_query(spark, root):
+    """For every stop and hour of the day, the stops within 30 minutes and the quickest time to each."""
+    _, stops, links = _links(spark, root, by_hour=True)
+    return journeys.stops_within_reach(stops, links)
+
+
+def reroute_around_slowdowns_query(spark, root):
+    """For every slowdown, the time to the end of the line aboard and by the quickest way around."""
+    stop_times, stops, links = _links(spark, root)
+    return journeys.reroutes(travel_times.network_slowdowns(stop_times), stops, journeys.ride_costs(stop_times, []), links)
+
+
+def earliest_arrivals_query(spark, root):
+    """How soon passengers leaving each terminal at each hour could have reached other stops on the vehicles that ran."""
+    stops = _t(spark, root, "stops")
+    walks = network.stop_connections(stops, agency(spark, root), WALK_METRES)
+    first, last = dt.datetime.combine(FIRST_SERVICE_DAY, dt.time()), dt.datetime.combine(LAST_SERVICE_DAY, dt.time(23))
+    return timed_arrivals.earliest_arrivals(daily_stop_times_query(spark, root), stops, walks, first, last)
+
 
+def critical_stops_query(spark, root):
+    """How many of the network's shortest connections run through each stop."""
+    return journeys.critical_stops(_graph(spark, root))
+
+
+# --- whole runs ------------------------------------------------------------------------------
+
+def rebuild_network_query(spark, root):
+    """The transit graph after rebuilding every network table from archived responses."""
+    tables = {name: _t(spark, root, name) for name in ("routes", "directions", "stops")}
+    tables["schedules"] = spark.createDataFrame([], schemas.SCHEDULES)
+    run = new_run_dir(spark, "network")
+    return jobs.rebuild_network(tables, landing_feed(spark, root, "network_feed"), agency(spark, root), run, WALK_METRES)["transit_graph"]
+
+
+def nightly_update_query(spark, root):
+    """Travel-time distributions after taking in the archived polls and redoing the days they touch."""
+    run = nightly.Warehouse(spark, new_run_dir(spark, "nightly"), _t(spark, root, "stops"), FIRST_SERVICE_DAY, LAST_SERVICE_DAY)
+    run.start(_t(spark, root, "vehicle_locations"))
     a = agency(spark, root)
-    stops, directions = _t(spark, root, "stops"), _t(spark, root, "directions")
-    stop_times = daily_stop_times_query(spark, root)
-    travel = arrivals.segment_travel_times(stop_times).groupBy("direction_tag", "from_stop", "to_stop").agg(
-        F.percentile_approx("travel_s", 0.5).alias("seconds")
-    )
-    waits = arrivals.stop_headways(stop_times).filter(F.col("headway_s").isNotNull()).groupBy(
-        "direction_tag", F.col("stop_tag").alias("tag")
-    ).agg((F.percentile_approx("headway_s", 0.5) / 2.0).alias("seconds"))
-    chains = routing.direction_chains(stops, directions, a, travel)
-    conns = network.stop_connections(stops, a, WALK_METRES)
-    walks = conns.select(
-        stop_node(F.col("stop1")).alias("node1"), stop_node(F.col("stop2")).alias("node2"),
-        (F.col("distance_meters") / routing.WALK_MPS).alias("seconds"),
-    ).filter(F.col("node1") != F.col("node2"))
-    source = stops.filter((F.col("direction_tag") == DIRECTION_TAG) & (F.col("stop_along_direction") == 1)).select(
-        stop_node(F.col("tag")).alias("node")
-    )
-    return routing.quickest_routes(chains, walks, waits, source)
+    roster = lookups.active_vehicle_ids(_t(spark, root, "vehicles"), a, AS_OF, RETENTION_DAYS)
+    run.update(jobs.roster_readings(landing_feed(spark, root, "location_feed"), roster, a), AS_OF, RETENTION_DAYS)
+    return run.distributions()
