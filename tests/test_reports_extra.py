@@ -69,9 +69,12 @@ def test_travel_time_quantiles_within_rank_bound(spark, root):
 
 def test_grouped_apply_equals_pandas(spark, root):
     got = {(r["id"], r["date"]): r for r in q.grouped_apply_query(spark, root).collect()}
-    df = pd.read_parquet(vl(root)).dropna(subset=["id", "read_time"])
+    df = pd.read_parquet(vl(root))
+    # Every row reaches a group, also those without an id or a time.
+    assert sum(r["readings"] for r in got.values()) == len(df)
+    df = df.dropna(subset=["id", "read_time"])
     df["date"] = df["read_time"].dt.date
-    assert len(got) == df.groupby(["id", "date"]).ngroups
+    assert sum(None not in key for key in got) == df.groupby(["id", "date"]).ngroups
     for (vid, d), g in df.groupby(["id", "date"]):
         expected = grouped.vehicle_day_profile(g[["id", "key", "read_time", "lat", "lon", "speed_kmhr", "date"]])
         r = got[(vid, d)]
@@ -101,6 +104,20 @@ def test_reading_anomaly_flags(spark):
     assert out == {"v_2": (False, True, False), "v_3": (True, False, True)}
 
 
+def test_anomalies_across_midnight_and_without_id_or_time(spark):
+    late = dt.datetime(2026, 3, 2, 23, 59, 30)
+    rows = [
+        ("1", None, None, 10, 44.0, -79.0, "v", None, "a", late, "v_1"),
+        ("1", None, None, 10, 44.3, -79.0, "v", None, "a", late + dt.timedelta(minutes=1), "v_2"),
+        ("1", None, None, 200, 44.0, -79.0, None, None, "a", late, "n_1"),
+        ("1", None, None, -1, 44.0, -79.0, "v", None, "a", None, "v_"),
+    ]
+    stops = spark.createDataFrame([("s", None, 44.0, -79.0, "1", "d", 1, "s_d", "a")], schemas.STOPS)
+    found = quality.reading_anomalies(spark.createDataFrame(rows, schemas.VEHICLE_LOCATIONS), stops).collect()
+    assert {r["key"]: (r["jump"], r["bad_speed"], r["off_route"]) for r in found} == {
+        "v_2": (True, False, True), "n_1": (False, True, False), "v_": (False, True, False)}
+
+
 def test_schedule_adherence_picks_nearest_time(spark):
     day = dt.date(2026, 3, 3)  # a Tuesday: weekday service
     est = spark.createDataFrame(

@@ -47,21 +47,23 @@ def grouped_apply(
 def vehicle_day_profile(pdf: pd.DataFrame) -> pd.DataFrame:
     """Example aggregation for one vehicle and day: readings, span, distance driven and mean reported speed.
 
-    Distance sums great-circle steps between consecutive readings in time order.
+    Distance sums great-circle steps between consecutive readings in time order. Readings without a
+    time count, but add no span or distance.
     """
     import numpy as np
 
-    pdf = pdf.sort_values(["read_time", "key"])
+    everything = pdf
+    pdf = pdf[pdf["read_time"].notna()].sort_values(["read_time", "key"])
     lat, lon = np.radians(pdf["lat"].to_numpy(float)), np.radians(pdf["lon"].to_numpy(float))
     dlat, dlon = np.diff(lat), np.diff(lon)
     a = np.sin(dlat / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(dlon / 2) ** 2
     step = 2 * 6373.0 * np.arctan2(np.sqrt(np.clip(a, 0, 1)), np.sqrt(np.clip(1 - a, 0, 1)))
     span = (pdf["read_time"].max() - pdf["read_time"].min()).total_seconds() if len(pdf) else 0.0
-    speed = pdf["speed_kmhr"].dropna()
+    speed = everything["speed_kmhr"].dropna()
     return pd.DataFrame({
-        "id": [pdf["id"].iloc[0]],
-        "date": [pdf["date"].iloc[0]],
-        "readings": [int(len(pdf))],
+        "id": [everything["id"].iloc[0]],
+        "date": [everything["date"].iloc[0]],
+        "readings": [int(len(everything))],
         "span_s": [float(span)],
         "distance_km": [float(np.nansum(step))],
         "mean_speed_kmhr": [float(speed.mean()) if len(speed) else float("nan")],

@@ -42,8 +42,9 @@ def reading_anomalies(locations: DataFrame, stops: DataFrame, max_implied_kmhr:
     * ``bad_speed``: reported speed below 0 or above ``max_reported_kmhr``;
     * ``off_route``: no stop of the reading's route within ``max_off_route_m``.
 
-    The previous reading comes from a window per vehicle and day (at most 1,440 keyed
-    readings). The off-route test is a grid anti-join: readings meet only the route's
+    A reading without an id or a time has no previous one and is judged by its speed and
+    position. The previous reading comes from a window per vehicle and day (at most 1,440 keyed
+    readings, and those of the hour before). The off-route test is a grid anti-join: readings meet only the route's
     stops in the 3 x 3 block of cells around them, so no reading is paired with every stop.
     """
     import math
@@ -51,15 +52,18 @@ def reading_anomalies(locations: DataFrame, stops: DataFrame, max_implied_kmhr:
     from transitflow.functions.geo import haversine_m
     from transitflow.operators.network import METRES_PER_DEGREE
 
-    rows = locations.filter(F.col("id").isNotNull() & F.col("read_time").isNotNull()).select(
-        "key", "id", "read_time", "route_tag", "lat", "lon", "speed_kmhr"
-    )
-    w = Window.partitionBy("id", F.to_date("read_time")).orderBy("read_time", "key")
+    rows = locations.select("key", "id", "read_time", "route_tag", "lat", "lon", "speed_kmhr")
+    placed = F.col("id").isNotNull() & F.col("read_time").isNotNull()
+    dated = rows.filter(placed).withColumns({"_day": F.to_date("read_time"), "_earlier": F.lit(False)})
+    # The last hour before midnight also precedes the next day's readings.
+    evening = dated.filter(F.hour("read_time") == 23).withColumns({"_day": F.date_add("_day", 1), "_earlier": F.lit(True)})
+    w = Window.partitionBy("id", "_day").orderBy("read_time", "key")
     prev_lat, prev_lon, prev_t = F.lag("lat").over(w), F.lag("lon").over(w), F.lag("read_time").over(w)
     step_m = haversine_m(prev_lat, prev_lon, F.col("lat"), F.col("lon"))
     step_s = F.timestamp_diff("SECOND", prev_t, F.col("read_time"))
     implied = F.when(step_s >= MIN_JUMP_INTERVAL_S, step_m / step_s * F.lit(3.6))
-    moved = rows.withColumn("implied_kmhr", implied)
+    moved = dated.unionByName(evening).withColumn("implied_kmhr", implied).filter(~F.col("_earlier")).drop("_day", "_earlier")
+    moved = moved.unionByName(rows.filter(~placed).withColumn("implied_kmhr", F.lit(None).cast("double")))
 
     height = max(max_off_route_m / METRES_PER_DEGREE * 1.01, 1e-4)
     # Cell width for latitudes up to 80 degrees; the exact distance test follows.

@@ -573,8 +573,7 @@ def grouped_apply_query(spark, root):
 
     # Send the example aggregation to the Python workers by value, so they need no installed package.
     cloudpickle.register_pickle_by_value(sys.modules[vehicle_day_profile.__module__])
-    rows = _t(spark, root, "vehicle_locations").filter(F.col("id").isNotNull() & F.col("read_time").isNotNull())
-    rows = rows.select("id", "key", "read_time", "lat", "lon", "speed_kmhr", F.to_date("read_time").alias("date"))
+    rows = _t(spark, root, "vehicle_locations").select("id", "key", "read_time", "lat", "lon", "speed_kmhr", F.to_date("read_time").alias("date"))
     sink = os.path.join(new_run_dir(spark, "grouped_apply"), "vehicle_day_profile")
     return grouped_apply(rows, ["id", "date"], vehicle_day_profile, VEHICLE_DAY_PROFILE, sink)
 
