@@ -162,22 +162,55 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert table(spark, ODD).select(language_filters.predict_language(F.col("text"), none).alias("p")).filter("p.lang != 'und'").count() == 0
 
 
-def test_forward_recursion_sums_over_all_paths():
+def test_recursions_sum_over_all_paths(monkeypatch):
+    monkeypatch.setattr(markov_lm, "STRETCH", 2)
     rng, n = np.random.default_rng(2), markov_lm.STATES
-    model = markov_lm.Model(np.full(n, 1 / n), rng.dirichlet(np.ones(n), n), rng.dirichlet(np.ones(markov_lm.SYMBOLS), n).T)
-    texts = [np.array(t) for t in ([3, 1, 0], [0], [5, 5])]
-    paths = lambda t: sum(np.prod([model.start[p[0]], *(model.moves[a, b] for a, b in zip(p, p[1:])), *(model.emits[x, s] for x, s in zip(t, p))])
-                          for p in np.ndindex(*[n] * len(t)))
-    assert np.allclose(markov_lm.log_likelihoods(model, texts), [math.log(paths(t)) for t in texts])
+    model = markov_lm.Model(rng.dirichlet(np.ones(n)), rng.dirichlet(np.ones(n), n), rng.dirichlet(np.ones(7), n).T)
+    texts = [np.array(t) for t in ([3, 1, 0], [0], [5, 5, 2, 6, 0])]
+    starts, moves, emits, logs = np.zeros(n), np.zeros((n, n)), np.zeros((7, n)), []
+    for t in texts:
+        paths = {p: np.prod([model.start[p[0]], *(model.moves[a, b] for a, b in zip(p, p[1:])), *(model.emits[x, s] for x, s in zip(t, p))])
+                 for p in np.ndindex(*[n] * len(t))}
+        logs.append(math.log(sum(paths.values())))
+        for p, chance in paths.items():
+            share = chance / math.exp(logs[-1])
+            starts[p[0]] += share
+            for a, b in zip(p, p[1:]):
+                moves[a, b] += share
+            for x, s in zip(t, p):
+                emits[x, s] += share
+    assert np.allclose(markov_lm.log_likelihoods(model, texts), logs)
+    for got, true in zip(markov_lm.expected_counts(model, texts), (starts, moves, emits)):
+        assert np.allclose(got, true)
 
 
 def test_language_model_learns(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").unionByName(table(spark, ODD))
-    got = markov_lm.score_texts(docs, F.col("doc_id") % 5 == 0)
-    rows = got.collect()
-    assert len(rows) == docs.count() and all(math.isfinite(r.score) and r.score < 0 for r in rows)
-    held = [r for r in rows if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    seen = Counter(w for r in docs.filter("doc_id % 5 != 0").collect() for w in [*markov_lm.tokens((r.text or "").encode()), b""])
-    assert rows[0].train_tokens == sum(seen.values())
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").unionByName(table(spark, ODD).withColumn("doc_id", -1 - F.col("doc_id")))
+    texts = {r.doc_id: [*markov_lm.tokens((r.text or "").encode()), b""] for r in docs.collect()}
+    seen = Counter(w for i, words in texts.items() if i % 5 for w in words)
+    total, distinct = sum(seen.values()), len(seen)
+    scores = []
+    for most in (2000, markov_lm.LISTED):
+        rows = markov_lm.score_texts(docs, F.col("doc_id") % 5 == 0, most).collect()
+        assert len(rows) == len(texts) and all(math.isfinite(r.score) and r.score < 0 for r in rows)
+        for r in rows:
+            words = texts[r.doc_id]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), total)
+            assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in words), rel_tol=1e-9)
+        held = [r for r in rows if r.held_out]
+        scores.append(sum(r.score for r in held))
+        assert scores[-1] > sum(r.base_score for r in held)
+    assert abs(scores[0] / scores[1] - 1) < 0.05
     assert markov_lm.score_texts(table(spark, ODD), F.lit(True)).count() == len(ODD)
+
+
+def test_word_emissions_of_an_ending_sum_to_its_own():
+    rng, n = np.random.default_rng(3), markov_lm.STATES
+    expected = rng.dirichlet(np.ones(n), 9) * np.arange(1, 10)[:, None]
+    totals, sizes = np.zeros((markov_lm.ENDINGS, n)), np.ones(markov_lm.ENDINGS)
+    totals[4], sizes[4] = expected.sum(0), 1 + 45 + 9
+    model = markov_lm.Model(np.full(n, 1 / n), np.eye(n), rng.dirichlet(np.ones(markov_lm.FIRST_WORD), n).T)
+    v = markov_lm.Vocabulary((), np.zeros(0), 1, 46, 10, sizes)
+    unseen = np.zeros((1, n))
+    all_words = markov_lm.word_emissions(model, v, totals, np.full(10, 4), np.concatenate([expected, unseen]))
+    assert np.allclose(all_words.sum(0), model.emits[5])

@@ -1,15 +1,14 @@
 """A hidden Markov language model: train on one part of a corpus, score all of it.
 
 Tokens are lower-cased words and one end per text. The most frequent words are symbols of
-their own; every other word is the symbol of its ending plus a choice among the words
-with that ending, drawn by smoothed counts. That choice does not depend on the hidden
-state, so a text's probability is exactly the symbols' probability, by the scaled forward
-recursion over the whole text, times the choices.
-
-Baum-Welch runs over all training texts: each task adds up expected counts of its texts, cut
-into stretches of 64 tokens, Spark sums them by symbol, and the driver turns one bounded
-table of sums into the next model. The driver and the executors hold a fixed number of
-frequent words; counts of all others stay distributed and reach the texts by a join.
+their own; every other word is first the symbol of its ending. Baum-Welch runs over whole
+training texts with these symbols: each task adds up expected counts, Spark sums them by
+symbol, and the driver turns one bounded table of sums into the next model.
+
+A last pass gives every other word of the training texts its own expected count in each
+state. These counts are a distributed table that grows with the vocabulary and reaches the
+texts by a join. With them, each word has emissions of its own, and a text's probability
+is exactly what the scaled forward recursion over the whole text gives.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +31,13 @@ from transitflow.session import checkpoint_dir
 
 STATES = 6
 ROUNDS = 3
-LISTED = 1 << 17  # words whose counts every executor holds
-OWN_SYMBOL = 1 << 14  # of these, words that are symbols
+LISTED = 1 << 16  # words that every executor holds as symbols; all others are joined
 ENDINGS = 256
-SYMBOLS = 1 + OWN_SYMBOL + ENDINGS
-STRETCH = 64
+FIRST_WORD = 1 + ENDINGS  # symbols: the end, the endings, then the listed words
+STRETCH = 32
 FLUSH = 300_000
 LOG10 = np.log(10)
+STATE_NAMES = [f"s{i}" for i in range(STATES)]
 
 
 def _ending(word: bytes) -> int:
@@ -82,60 +82,62 @@ class Vocabulary:
     end_count: int
     total: int  # tokens in training
     distinct: int
-    ending_logs: np.ndarray  # log10 of the smoothed size of each ending's words without an own symbol
+    ending_sizes: np.ndarray  # smoothed number of tokens of each ending's words that are not listed
 
     @property
     def base_log(self) -> float:
         return float(np.log10(self.total + self.distinct + 1))
 
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Read the bounded tables that tasks need from ``count_words``."""
-    words = counts.filter(F.length("word") > 0)
-    listed = words.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
+def vocabulary(counts: DataFrame, most: int = LISTED) -> Vocabulary:
+    """Read the bounded tables that tasks need from ``count_words``, with at most ``most`` words.
+
+    Words are listed by levels of their count, so that no task has to rank them.
+    """
+    words = counts.filter(F.length("word") > 0).withColumn("level", F.floor(F.log("n") * 64))
+    levels = sorted(words.groupBy("level").count().collect(), reverse=True)
+    listed_levels = [r["level"] for r, held in zip(levels, np.cumsum([r["count"] for r in levels])) if held <= most]
+    listed = words.filter(F.col("level") >= min(listed_levels)) if listed_levels else words.limit(0)
+    listed = listed.select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.length("word") == 0, F.col("n")))).first()
-    sizes = np.zeros(ENDINGS)
+    sizes = np.ones(ENDINGS)
     for ending, n, distinct in words.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        sizes[ending] = n + distinct
-    top = tuple(w.as_py() for w in listed["word"])
-    n = listed["n"].to_numpy().astype(np.int64)
-    np.subtract.at(sizes, [_ending(w) for w in top[:OWN_SYMBOL]], n[:OWN_SYMBOL] + 1)
-    return Vocabulary(top, n, totals[2] or 0, totals[0] or 0, totals[1], np.log10(sizes + 1))
+        sizes[ending] += n + distinct
+    top, n = tuple(listed["word"].to_pylist()), listed["n"].to_numpy().astype(np.int64)
+    np.subtract.at(sizes, np.fromiter(map(_ending, top), np.int64, len(top)), n + 1)
+    return Vocabulary(top, n, totals[2] or 0, totals[0] or 0, totals[1], sizes)
 
 
 class _Reader:
     """Texts to symbols, with the sums that need no join."""
 
     def __init__(self, v: Vocabulary):
-        self.v, self.places = v, {w: i for i, w in enumerate(v.words)}
-        own = np.arange(len(v.words))
-        self.symbols = np.where(own < OWN_SYMBOL, own + 1, 1 + OWN_SYMBOL + np.fromiter(map(_ending, v.words), np.int64, len(own)))
-        self.logs = np.log10(v.counts + 1.0)
-        # What a listed word without a symbol adds to the model's score.
-        self.choice = np.where(own < OWN_SYMBOL, 0.0, self.logs - v.ending_logs[np.maximum(self.symbols - 1 - OWN_SYMBOL, 0)])
+        self.v, self.places, self.logs = v, {w: i for i, w in enumerate(v.words)}, np.log10(v.counts + 1.0)
 
     def read(self, text: bytes | None) -> dict:
         words = tokens(text)
-        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        listed, other = at[at >= 0], [words[i] for i in np.flatnonzero(at < 0).tolist()]
-        symbols = np.zeros(len(words) + 1, np.uint16)
-        symbols[:-1][at >= 0] = self.symbols[listed]
-        endings = np.fromiter(map(_ending, other), np.int64, len(other))
-        symbols[:-1][at < 0] = 1 + OWN_SYMBOL + endings
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int32, len(words))
+        others: dict[bytes, int] = {}
+        codes = np.zeros(len(words) + 1, np.int32)
+        codes[:-1] = at + FIRST_WORD
+        missing = np.flatnonzero(at < 0)
+        codes[missing] = [-1 - others.setdefault(words[i], len(others)) for i in missing.tolist()]
+        listed = at[at >= 0]
         return {
-            "symbols": symbols.tobytes(), "n_tokens": len(symbols), "n_known": len(listed) + (self.v.end_count > 0),
-            "base": float(self.logs[listed].sum() + np.log10(self.v.end_count + 1.0) - len(symbols) * self.v.base_log),
-            "choice": float(self.choice[listed].sum() - self.v.ending_logs[endings].sum()),
-            "others": [{"word": w, "n": n} for w, n in Counter(other).items()],
+            "codes": codes.tobytes(), "endings": bytes(map(_ending, others)), "others": list(others),
+            "n_tokens": len(codes), "n_known": len(listed) + (self.v.end_count > 0),
+            "base": float(self.logs[listed].sum() + np.log10(self.v.end_count + 1.0) - len(codes) * self.v.base_log),
         }
 
 
-READ = pa.struct([("symbols", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("choice", pa.float64()),
-                  ("others", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
+READ = pa.struct([("codes", pa.binary()), ("endings", pa.binary()), ("others", pa.list_(pa.binary())),
+                  ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64())])
 
 
 def _read(text: Column, shared) -> Column:
-    @F.arrow_udf("struct<symbols:binary,n_tokens:long,n_known:long,base:double,choice:double,others:array<struct<word:binary,n:long>>>")
+    """Each text's ``codes``: symbols, or -1 - k for the k-th of its ``others``, the distinct words that are not listed."""
+
+    @F.arrow_udf("struct<codes:binary,endings:binary,others:array<binary>,n_tokens:long,n_known:long,base:double>")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _Reader(shared.value)
         for texts in batches:
@@ -144,11 +146,24 @@ def _read(text: Column, shared) -> Column:
     return read(text)
 
 
+def _codes(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), np.int32) for x in column]
+
+
+def _symbols(codes: pa.Array, endings: pa.Array) -> list[np.ndarray]:
+    """The texts with every word that is not listed as the symbol of its ending."""
+    found = []
+    for text, ends in zip(_codes(codes), endings):
+        own = np.frombuffer(ends.as_py(), np.uint8)
+        found.append(np.where(text < 0, 1 + own[np.maximum(-1 - text, 0)].astype(np.int32), text) if len(own) else text)
+    return found
+
+
 @dataclass(frozen=True)
 class Model:
     start: np.ndarray  # STATES
     moves: np.ndarray  # STATES x STATES
-    emits: np.ndarray  # SYMBOLS x STATES, each column sums to 1
+    emits: np.ndarray  # symbols x STATES, each column sums to 1
 
 
 def first_model(v: Vocabulary) -> Model:
@@ -157,123 +172,208 @@ def first_model(v: Vocabulary) -> Model:
     States that last pick up what neighbouring words have in common, such as their language.
     """
     noise = np.random.default_rng(7)
-    share = np.full(SYMBOLS, 1.0)
-    share[0] += v.end_count
-    share[1:1 + len(v.counts[:OWN_SYMBOL])] += v.counts[:OWN_SYMBOL]
-    share[1 + OWN_SYMBOL:] += 10 ** v.ending_logs
-    emits = share[:, None] * noise.uniform(0.2, 1.8, (SYMBOLS, STATES))
+    share = np.concatenate([[v.end_count + 1.0], v.ending_sizes, v.counts + 1.0])
+    emits = share[:, None] * noise.uniform(0.2, 1.8, (len(share), STATES))
     moves = noise.uniform(0.5, 1.5, (STATES, STATES)) + 50 * np.eye(STATES)
     return Model(np.full(STATES, 1 / STATES), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
 
-def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over the texts' stretches."""
-    stretches = sorted((t[i:i + STRETCH] for t in texts for i in range(0, len(t), STRETCH)), key=len, reverse=True)
-    starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((SYMBOLS, STATES))
-    for k in range(0, len(stretches), 8192):
-        part = stretches[k:k + 8192]
-        sizes = np.fromiter(map(len, part), np.int64, len(part))
-        grid = np.zeros((sizes[0], len(part)), np.int64)
-        for i, s in enumerate(part):
-            grid[: len(s), i] = s
-        live = [(sizes > t).sum() for t in range(sizes[0])]
-        seen = [model.emits[grid[t, :n]] for t, n in enumerate(live)]
-        forward, scales = [], []
-        for t, n in enumerate(live):
-            a = (model.start if not t else forward[-1][:n] @ model.moves) * seen[t]
-            scales.append(a.sum(1, keepdims=True))
-            forward.append(a / scales[-1])
-        back = np.ones((0, STATES))
-        for t in range(len(live) - 1, -1, -1):
-            back = np.concatenate([back, np.ones((live[t] - len(back), STATES))])
-            state = forward[t] * back
-            for s in range(STATES):
-                emits[:, s] += np.bincount(grid[t, : live[t]], state[:, s], SYMBOLS)
-            if t:
-                ahead = seen[t] * back / scales[t]
-                moves += forward[t - 1][: live[t]].T @ ahead * model.moves
-                back = ahead @ model.moves.T
-            else:
-                starts += state.sum(0)
-    return starts, moves, emits
+class _Lined:
+    """Texts side by side, longest first, so that one step takes the next token of all that are left."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        sizes = np.array([len(texts[i]) for i in self.order])
+        self.flat, self.first = np.concatenate([texts[i] for i in self.order]), np.cumsum(sizes) - sizes
+        self.live = (len(texts) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")).tolist()
+
+    def places(self, t: int) -> np.ndarray:
+        return self.first[: self.live[t]] + t
+
+
+def _forward(model: Model, state: np.ndarray | None, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next scaled forward state, and its scale."""
+    state = (model.start if state is None else state[: len(seen)] @ model.moves) * seen
+    scale = state.sum(1, keepdims=True)
+    return state / scale, scale
 
 
 def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each whole symbol sequence, by the scaled forward recursion."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    sizes = np.array([len(texts[i]) for i in order])
-    flat, first = np.concatenate([texts[i] for i in order]).astype(np.int64), np.cumsum(sizes) - sizes
-    total, state = np.zeros(len(texts)), np.broadcast_to(model.start, (len(texts), STATES))
-    live = len(texts) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
-    for t, n in enumerate(live.tolist()):
-        state = (state[:n] @ model.moves if t else state) * model.emits[flat[first[:n] + t]]
-        scale = state.sum(1)
-        total[:n] += np.log(scale)
-        state = state / scale[:, None]
+    lined, total, state = _Lined(texts), np.zeros(len(texts)), None
+    for t, n in enumerate(lined.live):
+        state, scale = _forward(model, state, model.emits[lined.flat[lined.places(t)]])
+        total[:n] += np.log(scale[:, 0])
     out = np.empty(len(texts))
-    out[order] = total
+    out[lined.order] = total
     return out
 
 
+def state_shares(model: Model, lined: _Lined, starts: np.ndarray, moves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of ``lined.flat`` and the probability of each state there, given the whole text; every place comes once.
+
+    Adds expected starts and moves to ``starts`` and ``moves``. Forward states are held at the
+    start of each stretch only and worked out again on the way back, which bounds the memory
+    that long texts need.
+    """
+    held, state = [], None
+    for t in range(len(lined.live)):
+        if t % STRETCH == 0:
+            held.append(state)
+        state, _ = _forward(model, state, model.emits[lined.flat[lined.places(t)]])
+    back = np.ones((0, STATES))
+    for k in reversed(range(len(held))):
+        state, steps = held[k], []
+        for t in range(k * STRETCH, min((k + 1) * STRETCH, len(lined.live))):
+            before, seen = state, model.emits[lined.flat[lined.places(t)]]
+            state, scale = _forward(model, before, seen)
+            steps.append((t, before, state, seen, scale))
+        places, shares = [], []
+        for t, before, state, seen, scale in reversed(steps):
+            back = np.concatenate([back, np.ones((len(state) - len(back), STATES))])
+            places.append(lined.places(t))
+            shares.append(state * back)
+            if before is None:
+                starts += shares[-1].sum(0)
+            else:
+                ahead = seen * back / scale
+                moves += before[: len(state)].T @ ahead * model.moves
+                back = ahead @ model.moves.T
+        yield np.concatenate(places), np.concatenate(shares)
+
+
+def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions over whole texts."""
+    starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emits)
+    if texts:
+        lined = _Lined(texts)
+        for places, shares in state_shares(model, lined, starts, moves):
+            for s in range(STATES):
+                emits[:, s] += np.bincount(lined.flat[places], shares[:, s], len(emits))
+    return starts, moves, emits
+
+
 def train(read: DataFrame, v: Vocabulary, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all rows of ``read`` (symbols)."""
+    """Baum-Welch over all rows of ``read`` (codes, endings)."""
     model, spark = first_model(v), read.sparkSession
-    names = [f"s{i}" for i in range(STATES)]
+    size = len(model.emits)
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((SYMBOLS + STATES + 1, STATES))
+            sums = np.zeros((size + STATES + 1, STATES))
             for batch in batches:
-                starts, moves, emits = expected_counts(shared.value, [np.frombuffer(x.as_py(), np.uint16) for x in batch["symbols"]])
-                sums += np.concatenate([emits, moves, starts[None]])
+                starts, moves, emits = expected_counts(shared.value, _symbols(batch["codes"], batch["endings"]))
+                sums[:size] += emits
+                sums[size:-1] += moves
+                sums[-1] += starts
             rows = np.flatnonzero(sums.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *[pa.array(sums[rows, i]) for i in range(STATES)]], ["row", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *[pa.array(sums[rows, i].astype(np.float32)) for i in range(STATES)]], ["row", *STATE_NAMES])
 
-        found = read.select("symbols").mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names))
-        table = found.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
-        sums = np.zeros((SYMBOLS + STATES + 1, STATES))
-        sums[table["row"].to_numpy()] = np.stack([table[n].to_numpy() for n in names], 1)
-        emits, moves, starts = sums[:SYMBOLS] + 0.01, sums[SYMBOLS:-1] + 0.01, sums[-1] + 0.01
+        found = read.select("codes", "endings").mapInArrow(expect, "row long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
+        table = found.groupBy("row").agg(*[F.sum(n).alias(n) for n in STATE_NAMES]).toArrow()
+        sums = np.zeros((size + STATES + 1, STATES))
+        sums[table["row"].to_numpy()] = np.stack([table[n].to_numpy() for n in STATE_NAMES], 1)
+        emits, moves, starts = sums[:size] + 0.01, sums[size:-1] + 0.01, sums[-1] + 0.01
         model = Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
         shared.unpersist()
     return model
 
 
-def _likelihood(symbols: Column, shared) -> Column:
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            yield pa.array(log_likelihoods(shared.value, [np.frombuffer(x.as_py(), np.uint16) for x in rows]) / LOG10 if len(rows) else [], pa.float64())
-
-    return score(symbols)
+def count_states(read: DataFrame, shared) -> DataFrame:
+    """``word``, ``ending``, count ``n`` and expected count in each state of all words of ``read`` that are not listed."""
 
-
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["others"].flatten().dictionary_encode()
+            if not len(words):
+                continue
+            ids, begin = words.indices.to_numpy(), np.cumsum([0, *batch["others"].value_lengths().to_pylist()])
+            lined = _Lined(_symbols(batch["codes"], batch["endings"]))
+            codes = _codes(batch["codes"])
+            # The word at each place, or -1 where it is listed.
+            at = np.concatenate([np.where(codes[i] < 0, ids[np.clip(begin[i] - 1 - codes[i], 0, len(ids) - 1)], -1) for i in lined.order])
+            found = [(at[places][own], shares[own].astype(np.float32)) for places, shares in state_shares(shared.value, lined, np.zeros(STATES), np.zeros((STATES, STATES)))
+                     if (own := at[places] >= 0).any()]
+            keys, shares = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+            sums = [pa.array(np.bincount(keys, shares[:, s]).astype(np.float32)) for s in range(STATES)]
+            names = words.dictionary
+            yield pa.RecordBatch.from_arrays([names, pa.array(map(_ending, names.to_pylist()), pa.int32()), pa.array(np.bincount(keys)), *sums], ["word", "ending", "n", *STATE_NAMES])
+
+    found = read.select("codes", "endings", "others").mapInArrow(count, "word binary, ending int, n long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
+    return found.groupBy("word", "ending").agg(F.sum("n").alias("n"), *[F.sum(n).cast("float").alias(n) for n in STATE_NAMES])
+
+
+def word_emissions(model: Model, v: Vocabulary, totals: np.ndarray, endings: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Emissions of words that are not listed, from their endings and expected counts in each state.
+
+    ``totals`` has the sums of those counts by ending. One more token is added to each word,
+    spread over the states as its ending is; an unseen word has only that one.
+    """
+    shares = totals / np.maximum(totals.sum(1, keepdims=True), 1e-300)
+    own = np.divide(expected, shares[endings], out=np.zeros(expected.shape), where=shares[endings] > 0)
+    return model.emits[1 + endings] * (own + 1) / v.ending_sizes[endings][:, None]
+
+
+def _score(codes: Column, endings: Column, found: Column, shared) -> Column:
+    """The number of known words among those not listed, what they add to the base score, and the model's score."""
+
+    @F.arrow_udf("struct<known:long,base:double,score:double>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        model, v, totals = shared.value
+        for codes, endings, found in batches:
+            texts, ends = _codes(codes), [x.as_py() for x in endings]
+            sizes = np.fromiter(map(len, ends), np.int64, len(ends))
+            begin, ends = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ends), np.uint8).astype(np.int64)
+            joined, rows = found.flatten(), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            at = np.repeat(begin, rows) + pc.struct_field(joined, "place").to_numpy(zero_copy_only=False)
+            n, expected = np.zeros(len(ends)), np.zeros((len(ends), STATES))
+            n[at] = pc.struct_field(joined, "n").to_numpy(zero_copy_only=False)
+            for s, name in enumerate(STATE_NAMES):
+                expected[at, s] = pc.struct_field(joined, name).to_numpy(zero_copy_only=False)
+            size = len(model.emits)
+            texts = [np.where(t < 0, size + b - 1 - t, t) for t, b in zip(texts, begin)]
+            times = np.zeros(len(ends))
+            for t in texts:
+                np.add.at(times, t[t >= size] - size, 1)
+            own = Model(model.start, model.moves, np.concatenate([model.emits, word_emissions(model, v, totals, ends, expected)]))
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            sums = lambda values: np.bincount(owner, values, len(texts))
+            yield pa.StructArray.from_arrays([
+                pa.array(sums(times * (n > 0)).astype(np.int64)), pa.array(sums(times * np.log10(n + 1))),
+                pa.array(log_likelihoods(own, texts) / LOG10 if texts else np.zeros(0))], ["known", "base", "score"])
+
+    return score(codes, endings, found)
+
+
+def score_texts(docs: DataFrame, held_out: Column, most: int = LISTED) -> DataFrame:
     """Train on the rows of ``docs`` (doc_id, text) that are not ``held_out`` and score every row.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (smoothed single-word model) and score (the hidden Markov model), both
     log10 probabilities of the whole text. A null or empty text is one end token. Repeated
     rows each get a row. Without training texts every word is unseen and all scores stay
-    finite.
+    finite. ``most`` bounds the words that every executor holds, not those that are learned.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     folder = f"{checkpoint_dir(spark)}/markov-lm-{uuid4().hex}"
     count_words(rows.filter("not held_out")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    v = vocabulary(counts)
+    v = vocabulary(spark.read.parquet(f"{folder}/counts"), most)
     shared = spark.sparkContext.broadcast(v)
     rows.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), _read(F.col("text"), shared).alias("r")).select(
         "doc_id", "held_out", "row", "r.*").write.parquet(f"{folder}/texts")
     read = spark.read.parquet(f"{folder}/texts")
-    model = spark.sparkContext.broadcast(train(read.filter("not held_out"), v))
-    others = read.select("row", F.explode("others").alias("o")).select("row", "o.word", F.col("o.n").alias("times"))
-    found = others.join(counts.select("word", "n"), "word").groupBy("row").agg(
-        F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log"))
-    scored = read.select("row", "doc_id", "held_out", "n_tokens", "n_known", "base", "choice", _likelihood(F.col("symbols"), model).alias("symbols_log"))
-    log = F.coalesce("log", F.lit(0.0))
-    return scored.join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(v.total).cast("long").alias("train_tokens"),
-        (F.col("base") + log).alias("base_score"), (F.col("symbols_log") + F.col("choice") + log).alias("score"))
+    model = train(read.filter("not held_out"), v)
+    count_states(read.filter("not held_out"), spark.sparkContext.broadcast(model)).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    totals = np.zeros((ENDINGS, STATES))
+    for ending, *sums in words.groupBy("ending").agg(*[F.sum(n) for n in STATE_NAMES]).collect():
+        totals[ending] = sums
+    others = read.select("row", F.posexplode("others").alias("place", "word"))
+    found = others.join(words.drop("ending"), "word").groupBy("row").agg(F.collect_list(F.struct("place", "n", *STATE_NAMES)).alias("found"))
+    final = spark.sparkContext.broadcast((model, Vocabulary((), v.counts[:0], v.end_count, v.total, v.distinct, v.ending_sizes), totals))
+    scored = read.drop("others").join(found, "row", "left").withColumn("s", _score(F.col("codes"), F.col("endings"), F.col("found"), final))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("s.known")).alias("n_known"), F.lit(v.total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("s.base")).alias("base_score"), F.col("s.score").alias("score"))
