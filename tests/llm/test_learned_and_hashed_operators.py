@@ -207,10 +207,10 @@ def test_language_model_learns(spark, sf001):
 def test_word_emissions_of_an_ending_sum_to_its_own():
     rng, n = np.random.default_rng(3), markov_lm.STATES
     expected = rng.dirichlet(np.ones(n), 9) * np.arange(1, 10)[:, None]
-    totals, sizes = np.zeros((markov_lm.ENDINGS, n)), np.ones(markov_lm.ENDINGS)
-    totals[4], sizes[4] = expected.sum(0), 1 + 45 + 9
+    shares, sizes = np.zeros((markov_lm.ENDINGS, n)), np.ones(markov_lm.ENDINGS)
+    shares[4], sizes[4] = expected.sum(0) / 45, 1 + 45 + 9
     model = markov_lm.Model(np.full(n, 1 / n), np.eye(n), rng.dirichlet(np.ones(markov_lm.FIRST_WORD), n).T)
     v = markov_lm.Vocabulary((), np.zeros(0), 1, 46, 10, sizes)
     unseen = np.zeros((1, n))
-    all_words = markov_lm.word_emissions(model, v, totals, np.full(10, 4), np.concatenate([expected, unseen]))
+    all_words = markov_lm.word_emissions(model, v, shares, np.full(10, 4), np.concatenate([expected, unseen]))
     assert np.allclose(all_words.sum(0), model.emits[5])

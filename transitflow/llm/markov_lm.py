@@ -37,6 +37,7 @@ FIRST_WORD = 1 + ENDINGS  # symbols: the end, the endings, then the listed words
 STRETCH = 32
 FLUSH = 300_000
 LOG10 = np.log(10)
+STEPS = 1023
 STATE_NAMES = [f"s{i}" for i in range(STATES)]
 
 
@@ -253,6 +254,11 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
     return starts, moves, emits
 
 
+def _rounded(counts: np.ndarray) -> np.ndarray:
+    """Expected counts in steps of 1/256: sums don't depend on the order of tasks, and mostly zeros are shuffled."""
+    return (np.rint(counts * 256) / 256).astype(np.float32)
+
+
 def train(read: DataFrame, v: Vocabulary, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over all rows of ``read`` (codes, endings)."""
     model, spark = first_model(v), read.sparkSession
@@ -267,8 +273,9 @@ def train(read: DataFrame, v: Vocabulary, rounds: int = ROUNDS) -> Model:
                 sums[:size] += emits
                 sums[size:-1] += moves
                 sums[-1] += starts
+            sums = _rounded(sums)
             rows = np.flatnonzero(sums.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *[pa.array(sums[rows, i].astype(np.float32)) for i in range(STATES)]], ["row", *STATE_NAMES])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *[pa.array(sums[rows, i]) for i in range(STATES)]], ["row", *STATE_NAMES])
 
         found = read.select("codes", "endings").mapInArrow(expect, "row long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
         table = found.groupBy("row").agg(*[F.sum(n).alias(n) for n in STATE_NAMES]).toArrow()
@@ -281,7 +288,10 @@ def train(read: DataFrame, v: Vocabulary, rounds: int = ROUNDS) -> Model:
 
 
 def count_states(read: DataFrame, shared) -> DataFrame:
-    """``word``, ``ending``, count ``n`` and expected count in each state of all words of ``read`` that are not listed."""
+    """``word``, ``ending``, count ``n`` and ``states`` of all words of ``read`` that are not listed.
+
+    ``states`` holds the share of each state in the word's count, in steps of 1/1023 and 10 bits each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,21 +306,31 @@ def count_states(read: DataFrame, shared) -> DataFrame:
             found = [(at[places][own], shares[own].astype(np.float32)) for places, shares in state_shares(shared.value, lined, np.zeros(STATES), np.zeros((STATES, STATES)))
                      if (own := at[places] >= 0).any()]
             keys, shares = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-            sums = [pa.array(np.bincount(keys, shares[:, s]).astype(np.float32)) for s in range(STATES)]
+            sums = [pa.array(_rounded(np.bincount(keys, shares[:, s]))) for s in range(STATES)]
             names = words.dictionary
             yield pa.RecordBatch.from_arrays([names, pa.array(map(_ending, names.to_pylist()), pa.int32()), pa.array(np.bincount(keys)), *sums], ["word", "ending", "n", *STATE_NAMES])
 
     found = read.select("codes", "endings", "others").mapInArrow(count, "word binary, ending int, n long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
-    return found.groupBy("word", "ending").agg(F.sum("n").alias("n"), *[F.sum(n).cast("float").alias(n) for n in STATE_NAMES])
+    summed = found.groupBy("word", "ending").agg(F.sum("n").alias("n"), *[F.sum(n).alias(n) for n in STATE_NAMES])
+    total = sum(F.col(n) for n in STATE_NAMES)
+    return summed.select("word", "ending", "n", sum(F.rint(F.col(n) * STEPS / total).cast("long") * (1 << 10 * i) for i, n in enumerate(STATE_NAMES)).alias("states"))
+
+
+def ending_shares(words: DataFrame) -> np.ndarray:
+    """The share of each state in the count of each ending's words, from ``count_states``."""
+    shares = np.zeros((ENDINGS, STATES))
+    sums = [F.sum(F.col("n") * F.shiftright("states", 10 * i).bitwiseAND(F.lit(STEPS))) / F.sum("n") / STEPS for i in range(STATES)]
+    for ending, *found in words.groupBy("ending").agg(*sums).collect():
+        shares[ending] = found
+    return shares
 
 
-def word_emissions(model: Model, v: Vocabulary, totals: np.ndarray, endings: np.ndarray, expected: np.ndarray) -> np.ndarray:
+def word_emissions(model: Model, v: Vocabulary, shares: np.ndarray, endings: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """Emissions of words that are not listed, from their endings and expected counts in each state.
 
-    ``totals`` has the sums of those counts by ending. One more token is added to each word,
-    spread over the states as its ending is; an unseen word has only that one.
+    ``shares`` are those of ``ending_shares``. One more token is added to each word, spread
+    over the states as its ending is; an unseen word has only that one.
     """
-    shares = totals / np.maximum(totals.sum(1, keepdims=True), 1e-300)
     own = np.divide(expected, shares[endings], out=np.zeros(expected.shape), where=shares[endings] > 0)
     return model.emits[1 + endings] * (own + 1) / v.ending_sizes[endings][:, None]
 
@@ -320,23 +340,23 @@ def _score(codes: Column, endings: Column, found: Column, shared) -> Column:
 
     @F.arrow_udf("struct<known:long,base:double,score:double>")
     def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model, v, totals = shared.value
+        model, v, shares = shared.value
         for codes, endings, found in batches:
             texts, ends = _codes(codes), [x.as_py() for x in endings]
             sizes = np.fromiter(map(len, ends), np.int64, len(ends))
             begin, ends = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ends), np.uint8).astype(np.int64)
             joined, rows = found.flatten(), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             at = np.repeat(begin, rows) + pc.struct_field(joined, "place").to_numpy(zero_copy_only=False)
-            n, expected = np.zeros(len(ends)), np.zeros((len(ends), STATES))
+            n, states = np.zeros(len(ends)), np.zeros(len(ends), np.int64)
             n[at] = pc.struct_field(joined, "n").to_numpy(zero_copy_only=False)
-            for s, name in enumerate(STATE_NAMES):
-                expected[at, s] = pc.struct_field(joined, name).to_numpy(zero_copy_only=False)
+            states[at] = pc.struct_field(joined, "states").to_numpy(zero_copy_only=False)
+            expected = n[:, None] * (states[:, None] >> 10 * np.arange(STATES) & STEPS) / STEPS
             size = len(model.emits)
             texts = [np.where(t < 0, size + b - 1 - t, t) for t, b in zip(texts, begin)]
             times = np.zeros(len(ends))
             for t in texts:
                 np.add.at(times, t[t >= size] - size, 1)
-            own = Model(model.start, model.moves, np.concatenate([model.emits, word_emissions(model, v, totals, ends, expected)]))
+            own = Model(model.start, model.moves, np.concatenate([model.emits, word_emissions(model, v, shares, ends, expected)]))
             owner = np.repeat(np.arange(len(texts)), sizes)
             sums = lambda values: np.bincount(owner, values, len(texts))
             yield pa.StructArray.from_arrays([
@@ -367,12 +387,9 @@ def score_texts(docs: DataFrame, held_out: Column, most: int = LISTED) -> DataFr
     model = train(read.filter("not held_out"), v)
     count_states(read.filter("not held_out"), spark.sparkContext.broadcast(model)).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    totals = np.zeros((ENDINGS, STATES))
-    for ending, *sums in words.groupBy("ending").agg(*[F.sum(n) for n in STATE_NAMES]).collect():
-        totals[ending] = sums
     others = read.select("row", F.posexplode("others").alias("place", "word"))
-    found = others.join(words.drop("ending"), "word").groupBy("row").agg(F.collect_list(F.struct("place", "n", *STATE_NAMES)).alias("found"))
-    final = spark.sparkContext.broadcast((model, Vocabulary((), v.counts[:0], v.end_count, v.total, v.distinct, v.ending_sizes), totals))
+    found = others.join(words.drop("ending"), "word").groupBy("row").agg(F.collect_list(F.struct("place", "n", "states")).alias("found"))
+    final = spark.sparkContext.broadcast((model, Vocabulary((), v.counts[:0], v.end_count, v.total, v.distinct, v.ending_sizes), ending_shares(words)))
     scored = read.drop("others").join(found, "row", "left").withColumn("s", _score(F.col("codes"), F.col("endings"), F.col("found"), final))
     return scored.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("s.known")).alias("n_known"), F.lit(v.total).cast("long").alias("train_tokens"),
