@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 import os
+from collections.abc import Iterator
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from transitflow import schemas
 from transitflow.operators import arrivals, grouped, quality, reports
 from transitflow.plans import queries as q
-from transitflow.sources.tables import load_table, scan_table
+from transitflow.sources.tables import jdbc_options, load_table, scan_table
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,12 @@ def test_travel_time_quantiles_within_rank_bound(spark, root):
         assert r["trips"] == len(vals) and _rank_ok(vals, r["p50_s"], 0.5) and _rank_ok(vals, r["p90_s"], 0.9)
 
 
+def _km(lat1, lon1, lat2, lon2):
+    a, b, c, d = map(math.radians, (lat1, lon1, lat2, lon2))
+    h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return 2 * 6373.0 * math.asin(math.sqrt(h))
+
+
 def test_grouped_apply_equals_pandas(spark, root):
     got = {(r["id"], r["date"]): r for r in q.grouped_apply_query(spark, root).collect()}
     df = pd.read_parquet(vl(root))
@@ -76,10 +84,24 @@ def test_grouped_apply_equals_pandas(spark, root):
     df["date"] = df["read_time"].dt.date
     assert sum(None not in key for key in got) == df.groupby(["id", "date"]).ngroups
     for (vid, d), g in df.groupby(["id", "date"]):
-        expected = grouped.vehicle_day_profile(g[["id", "key", "read_time", "lat", "lon", "speed_kmhr", "date"]])
-        r = got[(vid, d)]
-        assert r["readings"] == expected["readings"].iloc[0]
-        assert r["distance_km"] == pytest.approx(expected["distance_km"].iloc[0])
+        r, at = got[(vid, d)], g.sort_values(["read_time", "key"])[["lat", "lon"]].to_numpy()
+        assert r["readings"] == len(g) and r["span_s"] == (g["read_time"].max() - g["read_time"].min()).total_seconds()
+        assert r["distance_km"] == pytest.approx(sum(_km(*a, *b) for a, b in zip(at, at[1:]) if not np.isnan([*a, *b]).any()))
+        assert r["mean_speed_kmhr"] == pytest.approx(g["speed_kmhr"].mean(), nan_ok=True)
+
+
+def test_groups_of_any_size_come_in_ordered_pieces(spark):
+    def check(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, largest, last, ordered = 0, 0, -1, True
+        for p in pieces:
+            rows, largest = rows + len(p), max(largest, len(p))
+            ordered, last = ordered and p["v"].is_monotonic_increasing and p["v"].iloc[0] >= last, p["v"].iloc[-1]
+        yield pd.DataFrame({"rows": [rows], "largest": [largest], "ordered": [ordered]})
+
+    df = spark.range(3_000_000).select(F.when(F.col("id") % 100 == 0, F.col("id") % 7).alias("k"), (F.col("id") * 7919 % 3_000_017).alias("v"))
+    out = grouped.grouped_apply(df, ["k"], check, "rows long, largest long, ordered boolean", order_by=["v"]).collect()
+    assert len(out) == 8 and max(r["rows"] for r in out) == 2_970_000
+    assert all(r["ordered"] and r["largest"] <= 10_000 for r in out)
 
 
 def test_grouped_apply_sink_function(spark):
@@ -148,6 +170,15 @@ def test_scan_table_binds_parameters(spark, root):
     assert df.collect()[0]["n"] == expected
 
 
+def test_database_reads_name_the_table_and_all_bounds():
+    jdbc = {"url": "jdbc:x", "partitionColumn": "n", "lowerBound": 1, "upperBound": 9, "numPartitions": 4}
+    assert jdbc_options("readings", jdbc) == {
+        "url": "jdbc:x", "partitionColumn": "n", "lowerBound": "1", "upperBound": "9", "numPartitions": "4", "fetchsize": "1000", "dbtable": "readings"}
+    assert jdbc_options("readings", {"url": "jdbc:x", "fetchsize": 5})["fetchsize"] == "5"
+    with pytest.raises(ValueError, match="upperBound"):
+        jdbc_options("readings", {k: v for k, v in jdbc.items() if k != "upperBound"})
+
+
 def test_missing_profile_of_empty_table(spark):
     (r,) = reports.missing_data_profile(spark.createDataFrame([], schemas.VEHICLE_LOCATIONS)).collect()
     assert set(r.asDict().values()) == {0}

@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -10,6 +11,7 @@ from transitflow import schemas
 from transitflow.operators import arrivals, ordering, parsing
 from transitflow.operators.store import file_names, reading_day, write_intervals
 from transitflow.plans import jobs
+from transitflow.streaming import tables
 from transitflow.streaming.tables import merge_latest, read_or_empty
 
 STATE = StructType([StructField("id", StringType()), StructField("n", LongType()), StructField("day", StringType())])
@@ -33,6 +35,36 @@ def test_a_write_that_stopped_half_way_loses_nothing(spark, tmp_path):
     assert read_or_empty(spark, path, STATE).count() == 2
 
 
+def test_a_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "readings"), lambda *r: spark.createDataFrame(list(r), STATE)
+    merge = lambda *r: merge_latest(spark, path, rows(*r), "id", ["n"], STATE, "day")
+    merge(("a", 1, "x"), ("b", 1, "y"), ("c", 1, "x"))
+
+    def stop(df, path, *args, **kwargs):  # Spark has deleted the old partition, the new one isn't there yet
+        for file in (tmp_path / "readings" / "day=x").iterdir():
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "write_table", stop)
+        with pytest.raises(InterruptedError):
+            merge(("a", 2, "x"))
+    assert read_or_empty(spark, path, STATE).count() == 1
+    for again in range(2):
+        merge(("a", 2, "x"))
+        assert sorted(tuple(r) for r in read_or_empty(spark, path, STATE).select("id", "n", "day").collect()) == [("a", 2, "x"), ("b", 1, "y"), ("c", 1, "x")]
+    merge(("a", 3, "x"))
+    assert read_or_empty(spark, path, STATE).filter("n = 3").count() == 1
+    assert len(file_names(spark, f"{path}/_pending")) == 1  # the stopped one; finished merges clean up
+
+
+def test_only_the_latest_timetable_of_a_route_counts(spark):
+    rows = spark.createDataFrame([("1", 1, 1, "old"), ("1", 2, 2, "new"), ("1", 2, 2, "new"), ("2", 1, 1, "only"), (None, 1, 1, "none")],
+                                 "route_tag string, last_extracted int, response_id int, stop_tag string")
+    got = arrivals.current_timetables(rows, ["last_extracted", "response_id"]).collect()
+    assert sorted(r["stop_tag"] for r in got) == ["new", "new", "none", "only"]
+
+
 def test_a_rerun_clears_intervals_that_became_empty(spark, tmp_path):
     path, rows = f"{tmp_path}/by day", lambda *days: spark.createDataFrame([(1, d) for d in days], "n int, day date")
     one, two, three = (dt.date(2026, 3, d) for d in (1, 2, 3))

@@ -147,6 +147,16 @@ LATE_S = 300
 MATCH_S = 1800
 
 
+def current_timetables(schedules: DataFrame, version: list[str]) -> DataFrame:
+    """The rows of each route's latest timetable; ``version`` orders the timetables of a route.
+
+    Timetable keys are positional, so rows of an earlier and longer one would otherwise stay in use.
+    """
+    latest = schedules.groupBy(F.col("route_tag").alias("_route")).agg(F.max(F.struct(*version)).alias("_latest"))
+    same = schedules["route_tag"].eqNullSafe(latest["_route"]) & F.struct(*[schedules[c] for c in version]).eqNullSafe(latest["_latest"])
+    return schedules.join(latest, same, "left_semi")
+
+
 def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions: DataFrame) -> DataFrame:
     """Each estimated stop pass against the nearest published time at that stop.
 

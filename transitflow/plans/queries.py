@@ -575,7 +575,7 @@ def grouped_apply_query(spark, root):
     cloudpickle.register_pickle_by_value(sys.modules[vehicle_day_profile.__module__])
     rows = _t(spark, root, "vehicle_locations").select("id", "key", "read_time", "lat", "lon", "speed_kmhr", F.to_date("read_time").alias("date"))
     sink = os.path.join(new_run_dir(spark, "grouped_apply"), "vehicle_day_profile")
-    return grouped_apply(rows, ["id", "date"], vehicle_day_profile, VEHICLE_DAY_PROFILE, sink)
+    return grouped_apply(rows, ["id", "date"], vehicle_day_profile, VEHICLE_DAY_PROFILE, sink, order_by=["read_time", "key"])
 
 
 def reading_anomalies_query(spark, root):
@@ -589,7 +589,8 @@ def schedule_adherence_query(spark, root):
     """Every stored stop estimate against the nearest published time: deviation and status."""
     a = agency(spark, root)
     known = _t(spark, root, "routes").filter(F.col("agency_tag") == a).select(F.col("tag").alias("route_tag"))
-    timetable = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
+    published = parsing.parse_schedules(landing_feed(spark, root, "network_feed"), a).join(known, "route_tag", "left_semi")
+    timetable = arrivals.current_timetables(published, ["last_extracted", "response_id"])
     return arrivals.schedule_adherence(daily_stop_times_query(spark, root), timetable, _t(spark, root, "directions"))
 
 

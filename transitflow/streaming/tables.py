@@ -2,12 +2,19 @@
 
 A table without partitions is small and is kept as versions: every merge writes a new
 ``version=N`` folder from the last complete one, so a stop at any moment loses nothing.
+
+Spark replaces a partition by deleting the old one and moving the new one in, and a stop
+between the two would lose stored rows. A merge therefore first writes the new partitions
+under ``_pending``, which readers ignore, and only then replaces the old ones from there.
+The next merge begins by finishing one that was stopped (``finish_merges``).
+
 Tables are found through Hadoop's file system API, wherever the path points.
 """
 
 from __future__ import annotations
 
 from itertools import groupby
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +24,8 @@ from transitflow.operators.parsing import latest_per_key
 from transitflow.operators.store import file_names, write_intervals, write_table
 
 RANK = "_rank"
+PENDING = "_pending"
+DONE = "_DONE"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -75,6 +84,37 @@ def _as_list(partition_by: str | list[str] | None) -> list[str] | None:
     return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system it is on."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def finish_merges(spark: SparkSession, path: str, partition_by: str | list[str]) -> None:
+    """Put the partitions in place that a stopped merge had written down but perhaps not moved in.
+
+    They hold whole partitions, so doing it twice changes nothing. The stopped run's files stay,
+    marked as done.
+    """
+    for name in file_names(spark, f"{path}/{PENDING}"):
+        written = file_names(spark, f"{path}/{PENDING}/{name}")
+        if "_SUCCESS" in written and DONE not in written:
+            write_table(spark.read.parquet(f"{path}/{PENDING}/{name}"), path, _as_list(partition_by), reads_target=False)
+            mark, system = _file_system(spark, f"{path}/{PENDING}/{name}/{DONE}")
+            system.create(mark).close()
+
+
+def _replace_from_itself(merged: DataFrame, path: str, partition_by: str | list[str]) -> None:
+    """Replace the partitions that ``merged``, which reads the table at ``path``, holds."""
+    spark, pending = merged.sparkSession, f"{path}/{PENDING}/{uuid4().hex}"
+    merged.write.parquet(pending)
+    write_table(spark.read.schema(merged.schema).parquet(pending), path, _as_list(partition_by), reads_target=False)
+    # Without its success mark a half-deleted folder is never taken for a finished one.
+    mark, system = _file_system(spark, f"{pending}/_SUCCESS")
+    system.delete(mark, False)
+    system.delete(mark.getParent(), True)
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str], order: list[str],
                  schema: StructType, partition_by: str | list[str] | None = None) -> None:
     """Merge ``batch`` into the table at ``path``: per key the row with the greatest ``order`` wins.
@@ -85,6 +125,8 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
     ``partition_by`` only the partitions the batch touches are read and rewritten.
     """
     columns = [f.name for f in schema.fields]
+    if partition_by:
+        finish_merges(spark, path, partition_by)
     existing = table_exists(spark, path)
     current = read_or_empty(spark, path, schema)
     # The batch is used twice (touched partitions, then the merge): compute it once.
@@ -103,7 +145,10 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, key: str | li
         # One writer per touched partition: a catch-up batch touching hundreds of
         # hours then writes one file per hour instead of one per task and hour.
         merged = merged.repartition(*_as_list(partition_by))
-        write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    if partition_by and existing:
+        _replace_from_itself(merged, path, partition_by)
+    elif partition_by:
+        write_table(merged, path, _as_list(partition_by), reads_target=False)
     else:
         write_version(merged, path)
     batch.unpersist()
@@ -113,6 +158,8 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
                    partition_by: str | list[str] | None = None) -> None:
     """Add the batch's rows to a set-valued table, rewriting only touched partitions (or all of a small one)."""
     columns = [f.name for f in schema.fields]
+    if partition_by:
+        finish_merges(spark, path, partition_by)
     existing = table_exists(spark, path)
     current = read_or_empty(spark, path, schema)
     batch = batch.select(*columns).cache()
@@ -123,8 +170,10 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, schema: Str
             return
         current = current.filter(_partition_filter(partition_by, values))
     merged = current.unionByName(batch).distinct()
-    if partition_by:
-        write_table(merged, path, _as_list(partition_by), reads_target=existing)
+    if partition_by and existing:
+        _replace_from_itself(merged, path, partition_by)
+    elif partition_by:
+        write_table(merged, path, _as_list(partition_by), reads_target=False)
     else:
         write_version(merged, path)
     batch.unpersist()
