@@ -162,6 +162,18 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert table(spark, ODD).select(language_filters.predict_language(F.col("text"), none).alias("p")).filter("p.lang != 'und'").count() == 0
 
 
+def test_a_hundred_languages(spark):
+    # Made-up languages: each writes all its words with three letters of its own.
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    say = lambda k, seed: "".join(np.random.default_rng(seed).choice(letters[3 * k:3 * k + 3], 60))
+    rows = spark.createDataFrame([(f"l{k:02}", say(k, s)) for k in range(100) for s in range(3)], "lang string, text string")
+    filters = language_filters.learn_languages(rows)
+    assert len(filters.languages) == 100 and filters.slots.shape[0] == 2
+    new = spark.createDataFrame([(f"l{k:02}", say(k, 9)) for k in range(100)], "lang string, text string")
+    found = new.select("lang", language_filters.predict_language(F.col("text"), filters).alias("p"))
+    assert found.filter("lang != p.lang").count() == 0
+
+
 def test_recursions_sum_over_all_paths(monkeypatch):
     monkeypatch.setattr(markov_lm, "STRETCH", 2)
     rng, n = np.random.default_rng(2), markov_lm.STATES

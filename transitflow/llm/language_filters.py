@@ -3,7 +3,8 @@
 An n-gram is four neighbouring bytes of lower-cased text. Training counts n-grams by
 language and keeps those that make up at least ``MIN_SHARE`` of a language's text, so a
 filter has at most 1 / MIN_SHARE entries per language whatever the corpus size. Slot i of
-the filter is a bitmask with bit k set if language k's own Bloom filter has bit i set:
+the filter is a bitmask with bit k set if language k's own Bloom filter has bit i set
+(more than 63 languages take several masks a slot):
 ANDing an n-gram's slots gives all languages that contain it at once. A text is given the
 language whose bit is set most often, after taking away the hits that its filter's fill
 would give by chance.
@@ -25,21 +26,25 @@ from transitflow.llm.batches import SLICE_BYTES
 MIN_SHARE = 2e-5
 SLOT_BITS = 20
 HASHES = 3
-MAX_LANGUAGES = 63
+MASK_BITS = 63
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots`` has a language bitmask per slot; bit k stands for ``languages[k]``."""
+    """``slots`` has rows of language bitmasks, one mask per slot; bit k of row r stands for ``languages[63 * r + k]``."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
 
     def chance(self) -> np.ndarray:
         """Each filter's rate of false positives: its fill to the power of the number of hashes."""
-        bits = (self.slots[:, None] >> np.arange(len(self.languages))) & 1
-        return bits.mean(0) ** HASHES
+        return np.array([_bit(self.slots, k).mean() for k in range(len(self.languages))]) ** HASHES
+
+
+def _bit(masks: np.ndarray, k: int) -> np.ndarray:
+    """Language k's bit of every column of ``masks``."""
+    return masks[k // MASK_BITS] >> k % MASK_BITS & 1
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -66,8 +71,8 @@ def _slots_of(grams: np.ndarray) -> list[np.ndarray]:
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Learn from all rows of ``labelled`` (text, lang); rows without a language teach nothing.
 
-    At most 63 languages fit into a mask; more are an error. No labelled text gives a filter
-    without languages, which answers ``und``.
+    No labelled text gives a filter without languages, which answers ``und``. Repeated rows count
+    each time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,16 +86,14 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 
     known = labelled.filter(F.col("lang").isNotNull()).select("text", F.col("lang").cast("string"))
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).cache()
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = tuple(sorted(totals))
-    slots = np.zeros(1 << SLOT_BITS, np.int64)
+    slots = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), np.int64)
     for k, name in enumerate(languages):
         # At most 1 / MIN_SHARE rows.
         common = counts.filter((F.col("lang") == name) & (F.col("n") >= MIN_SHARE * totals[name])).select("gram").toArrow()["gram"].to_numpy()
         for slot in _slots_of(common):
-            slots[slot] |= 1 << k
+            slots[k // MASK_BITS, slot] |= 1 << k % MASK_BITS
     counts.unpersist()
     return LanguageFilters(languages, slots)
 
@@ -109,11 +112,11 @@ def predict_language(text: Column, filters: LanguageFilters) -> Column:
         for texts in batches:
             hits, total = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
             for grams, owner in _grams(texts):
-                a, b, c = (slots[s] for s in _slots_of(grams))
+                a, b, c = (slots[:, s] for s in _slots_of(grams))
                 masks = a & b & c
                 total += np.bincount(owner, minlength=len(texts))
                 for k in range(len(languages)):
-                    hits[:, k] += np.bincount(owner, masks >> k & 1, len(texts))
+                    hits[:, k] += np.bincount(owner, _bit(masks, k), len(texts))
             shares = np.clip((hits / np.maximum(total, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
             best = shares.argmax(1)
             yield pa.StructArray.from_arrays([pa.array(languages).take(pa.array(best)), pa.array(shares[np.arange(len(best)), best])], ["lang", "score"])
