@@ -174,6 +174,13 @@ def test_a_hundred_languages(spark):
     assert found.filter("lang != p.lang").count() == 0
 
 
+def test_word_counts_and_endings_equal_plain_ones(spark):
+    texts = [*ODD, "a ab Abc abc é", "ß A"]
+    plain = Counter(w for t in texts for w in [*(t or "").encode().lower().split(), b""])
+    got = markov_lm.count_words(table(spark, texts)).collect()
+    assert {bytes(r.word): (r.n, r.ending) for r in got} == {w: (n, markov_lm._ending(w)) for w, n in plain.items()} and len(got) == len(plain)
+
+
 def test_recursions_sum_over_all_paths(monkeypatch):
     monkeypatch.setattr(markov_lm, "STRETCH", 2)
     rng, n = np.random.default_rng(2), markov_lm.STATES

@@ -39,12 +39,18 @@ FLUSH = 300_000
 LOG10 = np.log(10)
 STEPS = 1023
 STATE_NAMES = [f"s{i}" for i in range(STATES)]
+ONES = np.ones((STATES, 1))  # a product with it sums short rows faster than a sum does
 
 
 def _ending(word: bytes) -> int:
     return crc32(word[-2:]) % ENDINGS
 
 
+def _ending_of(word: Column) -> Column:
+    """The same as ``_ending``, in Spark."""
+    return (F.crc32(F.substring(word, -2, 2)) % ENDINGS).cast("int")
+
+
 def tokens(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case."""
     return (text or b"").lower().split()
@@ -58,7 +64,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
         def flushed() -> pa.RecordBatch:
             words = list(seen)
-            out = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(map(_ending, words), pa.int32()), pa.array(seen.values(), pa.int64())], ["word", "ending", "n"])
+            out = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
             seen.clear()
             return out
 
@@ -71,7 +77,8 @@ def count_words(texts: DataFrame) -> DataFrame:
                     yield flushed()
         yield flushed()
 
-    return texts.select("text").mapInArrow(count, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return found.withColumn("ending", _ending_of(F.col("word")))
 
 
 @dataclass(frozen=True)
@@ -195,7 +202,7 @@ class _Lined:
 def _forward(model: Model, state: np.ndarray | None, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The next scaled forward state, and its scale."""
     state = (model.start if state is None else state[: len(seen)] @ model.moves) * seen
-    scale = state.sum(1, keepdims=True)
+    scale = state @ ONES
     return state / scale, scale
 
 
@@ -203,7 +210,7 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log probability of each whole symbol sequence, by the scaled forward recursion."""
     lined, total, state = _Lined(texts), np.zeros(len(texts)), None
     for t, n in enumerate(lined.live):
-        state, scale = _forward(model, state, model.emits[lined.flat[lined.places(t)]])
+        state, scale = _forward(model, state, model.emits.take(lined.flat[lined.places(t)], 0))
         total[:n] += np.log(scale[:, 0])
     out = np.empty(len(texts))
     out[lined.order] = total
@@ -217,21 +224,22 @@ def state_shares(model: Model, lined: _Lined, starts: np.ndarray, moves: np.ndar
     start of each stretch only and worked out again on the way back, which bounds the memory
     that long texts need.
     """
-    held, state = [], None
+    held, state, back_moves = [], None, np.ascontiguousarray(model.moves.T)
     for t in range(len(lined.live)):
         if t % STRETCH == 0:
             held.append(state)
-        state, _ = _forward(model, state, model.emits[lined.flat[lined.places(t)]])
+        state, _ = _forward(model, state, model.emits.take(lined.flat[lined.places(t)], 0))
     back = np.ones((0, STATES))
     for k in reversed(range(len(held))):
         state, steps = held[k], []
         for t in range(k * STRETCH, min((k + 1) * STRETCH, len(lined.live))):
-            before, seen = state, model.emits[lined.flat[lined.places(t)]]
+            before, seen = state, model.emits.take(lined.flat[lined.places(t)], 0)
             state, scale = _forward(model, before, seen)
             steps.append((t, before, state, seen, scale))
         places, shares = [], []
         for t, before, state, seen, scale in reversed(steps):
-            back = np.concatenate([back, np.ones((len(state) - len(back), STATES))])
+            if len(back) < len(state):
+                back = np.concatenate([back, np.ones((len(state) - len(back), STATES))])
             places.append(lined.places(t))
             shares.append(state * back)
             if before is None:
@@ -239,7 +247,7 @@ def state_shares(model: Model, lined: _Lined, starts: np.ndarray, moves: np.ndar
             else:
                 ahead = seen * back / scale
                 moves += before[: len(state)].T @ ahead * model.moves
-                back = ahead @ model.moves.T
+                back = ahead @ back_moves
         yield np.concatenate(places), np.concatenate(shares)
 
 
@@ -308,12 +316,12 @@ def count_states(read: DataFrame, shared) -> DataFrame:
             keys, shares = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
             sums = [pa.array(_rounded(np.bincount(keys, shares[:, s]))) for s in range(STATES)]
             names = words.dictionary
-            yield pa.RecordBatch.from_arrays([names, pa.array(map(_ending, names.to_pylist()), pa.int32()), pa.array(np.bincount(keys)), *sums], ["word", "ending", "n", *STATE_NAMES])
+            yield pa.RecordBatch.from_arrays([names, pa.array(np.bincount(keys)), *sums], ["word", "n", *STATE_NAMES])
 
-    found = read.select("codes", "endings", "others").mapInArrow(count, "word binary, ending int, n long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
-    summed = found.groupBy("word", "ending").agg(F.sum("n").alias("n"), *[F.sum(n).alias(n) for n in STATE_NAMES])
+    found = read.select("codes", "endings", "others").mapInArrow(count, "word binary, n long, " + ", ".join(f"{n} float" for n in STATE_NAMES))
+    summed = found.groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(n).alias(n) for n in STATE_NAMES])
     total = sum(F.col(n) for n in STATE_NAMES)
-    return summed.select("word", "ending", "n", sum(F.rint(F.col(n) * STEPS / total).cast("long") * (1 << 10 * i) for i, n in enumerate(STATE_NAMES)).alias("states"))
+    return summed.select("word", _ending_of(F.col("word")).alias("ending"), "n", sum(F.rint(F.col(n) * STEPS / total).cast("long") * (1 << 10 * i) for i, n in enumerate(STATE_NAMES)).alias("states"))
 
 
 def ending_shares(words: DataFrame) -> np.ndarray:
