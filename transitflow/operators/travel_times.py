@@ -32,14 +32,15 @@ def _seconds(start: str, end: str) -> Column:
 def stretch_times(stop_times: DataFrame) -> DataFrame:
     """``travel_s`` from every stop order n to n + 1 of each trip, with its ``service_date`` and ``hour`` of departure.
 
-    A trip belongs to one service day, so the day takes part in the join and the rows keep
-    the partitioning of the trips.
+    Each estimate finds those of the next order in a window over its trip, so the estimates are shuffled once.
     """
     keys = [*GROUP, "service_date"]
-    start = stop_times.select(*keys, F.col("stop_order").alias("from_order"), F.col("stop_tag").alias("from_stop"), F.col("read_time").alias("_t1"))
-    end = stop_times.select(*keys, (F.col("stop_order") - 1).alias("from_order"), F.col("stop_tag").alias("to_stop"), F.col("read_time").alias("_t2"))
-    return start.join(end, [*keys, "from_order"]).select(
-        *keys, F.col("from_order").cast("int"), "from_stop", "to_stop", F.hour("_t1").alias("hour"), _seconds("_t1", "_t2").alias("travel_s"))
+    following = Window.partitionBy(*keys).orderBy("stop_order").rangeBetween(1, 1)
+    placed = stop_times.filter(" and ".join(f"{c} is not null" for c in [*keys, "stop_order"])).select(*keys, "stop_order", "stop_tag", "read_time")
+    pairs = placed.withColumn("_next", F.collect_list(F.struct("stop_tag", "read_time")).over(following)).withColumn("_next", F.explode("_next"))
+    return pairs.select(
+        *keys, F.col("stop_order").cast("int").alias("from_order"), F.col("stop_tag").alias("from_stop"), F.col("_next.stop_tag").alias("to_stop"),
+        F.hour("read_time").alias("hour"), _seconds("read_time", "_next.read_time").alias("travel_s"))
 
 
 def direction_times(stop_times: DataFrame) -> DataFrame:
