@@ -1,6 +1,8 @@
 """Travel-time tables, curves, corrected times and forecasts against plain calculations."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 import statistics
@@ -89,3 +91,15 @@ def test_forecasts_are_no_worse_than_the_plain_mean(spark, folder):
     error = lambda guess: math.sqrt(statistics.mean((guess(r) - r.travel_s) ** 2 for r in got))
     plain = error(lambda r: statistics.mean(means[r.direction_tag, r.from_order] or [overall]))
     assert error(lambda r: r.forecast_s) < 1.01 * plain
+
+
+def test_stretches_join_all_stops_of_the_next_order_in_one_shuffle(spark):
+    rows = [("v", "d", order, tag, minute) for order, tag, minute in [(1, "a", 0), (2, "b", 1), (2, "c", 2), (4, "e", 9), (None, "x", 3)]]
+    stop_times = spark.createDataFrame(rows, "vehicle_id string, direction_tag string, stop_order int, stop_tag string, minute int").selectExpr(
+        "*", "timestamp_ntz'2024-01-30 08:00:00' trip_id", "date'2024-01-30' service_date", "timestampadd(minute, minute, timestamp_ntz'2024-01-30 08:00:00') read_time")
+    out = travel_times.stretch_times(stop_times)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        out.explain()
+    assert text.getvalue().count("Exchange") == 1
+    assert sorted((r.from_stop, r.to_stop, r.from_order, r.travel_s) for r in out.collect()) == [("a", "b", 1, 60), ("a", "c", 1, 120)]
