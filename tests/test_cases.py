@@ -1,6 +1,8 @@
 """Hand-worked cases for the trip rules, stop-time estimates, keyed store and feed payloads."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 import pytest
@@ -309,3 +311,28 @@ def test_global_position_numbers_a_total_order(spark, ranges):
     got = global_position(df, [F.col("a").asc_nulls_last(), F.col("b").asc()], num_ranges=ranges).collect()
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert sorted((r["position"], r["a"], r["b"]) for r in got) == [(i + 1, a, b) for i, (a, b) in enumerate(expected)]
+
+
+def plan_of(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def many_readings(spark):
+    """Made-up readings: 40 vehicles, one reading every 5 minutes over two days, changing direction every 50 minutes."""
+    return spark.range(40 * 576).selectExpr(
+        "cast(id % 40 as string) id", "cast(id as string) key", "timestampadd(minute, 5 * (id div 40), timestamp_ntz'2024-01-30 00:00:00') read_time",
+        "43.0D + id / 1e5 lat", "-79.0D lon", "concat('d', (id div 400) % 2) direction_tag")
+
+
+def test_hourly_trips_shuffle_readings_by_the_day(spark):
+    first = dt.datetime(2024, 1, 30)
+    hourly = trips.segment_trips_by_interval(many_readings(spark), first, first + dt.timedelta(hours=30), dt.timedelta(hours=1))
+    assert plan_of(hourly).count("Exchange") == 1 and "Exchange hashpartitioning(_day" in plan_of(hourly)
+    got = {tuple(r) for r in hourly.collect()}
+    for hour in (0, 3, 23, 24, 30):
+        left = first + dt.timedelta(hours=hour)
+        alone = trips.segment_trips(many_readings(spark), left, left + dt.timedelta(hours=1))
+        assert {tuple(r) for r in alone.collect()} == {r[:-1] for r in got if r[-1] == left}

@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from transitflow.functions.times import ntz
 
 TRIP_GAP_S = 600
+DAY_S = 86400
+# Readings, copies for padded intervals included, that one task cuts into trips.
+TASK_READINGS = 500_000
 
 
 def _repair(df: DataFrame, part: list[str]) -> DataFrame:
@@ -117,6 +120,20 @@ def _interval_index(seconds: Column, length_s: int) -> Column:
     return F.floor(seconds / F.lit(float(length_s))).cast("long")
 
 
+def _copied(rows: DataFrame, index: str, first: dt.datetime, count: int, length_s: int, pad_s: int) -> DataFrame:
+    """Every reading once for each of ``count`` intervals whose padded range holds it, with the interval's ``index`` and bounds."""
+    secs = F.timestamp_diff("SECOND", ntz(first), F.col("read_time"))
+    lo = F.greatest(_interval_index(secs - pad_s, length_s) - 1, F.lit(0).cast("long"))
+    hi = F.least(_interval_index(secs + pad_s, length_s) + 1, F.lit(count - 1).cast("long"))
+    copies = rows.withColumn(index, F.explode(F.sequence(lo, hi)))
+    start = F.timestamp_add("SECOND", F.col(index) * length_s, ntz(first))
+    copies = copies.withColumn("_left", start).withColumn("_right", F.timestamp_add("SECOND", F.lit(length_s), start))
+    return copies.filter(
+        (F.col("read_time") >= F.timestamp_add("SECOND", F.lit(-pad_s), F.col("_left")))
+        & (F.col("read_time") < F.timestamp_add("SECOND", F.lit(pad_s), F.col("_right")))
+    )
+
+
 def segment_trips_by_interval(
     locations: DataFrame,
     first: dt.datetime,
@@ -132,7 +149,8 @@ def segment_trips_by_interval(
     Equals the union of separate runs, one per interval, each with its own padding: a
     reading is copied into every interval whose padded range holds it (at most
     ``1 + ceil(2 * offset / length)`` copies), and all windows are partitioned by
-    (interval, vehicle). Adds column ``label`` with the interval start, or with
+    (interval, vehicle). Short intervals are shuffled by the day, and copied after the shuffle.
+    They are counted first, to set the number of tasks. Adds column ``label`` with the interval start, or with
     ``label_of(start)`` (which must be distinct per interval, such as the date of daily
     intervals); the windows are partitioned by that column, so later groupings that
     include it and the vehicle need no further shuffle.
@@ -146,18 +164,17 @@ def segment_trips_by_interval(
         & (F.col("read_time") >= ntz(first - pad))
         & (F.col("read_time") < ntz(first + count * length + pad))
     ).select("id", "key", "read_time", "lat", "lon", "direction_tag")
-    secs = F.timestamp_diff("SECOND", ntz(first), F.col("read_time"))
-    lo = F.greatest(_interval_index(secs - pad_s, length_s) - 1, F.lit(0).cast("long"))
-    hi = F.least(_interval_index(secs + pad_s, length_s) + 1, F.lit(count - 1).cast("long"))
-    copies = rows.withColumn("_k", F.explode(F.sequence(lo, hi)))
-    start = F.timestamp_add("SECOND", F.col("_k") * length_s, ntz(first))
-    copies = copies.withColumn("_left", start).withColumn("_right", F.timestamp_add("SECOND", F.lit(length_s), start))
-    inside = copies.filter(
-        (F.col("read_time") >= F.timestamp_add("SECOND", F.lit(-pad_s), F.col("_left")))
-        & (F.col("read_time") < F.timestamp_add("SECOND", F.lit(pad_s), F.col("_right")))
-    )
-    tagged = inside.withColumn(label, label_of(F.col("_left")) if label_of else F.col("_left"))
-    out = _segment(tagged, [label], gap_s)
+    start = label_of(F.col("_left")) if label_of else F.col("_left")
+    together = DAY_S // length_s
+    if together > 1:
+        copies = rows.count() * (length_s + 2 * pad_s) / length_s
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(copies // TASK_READINGS) + 1)
+        days = _copied(rows, "_day", first, -(-count // together), together * length_s, pad_s).repartition(tasks, "_day", "id")
+        inside = _copied(days, "_k", first, count, length_s, pad_s).filter(F.floor(F.col("_k") / F.lit(together)) == F.col("_day"))
+        out = _segment(inside.withColumn(label, start), ["_day", label], gap_s)
+    else:
+        inside = _copied(rows, "_k", first, count, length_s, pad_s)
+        out = _segment(inside.withColumn(label, start), [label], gap_s)
     return out.select("vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", label)
 
 
