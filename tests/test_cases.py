@@ -327,6 +327,16 @@ def many_readings(spark):
         "43.0D + id / 1e5 lat", "-79.0D lon", "concat('d', (id div 400) % 2) direction_tag")
 
 
+def test_more_readings_make_more_tasks_of_trips(spark, monkeypatch):
+    day = dt.date(2024, 1, 30)
+    whole = trips.trips_by_day(many_readings(spark), day, day + dt.timedelta(days=1))
+    want = sorted(map(tuple, whole.collect()))
+    monkeypatch.setattr(trips, "TASK_READINGS", 1000)
+    cut = trips.trips_by_day(many_readings(spark), day, day + dt.timedelta(days=1))
+    assert want and sorted(map(tuple, cut.collect())) == want
+    assert cut.select(F.spark_partition_id()).distinct().count() > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_hourly_trips_shuffle_readings_by_the_day(spark):
     first = dt.datetime(2024, 1, 30)
     hourly = trips.segment_trips_by_interval(many_readings(spark), first, first + dt.timedelta(hours=30), dt.timedelta(hours=1))

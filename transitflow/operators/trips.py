@@ -16,7 +16,8 @@ Rules, per vehicle in (read_time, key) order:
 Intervals are processed with padding ``offset`` on each side. Every window is
 partitioned by (interval, vehicle), so the whole chain needs one shuffle; keys are
 per vehicle and minute, so a window partition holds at most one reading per minute of
-the padded interval and cannot grow with the fleet or the history.
+the padded interval and cannot grow with the fleet or the history. The number of tasks
+follows the number of readings, so one task's memory doesn't grow with them either.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def segment_trips_by_interval(
     reading is copied into every interval whose padded range holds it (at most
     ``1 + ceil(2 * offset / length)`` copies), and all windows are partitioned by
     (interval, vehicle). Short intervals are shuffled by the day, and copied after the shuffle.
-    They are counted first, to set the number of tasks. Adds column ``label`` with the interval start, or with
+    The readings are counted first, to set the number of tasks. Adds column ``label`` with the interval start, or with
     ``label_of(start)`` (which must be distinct per interval, such as the date of daily
     intervals); the windows are partitioned by that column, so later groupings that
     include it and the vehicle need no further shuffle.
@@ -164,17 +165,17 @@ def segment_trips_by_interval(
         & (F.col("read_time") >= ntz(first - pad))
         & (F.col("read_time") < ntz(first + count * length + pad))
     ).select("id", "key", "read_time", "lat", "lon", "direction_tag")
+    copies = rows.count() * (length_s + 2 * pad_s) / length_s
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(copies // TASK_READINGS) + 1)
     start = label_of(F.col("_left")) if label_of else F.col("_left")
     together = DAY_S // length_s
     if together > 1:
-        copies = rows.count() * (length_s + 2 * pad_s) / length_s
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(copies // TASK_READINGS) + 1)
         days = _copied(rows, "_day", first, -(-count // together), together * length_s, pad_s).repartition(tasks, "_day", "id")
         inside = _copied(days, "_k", first, count, length_s, pad_s).filter(F.floor(F.col("_k") / F.lit(together)) == F.col("_day"))
         out = _segment(inside.withColumn(label, start), ["_day", label], gap_s)
     else:
         inside = _copied(rows, "_k", first, count, length_s, pad_s)
-        out = _segment(inside.withColumn(label, start), [label], gap_s)
+        out = _segment(inside.withColumn(label, start).repartition(tasks, label, "id"), [label], gap_s)
     return out.select("vehicle_id", "direction_tag", "lat", "lon", "read_time", "trip_id", label)
 
 
