@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from transitflow import schemas
 from transitflow.operators import arrivals, network, reports, travel_times, trips
 from transitflow.plans import queries as q
 from transitflow.sources.tables import load_table
@@ -62,3 +63,19 @@ def test_trip_windows_share_one_shuffle(spark, root):
     p = plan(trips.segment_trips(load_table(spark, root, "vehicle_locations"), dt.datetime(2026, 3, 14),
                                  dt.datetime(2026, 3, 15), 3))
     assert sum("Exchange hashpartitioning" in line for line in p.splitlines()) == 1
+
+
+def _adherence(stop_times):
+    spark = stop_times.sparkSession
+    return arrivals.schedule_adherence(stop_times, spark.createDataFrame([], schemas.SCHEDULES), spark.createDataFrame([], schemas.DIRECTIONS))
+
+
+@pytest.mark.parametrize("report", [
+    _adherence,
+])
+def test_tasks_of_reports_follow_the_number_of_passes(spark, monkeypatch, report):
+    monkeypatch.setattr(arrivals, "TASK_PASSES", 10)
+    passes = spark.range(1000).selectExpr(
+        "'v' vehicle_id", "'d' direction_tag", "timestamp_ntz'2026-03-01 08:00:00' trip_id", "date'2026-03-01' service_date", "int(id) stop_order",
+        "string(id) stop_tag", "timestampadd(second, id, timestamp_ntz'2026-03-01 08:00:00') read_time")
+    assert ", 101)" in plan(report(passes))

@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 3
 GROUP = ["vehicle_id", "direction_tag", "trip_id"]
+# Estimated stop passes that one task of a report sorts.
+TASK_PASSES = 500_000
+
+
+def pass_tasks(stop_times: DataFrame) -> int:
+    """Tasks for reports on ``stop_times``: their number follows the estimates, so one task's memory doesn't grow with them.
+
+    The estimates are counted, which reads next to nothing of a stored table.
+    """
+    return max(stop_times.sparkSession.sparkContext.defaultParallelism, stop_times.count() // TASK_PASSES + 1)
 
 
 def _nearest(readings: Column, lat: Column, lon: Column, k: int) -> Column:
@@ -194,8 +204,8 @@ def schedule_adherence(stop_times: DataFrame, schedules: DataFrame, directions:
     )
     reach = F.array_distinct(F.array(*[F.to_date(F.timestamp_add("SECOND", F.lit(s), F.col("t"))) for s in (-MATCH_S, 0, MATCH_S)]))
     sched = sched.withColumn("_day", F.explode(reach)).distinct()
-    both = est.unionByName(sched)
     part = ["route_tag", "heading", "stop_tag", "_day"]
+    both = est.unionByName(sched).repartition(pass_tasks(stop_times), *part)
     # Both windows only grow as they move on, so their work is linear in the rows.
     before = Window.partitionBy(*part).orderBy(F.col("t"), F.col("_sched").desc()).rowsBetween(Window.unboundedPreceding, 0)
     after = Window.partitionBy(*part).orderBy(F.col("t").desc(), F.col("_sched").desc()).rowsBetween(Window.unboundedPreceding, 0)
