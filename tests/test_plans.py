@@ -72,6 +72,7 @@ def _adherence(stop_times):
 
 @pytest.mark.parametrize("report", [
     _adherence,
+    lambda passes: arrivals.on_time_performance(_adherence(passes)),
 ])
 def test_tasks_of_reports_follow_the_number_of_passes(spark, monkeypatch, report):
     monkeypatch.setattr(arrivals, "TASK_PASSES", 10)
