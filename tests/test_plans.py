@@ -6,7 +6,7 @@ import os
 import pytest
 
 from transitflow import schemas
-from transitflow.operators import arrivals, network, reports, travel_times, trips
+from transitflow.operators import arrivals, network, reports, timed_arrivals, travel_times, trips
 from transitflow.plans import queries as q
 from transitflow.sources.tables import load_table
 
@@ -73,6 +73,8 @@ def _adherence(stop_times):
 @pytest.mark.parametrize("report", [
     _adherence,
     lambda passes: arrivals.on_time_performance(_adherence(passes)),
+    lambda passes: timed_arrivals.earliest_arrivals(passes, passes.sparkSession.createDataFrame([], schemas.STOPS), passes.sparkSession.createDataFrame(
+        [], "stop1 string, stop2 string, distance_meters double"), dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)),
 ])
 def test_tasks_of_reports_follow_the_number_of_passes(spark, monkeypatch, report):
     monkeypatch.setattr(arrivals, "TASK_PASSES", 10)
