@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitflow.operators.arrivals import GROUP
+from transitflow.operators.arrivals import GROUP, pass_tasks
 
 BIN_S = 30
 DISTRIBUTION = ["level", "direction_tag", "from_order", "from_stop", "to_stop", "hour", "bin_s"]
@@ -136,7 +136,7 @@ def increasing_stop_times(stop_times: DataFrame) -> DataFrame:
 
     known = stop_times.filter(F.col("stop_order").isNotNull()).select(*GROUP, F.struct(
         F.col("stop_order").cast("int").alias("stop_order"), _seconds("trip_id", "read_time").alias("observed_s"), "stop_tag").alias("x"))
-    trips = known.groupBy(*GROUP).agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    trips = known.repartition(pass_tasks(stop_times), *GROUP).groupBy(*GROUP).agg(F.array_sort(F.collect_list("x")).alias("xs"))
     found = trips.withColumn("fitted", fitted(F.col("xs.observed_s")))
     return found.select(*GROUP, F.explode(F.arrays_zip("xs", "fitted")).alias("r")).select(
         *GROUP, "r.xs.stop_tag", "r.xs.stop_order", "r.xs.observed_s", F.col("r.fitted").alias("fitted_s"))
