@@ -144,16 +144,17 @@ def increasing_stop_times(stop_times: DataFrame) -> DataFrame:
 
 def vehicle_bunching(stop_times: DataFrame, close_s: int = 120, least_stops: int = 3) -> DataFrame:
     """Episodes in which two vehicles of a direction followed each other closely over several stops in a row."""
-    passes = stop_times.filter(F.col("stop_tag").isNotNull() & F.col("stop_order").isNotNull())
-    order = Window.partitionBy("direction_tag", "stop_tag", "service_date").orderBy("read_time", "vehicle_id", "trip_id")
+    tasks, place = pass_tasks(stop_times), ["direction_tag", "stop_tag", "service_date"]
+    passes = stop_times.filter(F.col("stop_tag").isNotNull() & F.col("stop_order").isNotNull()).select(*place, "stop_order", "vehicle_id", "trip_id", "read_time")
+    order = Window.partitionBy(*place).orderBy("read_time", "vehicle_id", "trip_id")
     trip = F.struct("vehicle_id", "trip_id")
-    pairs = passes.select("direction_tag", "service_date", F.col("stop_order").cast("int"), trip.alias("b"), F.lag(trip).over(order).alias("a"),
+    pairs = passes.repartition(tasks, *place).select("direction_tag", "service_date", F.col("stop_order").cast("int"), trip.alias("b"), F.lag(trip).over(order).alias("a"),
                           F.timestamp_diff("SECOND", F.lag("read_time").over(order), F.col("read_time")).cast("long").alias("headway_s"))
     close = pairs.filter((F.col("headway_s") <= close_s) & (F.col("a.vehicle_id") != F.col("b.vehicle_id")))
     pair = ["direction_tag", "service_date", "first", "second"]
     # Per stop order the two trips count once, whichever is ahead.
     met = close.select("direction_tag", "service_date", F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "stop_order", "headway_s")
-    met = met.groupBy(*pair, "stop_order").agg(F.min("headway_s").alias("headway_s"))
+    met = met.repartition(tasks, *pair).groupBy(*pair, "stop_order").agg(F.min("headway_s").alias("headway_s"))
     run = F.col("stop_order") - F.row_number().over(Window.partitionBy(*pair).orderBy("stop_order"))
     episodes = met.withColumn("run", run).groupBy(*pair, "run").agg(
         F.min("stop_order").alias("first_order"), F.max("stop_order").alias("last_order"), F.min("headway_s").alias("min_headway_s"))
