@@ -51,7 +51,8 @@ def direction_times(stop_times: DataFrame) -> DataFrame:
     """
     keys = [*GROUP, "service_date"]
     at = F.struct("stop_order", "stop_tag", "read_time")
-    placed = stop_times.filter(F.col("stop_order").isNotNull()).select(*keys, "stop_order", "stop_tag", "read_time").repartition(*keys)
+    placed = stop_times.filter(F.col("stop_order").isNotNull()).select(*keys, "stop_order", "stop_tag", "read_time")
+    placed = placed.repartition(pass_tasks(stop_times), *keys)
     ends = placed.groupBy(*keys).agg(F.min(at).alias("a"), F.max(at).alias("b"))
     ends = ends.filter("a.stop_order < b.stop_order").select("*", F.col("a.read_time").alias("_t1"), F.col("b.read_time").alias("_t2"))
     return ends.select(*GROUP, "service_date", F.col("a.stop_order").cast("int").alias("from_order"), F.col("a.stop_tag").alias("from_stop"),
