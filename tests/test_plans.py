@@ -73,6 +73,7 @@ def _adherence(stop_times):
 @pytest.mark.parametrize("report", [
     _adherence,
     lambda passes: arrivals.on_time_performance(_adherence(passes)),
+    travel_times.stretch_times,
     travel_times.direction_times,
     travel_times.increasing_stop_times,
     travel_times.vehicle_bunching,

@@ -37,6 +37,8 @@ def stretch_times(stop_times: DataFrame) -> DataFrame:
     keys = [*GROUP, "service_date"]
     following = Window.partitionBy(*keys).orderBy("stop_order").rangeBetween(1, 1)
     placed = stop_times.filter(" and ".join(f"{c} is not null" for c in [*keys, "stop_order"])).select(*keys, "stop_order", "stop_tag", "read_time")
+    # A vehicle passes few enough stops of a direction, even in years, to stay in one task.
+    placed = placed.repartition(pass_tasks(stop_times), "vehicle_id", "direction_tag")
     pairs = placed.withColumn("_next", F.collect_list(F.struct("stop_tag", "read_time")).over(following)).withColumn("_next", F.explode("_next"))
     return pairs.select(
         *keys, F.col("stop_order").cast("int").alias("from_order"), F.col("stop_tag").alias("from_stop"), F.col("_next.stop_tag").alias("to_stop"),
