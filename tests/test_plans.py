@@ -77,6 +77,7 @@ def _adherence(stop_times):
     travel_times.direction_times,
     travel_times.increasing_stop_times,
     travel_times.vehicle_bunching,
+    travel_times.daily_distributions,
     lambda passes: timed_arrivals.earliest_arrivals(passes, passes.sparkSession.createDataFrame([], schemas.STOPS), passes.sparkSession.createDataFrame(
         [], "stop1 string, stop2 string, distance_meters double"), dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)),
 ])
