@@ -44,6 +44,17 @@ def test_token_files_keep_document_order(spark, tmp_path):
         before += len(r.ids)
 
 
+def test_token_files_encode_parts_of_words_once():
+    text = (FOLDER / "word_bpe_49k.json").read_text()
+    plain = Tokenizer.from_str(text)
+    plain.encode_special_tokens = True
+    words = token_files.WordIds(text)
+    words.of(["Été", "été.", "ÉTÉ,", "(l'été)"])
+    assert set(words.parts) == {"été", ".", ",", "(", "l", "'", ")", "\n"}
+    odd = [f"{a}{chr(c)}{b}" for c in range(0x21, 0x250) for a, b in (("", ""), ("x", "1"), ("'", "S"))] + ["\0", "e\u0301t", "ΟΔΟΣ", "", "日本a", "a\xa0b"]
+    assert words.of(odd).to_pylist() == [plain.encode(w, add_special_tokens=False).ids for w in odd]
+
+
 def test_passages_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     draw = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 30, n))
